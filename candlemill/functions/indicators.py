@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import TICKS_PER_UNIT, relative_change
 
+_HALF_BITS = 32
+
 
 def ticker_series(*split_by: str) -> WindowSpec:
     """Each ticker's bars in date order. With one bar per date, the calendar bounds its size."""
     return Window.partitionBy("ticker", *split_by).orderBy("bar_date")
 
 
-def _trailing(series: WindowSpec, length: int) -> WindowSpec:
-    return series.rowsBetween(1 - length, Window.currentRow)
-
-
 def cumulative(amount: Column, series: WindowSpec) -> Column:
-    """The exact running total of a whole-number amount."""
+    """The exact running total of a 64-bit amount, for `trailing_sum`.
+
+    Its upper and lower halves are added up separately, which cannot overflow and is several times
+    faster than a wide decimal.
+    """
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(amount.cast("decimal(19,0)")).over(so_far)
+    return F.struct(*(F.sum(half).over(so_far).alias(name) for name, half in _halves(amount).items()))
 
 
 def trailing_sum(total: Column, length: int, series: WindowSpec) -> Column:
-    """The exact sum of `length` bars from their running total, at a cost independent of length."""
-    return total - F.lag(total, length, 0).over(series)
+    """The sum of `length` bars, rounded once to a double, at a cost independent of the length."""
+    return _whole(*_trailing_halves(total, length, series))
 
 
 def trailing_count(length: int, series: WindowSpec) -> Column:
@@ -41,19 +43,20 @@ def simple_return(close_ticks: Column, length: int, series: WindowSpec) -> Colum
 
 
 def moving_average(total_ticks: Column, length: int, series: WindowSpec) -> Column:
-    """The mean close. It is rounded only once, so a flat series gives exactly its close."""
+    """The mean close. Nothing is rounded while summing, so a flat series gives its close."""
     divisor = trailing_count(length, series) * float(TICKS_PER_UNIT)
-    return trailing_sum(total_ticks, length, series).cast("double") / divisor
+    return trailing_sum(total_ticks, length, series) / divisor
 
 
-def volatility(bar_return: Column, length: int, series: WindowSpec) -> Column:
-    """The sample standard deviation of the known one-bar returns; null with fewer than two."""
-    return F.stddev_samp(bar_return).over(_trailing(series, length))
+def is_above_average(amount: Column, total: Column, length: int, series: WindowSpec) -> Column:
+    """Whether an amount exceeds its own mean over `length` bars, in exact arithmetic."""
+    halves = zip(_halves(amount).values(), _trailing_halves(total, length, series), strict=True)
+    return _whole(*(own * trailing_count(length, series) - summed for own, summed in halves)) > 0
 
 
 def volume_ratio(volume: Column, total_volume: Column, length: int, series: WindowSpec) -> Column:
     """Volume as a multiple of its mean; null when that mean is zero."""
-    traded = trailing_sum(total_volume, length, series).cast("double")
+    traded = trailing_sum(total_volume, length, series)
     return F.try_divide(volume.cast("double") * trailing_count(length, series), traded)
 
 
@@ -67,19 +70,59 @@ def loss(bar_return: Column) -> Column:
     return gain(-bar_return)
 
 
-def trailing_mean(value: Column, length: int, series: WindowSpec) -> Column:
-    """The plain mean of a double over `length` bars."""
-    return F.sum(value).over(_trailing(series, length)) / trailing_count(length, series)
+def return_summary(bar_return: Column, length: int, series: WindowSpec) -> Column:
+    """The number `n`, sample `variance`, `gains` and `losses` of the known one-bar returns."""
+    frame = series.rowsBetween(1 - length, Window.currentRow)
+    return F.struct(
+        F.count(bar_return).over(frame).alias("n"),
+        F.var_samp(bar_return).over(frame).alias("variance"),
+        F.sum(gain(bar_return)).over(frame).alias("gains"),
+        F.sum(loss(bar_return)).over(frame).alias("losses"),
+    )
+
 
+def pooled_summary(recent: Column, earlier: Column) -> Column:
+    """The `return_summary` of two stretches together (Chan, Golub and LeVeque, 1979).
+
+    `earlier` is null where the series does not reach back that far.
+    """
+    parts = (recent, earlier)
+    n, gains, losses = (recent[name] + earlier[name] for name in ("n", "gains", "losses"))
+    recent_mean, earlier_mean = (F.try_divide(p["gains"] - p["losses"], p["n"]) for p in parts)
+    between = F.try_divide((recent_mean - earlier_mean) ** 2 * recent["n"] * earlier["n"], n)
+    within = (part["variance"] * (part["n"] - 1) for part in parts)
+    squares = sum(map(F.zeroifnull, within), F.zeroifnull(between))
+    pooled = F.struct(
+        n.alias("n"),
+        F.when(n > 1, squares / (n - 1)).alias("variance"),
+        gains.alias("gains"),
+        losses.alias("losses"),
+    )
+    return F.when(earlier.isNull(), recent).otherwise(pooled)
 
-def strength_index(mean_gain: Column, mean_loss: Column) -> Column:
-    """Gains against losses on a scale from 0 to 100; 100 when nothing was lost."""
-    return F.coalesce(100 - 100 / (1 + F.try_divide(mean_gain, mean_loss)), F.lit(100.0))
 
+def volatility(summary: Column) -> Column:
+    """The sample standard deviation of a summary's returns; null with fewer than two."""
+    return F.sqrt(summary["variance"])
 
-def rsi(bar_return: Column, length: int, series: WindowSpec) -> Column:
+
+def rsi(summary: Column) -> Column:
     """The relative strength index from plain means of fractional returns, without smoothing."""
-    return strength_index(
-        trailing_mean(gain(bar_return), length, series),
-        trailing_mean(loss(bar_return), length, series),
-    )
+    return strength_index(summary["gains"], summary["losses"])
+
+
+def strength_index(gains: Column, losses: Column) -> Column:
+    """Gains against losses on a scale from 0 to 100; 100 when nothing was lost."""
+    return F.coalesce(100 - 100 / (1 + F.try_divide(gains, losses)), F.lit(100.0))
+
+
+def _halves(amount: Column) -> dict[str, Column]:
+    return {"upper": F.shiftright(amount, _HALF_BITS), "lower": amount.bitwiseAND(2**_HALF_BITS - 1)}
+
+
+def _whole(upper: Column, lower: Column) -> Column:
+    return upper * float(2**_HALF_BITS) + lower
+
+
+def _trailing_halves(total: Column, length: int, series: WindowSpec) -> list[Column]:
+    return [half - F.lag(half, length, 0).over(series) for half in (total["upper"], total["lower"])]

@@ -1,67 +1,82 @@
-"""How far each feature's distribution moves from a fold's training years to its test year."""
+"""How far each feature's distribution moves from a fold's training years to its test year.
 
-from pyspark.sql import DataFrame
+The exact Kolmogorov-Smirnov distance needs the values in order, but only near the point where the
+two distributions are furthest apart. Counts per band of values show which bands can hold that
+point, and only the values in those are shuffled and sorted.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.ml.folds import Folds
-from candlemill.operators.ordering import running_totals
+from candlemill.functions.doubles import comparable, magnitude_band
+from candlemill.ml.folds import Folds, per_test_year
+from candlemill.operators.ordering import running_totals, short_running_totals
 from candlemill.schemas import FEATURES
-from candlemill.session import small_frame
+from candlemill.session import materialize
 
-COMPARED_DECIMALS = 9
-DRIFT = (
-    "test_year int, feature string, n_train bigint, n_test bigint, "
-    "train_mean double, test_mean double, ks_distance double"
-)
+_COMPARISON = ["test_year", "feature_no"]
+_SIDES = ["train", "test"]
 
 
 def feature_drift(folds: Folds) -> DataFrame:
     """Sizes, means and the exact Kolmogorov-Smirnov distance per fold and feature."""
-    if not folds.test_years:
-        return small_frame(folds.frame.sparkSession, [], DRIFT)
-    return _means(folds).join(_distances(folds), ["test_year", "feature"])
-
-
-def _means(folds: Folds) -> DataFrame:
-    entries = []
-    for year in folds.test_years:
-        train, test = folds.plan.trains_for(year), F.col("year") == year
-        entries += [
-            F.struct(
-                F.lit(year).alias("test_year"),
-                F.lit(name).alias("feature"),
-                F.count_if(train).alias("n_train"),
-                F.count_if(test).alias("n_test"),
-                F.avg(F.when(train, F.col(name))).alias("train_mean"),
-                F.avg(F.when(test, F.col(name))).alias("test_mean"),
-            )
-            for name in FEATURES
-        ]
-    return folds.frame.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-
-def _distances(folds: Folds) -> DataFrame:
-    """Every side of every fold is a column of counts, so each feature is sorted only once."""
-    years = folds.test_years
-    sides = {f"train_{year}": folds.plan.trains_for(year) for year in years}
-    sides |= {f"test_{year}": F.col("year") == year for year in years}
-    counts = (
-        folds.frame.where(F.col("year") >= folds.plan.train_start_year)
-        .select("year", F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
-        .groupBy("feature_no", F.round("value", COMPARED_DECIMALS).alias("value"))
-        .agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+    values = _banded_values(folds)
+    side, band = F.col("side"), [*_COMPARISON, "band"]
+    counts = [F.count_if(side == name).alias(name) for name in _SIDES]
+    sums = (F.sum(F.when(side == name, F.col("value"))).alias(f"{name}_sum") for name in _SIDES)
+    # The range of a feature allows some ten thousand bands, however many rows there are.
+    bands = materialize(_mark_contenders(values.groupBy(*band).agg(*counts, *sums)))
+    points = (
+        values.join(F.broadcast(bands.where("contender").select(*band)), band, "left_semi")
+        .groupBy(*band, "point")
+        .agg(*counts)
+    )
+    steps = points.unionByName(
+        bands.where("not contender").select(*band, *_SIDES), allowMissingColumns=True
     )
-    shares = {name: F.col(f"{name}_so_far") / F.col(f"{name}_total") for name in sides}
     distances = (
-        F.struct(
-            F.lit(year).alias("test_year"),
-            F.max(F.abs(shares[f"train_{year}"] - shares[f"test_{year}"])).alias("ks_distance"),
-        )
-        for year in years
+        running_totals(steps, _COMPARISON, ["band", "point"], _SIDES)
+        .groupBy(*_COMPARISON)
+        .agg(F.max(_gap()).alias("ks_distance"))
     )
-    return (
-        running_totals(counts, ["feature_no"], ["value"], list(sides))
-        .groupBy("feature_no")
-        .agg(F.array(*distances).alias("distances"))
-        .select(F.get(F.lit(FEATURES), "feature_no").alias("feature"), F.inline("distances"))
+    totals = bands.groupBy(*_COMPARISON).agg(
+        F.get(F.lit(FEATURES), "feature_no").alias("feature"),
+        *(F.sum(name).alias(f"n_{name}") for name in _SIDES),
+        *((F.sum(f"{name}_sum") / F.sum(name)).alias(f"{name}_mean") for name in _SIDES),
+    )
+    return totals.join(distances, _COMPARISON).drop("feature_no")
+
+
+def _banded_values(folds: Folds) -> DataFrame:
+    sides = {
+        year: F.when(folds.plan.trains_for(year), "train").when(F.col("year") == year, "test")
+        for year in folds.test_years
+    }
+    values = (
+        folds.frame.select("year", F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
+        .withColumn("point", comparable(F.col("value")))
+        .withColumn("band", magnitude_band(F.col("point")))
+    )
+    return per_test_year(values, "side", sides)
+
+
+def _mark_contenders(bands: DataFrame) -> DataFrame:
+    """Add `contender`: whether the gap inside a band could exceed the widest at any band's end."""
+    widest_possible = F.greatest(
+        _share("train") - _share_before("test"), _share("test") - _share_before("train")
     )
+    widest_known = F.max(_gap()).over(Window.partitionBy(*_COMPARISON))
+    totalled = short_running_totals(bands, _COMPARISON, ["band"], _SIDES)
+    return totalled.withColumn("contender", widest_possible > widest_known)
+
+
+def _share(side: str) -> Column:
+    return F.col(f"{side}_so_far") / F.col(f"{side}_total")
+
+
+def _share_before(side: str) -> Column:
+    return (F.col(f"{side}_so_far") - F.col(side)) / F.col(f"{side}_total")
+
+
+def _gap() -> Column:
+    return F.abs(_share("train") - _share("test"))

@@ -27,21 +27,30 @@ FAMILIES = ["return", "ma", "volatility", "volume_ratio", "rsi"]
 # How many earlier bars a gold row depends on.
 LOOKBACK = 49
 
+# Spark adds up a sliding frame anew for every row, so longer windows are pooled from halves.
+MAX_FRAME_LENGTH = 20
+
 
 def with_indicators(
     bars: DataFrame, wanted: Mapping[str, tuple[str, int]], series: WindowSpec | None = None
 ) -> DataFrame:
     """Add a column for each `name: (family, length)`, computed per ticker or over `series`."""
-    series = series or indicators.ticker_series()
-    close = ticks(F.col("close"))
-    shared = {
-        "_close": close,
-        "_return": indicators.simple_return(close, 1, series),
-        "_close_total": indicators.cumulative(close, series),
-        "_volume_total": indicators.cumulative(F.col("volume"), series),
-    }
+    if series is None:
+        # Shuffling first keeps the helper columns out of the shuffle.
+        bars, series = bars.repartition("ticker"), indicators.ticker_series()
     columns = {name: _indicator(*spec, series) for name, spec in wanted.items()}
-    return bars.withColumns(shared).withColumns(columns).drop(*shared)
+    close = F.col("_close")
+    prepared = bars.withColumn("_close", ticks(F.col("close"))).withColumns(
+        {
+            "_return": indicators.simple_return(close, 1, series),
+            "_close_total": indicators.cumulative(close, series),
+            "_volume_total": indicators.cumulative(F.col("volume"), series),
+        }
+    )
+    summarized = {length for family, length in wanted.values() if family in ("volatility", "rsi")}
+    return _with_summaries(prepared, summarized, series).select(
+        *bars.columns, *(column.alias(name) for name, column in columns.items())
+    )
 
 
 def _indicator(family: str, length: int, series: WindowSpec) -> Column:
@@ -53,14 +62,31 @@ def _indicator(family: str, length: int, series: WindowSpec) -> Column:
         case "ma":
             return indicators.moving_average(F.col("_close_total"), length, series)
         case "volatility":
-            return indicators.volatility(F.col("_return"), length, series)
+            return indicators.volatility(F.col(f"_summary_{length}"))
         case "volume_ratio":
             return indicators.volume_ratio(F.col("volume"), F.col("_volume_total"), length, series)
         case "rsi":
-            return indicators.rsi(F.col("_return"), length, series)
+            return indicators.rsi(F.col(f"_summary_{length}"))
     raise ValueError(f"Unknown indicator family {family!r}; choose from {FAMILIES}.")
 
 
+def _with_summaries(bars: DataFrame, lengths: set[int], series: WindowSpec) -> DataFrame:
+    """Add `_summary_<length>`, the summary of the one-bar returns, for each length."""
+    longest = max(lengths, default=0)
+    if longest <= MAX_FRAME_LENGTH:
+        bar_return = F.col("_return")
+        return bars.withColumns(
+            {f"_summary_{n}": indicators.return_summary(bar_return, n, series) for n in lengths}
+        )
+    n_recent, n_earlier = longest - longest // 2, longest // 2
+    pooled = indicators.pooled_summary(F.col(f"_summary_{n_recent}"), F.col("_earlier"))
+    return (
+        _with_summaries(bars, lengths - {longest} | {n_recent, n_earlier}, series)
+        .withColumn("_earlier", F.lag(f"_summary_{n_earlier}", n_recent).over(series))
+        .withColumn(f"_summary_{longest}", pooled)
+    )
+
+
 def gold_features(
     bars: DataFrame, keep: Sequence[str] = (), series: WindowSpec | None = None
 ) -> DataFrame:
@@ -95,7 +121,7 @@ def latest_features(bars: DataFrame) -> DataFrame:
     ranked = bars.withColumns({"recency": recency(), "n_bars": F.count("*").over(whole)})
     covered = ranked.where(F.col("recency") <= LOOKBACK + 1)
     return (
-        gold_features(covered, keep=["n_bars", "recency"])
+        gold_features(covered, ["n_bars", "recency"], indicators.ticker_series())
         .where(F.col("recency") == 1)
         .drop("recency")
         .withColumn("scorable", is_scorable())
@@ -111,8 +137,15 @@ def reached_features(bars: DataFrame, written: DataFrame) -> DataFrame:
     series = indicators.ticker_series()
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marks = written.select(*KEY, F.lit(True).alias("written"))
-    touched = of_tickers(bars, marks)
-    numbered = touched.join(marks, KEY, "left").withColumn("position", F.row_number().over(series))
+    # Marks meet their bars in the shuffle by ticker that the windows need anyway.
+    numbered = (
+        of_tickers(bars, marks)
+        .unionByName(marks, allowMissingColumns=True)
+        .repartition("ticker")
+        .groupBy(*KEY)
+        .agg(*(F.max(name).alias(name) for name in ("close", "volume", "written")))
+        .withColumn("position", F.row_number().over(series))
+    )
     position = F.col("position")
     mark = F.when(F.col("written"), position)
     flags = {
@@ -120,4 +153,4 @@ def reached_features(bars: DataFrame, written: DataFrame) -> DataFrame:
         "reached": position <= F.max(mark).over(series) + LOOKBACK,
     }
     needed = numbered.withColumns(flags).where("needed")
-    return gold_features(needed, keep=["reached"]).where("reached").drop("reached")
+    return gold_features(needed, ["reached"], series).where("reached").drop("reached")

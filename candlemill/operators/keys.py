@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.session import small_frame
@@ -14,11 +14,12 @@ MAX_HOT_KEYS = 10_000
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest in `precedence`; the other columns break ties.
 
-    As an aggregate, it cuts a hot key to one row per task before anything is shuffled.
+    Spark plans this as a group limit on both sides of the shuffle, so a task sends on only one
+    row of a key, however many it holds.
     """
     others = [name for name in rows.columns if name not in {*key, *precedence}]
-    winner = F.max(F.struct(*precedence, *others)).alias("winner")
-    return rows.groupBy(*key).agg(winner).select(*key, "winner.*").select(*rows.columns)
+    greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*precedence, *others]))
+    return rows.withColumn("_rank", F.row_number().over(greatest_first)).where("_rank = 1").drop("_rank")
 
 
 def hot_keys(

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions import indicators
+from candlemill.functions.doubles import comparable
 from candlemill.functions.prices import ticks
 from candlemill.operators.ordering import running_totals
 
-RANKING_DECIMALS = 9
-
 
 def top_movers(gold: DataFrame, places: int = 10) -> DataFrame:
     """Each day's greatest gainers and losers. Tasks keep their own best before the shuffle."""
@@ -17,7 +16,7 @@ def top_movers(gold: DataFrame, places: int = 10) -> DataFrame:
     return (
         gold.where(change != 0)
         .withColumn("side", F.when(change > 0, "up").otherwise("down"))
-        .withColumn("size", F.round(F.abs(change), RANKING_DECIMALS))
+        .withColumn("size", comparable(F.abs(change)))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("bar_date", "side", "place", "ticker", change, "volume_ratio_20d", "rsi_14")
@@ -58,10 +57,13 @@ def breadth(bars: DataFrame, average_length: int = 50) -> DataFrame:
 
 def _daily_moves(bars: DataFrame, length: int) -> DataFrame:
     """Each bar's return, and whether it closed above its average in exact arithmetic."""
-    series, close = indicators.ticker_series(), ticks(F.col("close"))
-    scaled_close = close.cast("decimal(19,0)") * indicators.trailing_count(length, series)
-    return bars.withColumn("total", indicators.cumulative(close, series)).select(
-        "bar_date",
-        indicators.simple_return(close, 1, series).alias("change"),
-        (scaled_close > indicators.trailing_sum(F.col("total"), length, series)).alias("above"),
+    series, close = indicators.ticker_series(), F.col("ticks")
+    return (
+        bars.withColumn("ticks", ticks(F.col("close")))
+        .withColumn("total", indicators.cumulative(close, series))
+        .select(
+            "bar_date",
+            indicators.simple_return(close, 1, series).alias("change"),
+            indicators.is_above_average(close, F.col("total"), length, series).alias("above"),
+        )
     )

@@ -33,7 +33,8 @@ def running_totals(
     `order` must tell the rows of a group apart.
     """
     sliced = ordered_slices(rows, [*group, *order])
-    local = short_running_totals(sliced, ["slice", *group], order, amounts)
+    one_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "slice")
+    local = short_running_totals(one_per_task, ["slice", *group], order, amounts)
     carried = _carried_between_slices(sliced, group, amounts)
     joined = local.withColumn("group", _group_key(group)).join(
         F.broadcast(carried), ["slice", "group"], "left"

@@ -1,4 +1,4 @@
-"""Distributions of the features. Columns are aggregated side by side and unpivoted afterwards."""
+"""Distributions of the features, each from one pass that shuffles only partial aggregates."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.schemas import FEATURES
+from candlemill.session import small_frame
 
 # A quantile's rank is off by at most the row count over this number.
 QUANTILE_ACCURACY = 4_000
@@ -51,16 +52,26 @@ def quantiles(gold: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95,
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two non-null columns; null if either is constant."""
-    pairs = (
-        F.struct(
-            F.lit(left).alias("left_name"),
-            F.lit(right).alias("right_name"),
-            F.count("*").alias("n_rows"),
-            _correlation(left, right).alias("correlation"),
-        )
-        for left, right in combinations(columns, 2)
+    numbered = list(enumerate(columns))
+    pairs = small_frame(
+        rows.sparkSession,
+        ((*left, *right) for left, right in combinations(numbered, 2)),
+        "left_no int, left_name string, right_no int, right_name string",
+    )
+    # Tasks add up one small aggregate per pair; one wide aggregate is too big for generated code.
+    later = F.slice("values", F.col("left_no") + 2, len(columns))
+    measured = (
+        rows.select(F.array(*columns).alias("values"))
+        .select("values", F.posexplode("values").alias("left_no", "x"))
+        .select("left_no", "x", F.posexplode(later).alias("step", "y"))
+        .groupBy("left_no", (F.col("left_no") + F.col("step") + 1).alias("right_no"))
+        .agg(F.count("*").alias("n_rows"), _correlation("x", "y").alias("correlation"))
+    )
+    return (
+        pairs.join(measured, ["left_no", "right_no"], "left")
+        .select("left_name", "right_name", "n_rows", "correlation")
+        .fillna({"n_rows": 0})
     )
-    return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
 def _correlation(left: str, right: str) -> Column:
