@@ -7,7 +7,7 @@ from candlemill.schemas import PRICE_TYPE
 
 TICKS_PER_UNIT = 1_000_000
 
-_PLAIN_DECIMAL = r"^-?\d++(\.\d++)?\z"
+_PLAIN_DIGITS = r"^[-.0-9]*+\z"
 _DECIMAL = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 _INTEGER = r"^\s*+[+-]?\d++\s*+\z"
 
@@ -29,10 +29,16 @@ def is_finite(value: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """Round decimal text to a price, halves away from zero; null if it is no number or too big."""
-    price = text.try_cast(PRICE_TYPE)
     # The decimal cast refuses 0e50 and fails the task on 1e-2000000000; both are zero.
-    guarded = F.when(text.try_cast("double") == 0, F.lit(0).cast(PRICE_TYPE)).otherwise(price)
-    return F.when(text.rlike(_PLAIN_DECIMAL), price).when(is_decimal_text(text), guarded)
+    number = F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    return F.when(is_decimal_text(text), number.try_cast(PRICE_TYPE))
+
+
+def parse_prices(texts: Column) -> Column:
+    """`parse_price` for an array. One of only digits, points and signs is cast as a whole."""
+    is_plain = F.array_join(texts, "").rlike(_PLAIN_DIGITS)
+    at_once = texts.try_cast(f"array<{PRICE_TYPE}>")
+    return F.when(is_plain, at_once).otherwise(F.transform(texts, parse_price))
 
 
 def shortest_text(value: Column) -> Column:

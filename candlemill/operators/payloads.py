@@ -1,8 +1,8 @@
 """Parse the two vendors' JSON payloads into typed bars, each payload whole or not at all.
 
-The daily vendor sends an object keyed by date; backfill documents hold a list of bars. Both go
-through Spark's variant type, which keeps numbers exact and JSON types apart, and are validated
-within their row, so parsing needs neither Python nor a shuffle.
+The daily vendor sends an object keyed by date; backfill documents hold a list of bars. Each shape
+is read by a fixed schema with text leaves and validated within its row, so parsing needs neither
+Python nor a shuffle.
 """
 
 from functools import reduce
@@ -11,9 +11,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions import json_text
 from candlemill.functions.dates import parse_iso_date
 from candlemill.functions.paths import is_payload_path, path_ticker
-from candlemill.functions.prices import is_decimal_text, is_integer_text, parse_price
+from candlemill.functions.prices import is_decimal_text, is_integer_text, parse_prices
 from candlemill.operators.keys import greatest_per_key
 from candlemill.schemas import DAILY_SOURCE, HISTORY_SOURCE, KEY, MAX_TICKER_LENGTH, PRICES, VALUES
 
@@ -26,30 +27,38 @@ SERIES_FIELDS = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
 RATE_LIMIT_NOTICES = ["Note", "Information"]
 
 
+def _texts(*names: str) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+
+_HEADER = _texts(META, "source", "last_refreshed")
+_META = f"struct<`{SYMBOL}`: variant, `{LAST_REFRESHED}`: string>"
+_KEYED_BAR = _texts(*SERIES_FIELDS)
+_KEYED_BODY = f"struct<`{SERIES}`: map<string, {_KEYED_BAR}>>"
+_LISTED_BODY = f"struct<bars: array<{_texts('date', *VALUES)}>>"
+
+
 def parse_documents(rows: DataFrame) -> DataFrame:
-    """Add `document`, what the bytes in `content` turn out to hold.
+    """Add what the bytes in `content` turn out to hold.
 
-    Its fields are `is_json`, `source` (the detected shape), `has_notice`, `symbol`,
+    The new columns are `is_json`, `source` (the detected shape), `has_notice`, `symbol`,
     `last_refreshed`, `bars`, `well_formed` and `fits`: whether every value fits the bar table.
     """
-    # A repeated key is valid JSON and its last copy counts. Spark has no per-call option for it.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = _evaluate_once(rows, "json", _enclosed_json(F.col("content")))
-    parsed = _evaluate_once(parsed, "series", _series_entries())
-    parsed = _evaluate_once(parsed, "declared", _declared_parts(F.col("series")))
-    declared = F.col("declared")
-    parsed = _evaluate_once(parsed, "bars", F.transform(declared["bars"], _typed_bar))
-    fits = _holds(F.forall("bars", _is_complete))
-    # Only a payload with a value that failed to convert is searched for the cause.
-    well_formed = declared["has_header"] & (fits | _holds(F.forall(declared["bars"], _is_bar)))
-    kept = ("is_json", "source", "has_notice", "symbol", "last_refreshed")
-    document = F.struct(
-        *(declared[name].alias(name) for name in kept),
-        "bars",
-        (declared["is_json"] & well_formed).alias("well_formed"),
-        fits.alias("fits"),
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    checked = _evaluate_once(rows.withColumn("text", text), _outline(F.col("text")))
+    read = (
+        checked.withColumns(_shape())
+        .withColumns(_header() | _bodies())
+        .withColumn("keyed", _distinct_entries(F.col("keyed")))
+        .withColumns(_declared_values())
+        .withColumn("bars", _typed_bars())
+        .withColumn("complete", _holds(F.forall("bars", _is_complete)))
     )
-    return _evaluate_once(parsed, "document", document).select(*rows.columns, "document")
+    # Only a payload with a value that failed to convert is searched for the cause.
+    well_formed = F.col("has_header") & (F.col("complete") | _is_well_written())
+    judged = _evaluate_once(read, {"well_formed": well_formed, "fits": F.col("complete")})
+    found = ["is_json", "source", "has_notice", "symbol", "last_refreshed", "bars"]
+    return judged.select(*rows.columns, *found, "well_formed", "fits")
 
 
 def parse_payloads(files: DataFrame) -> DataFrame:
@@ -58,14 +67,14 @@ def parse_payloads(files: DataFrame) -> DataFrame:
     One row per payload: `blob_path`, `ticker`, `source` and `outcome`, and for the outcome `ok`
     also `symbol`, `last_refreshed` and `bars`.
     """
-    path, document = F.col("blob_path"), F.col("document")
+    path = F.col("blob_path")
     ticker = path_ticker(path)
-    ticker_fits = (F.length(ticker) <= MAX_TICKER_LENGTH) | (F.size(document["bars"]) == 0)
+    ticker_fits = (F.length(ticker) <= MAX_TICKER_LENGTH) | (F.size("bars") == 0)
     outcome = (
-        F.when(~document["is_json"], "invalid_json")
-        .when(document["source"].isNull(), "unknown_shape")
-        .when(~document["well_formed"], "malformed")
-        .when(~(document["fits"] & ticker_fits), "out_of_range")
+        F.when(~F.col("is_json"), "invalid_json")
+        .when(F.isnull("source"), "unknown_shape")
+        .when(~F.col("well_formed"), "malformed")
+        .when(~(F.col("fits") & ticker_fits), "out_of_range")
         .otherwise("ok")
     )
     contents = ("symbol", "last_refreshed", "bars")
@@ -75,9 +84,9 @@ def parse_payloads(files: DataFrame) -> DataFrame:
         .select(
             path,
             ticker.alias("ticker"),
-            F.when(document["is_json"], document["source"]).alias("source"),
+            "source",
             "outcome",
-            *(F.when(F.col("outcome") == "ok", document[name]).alias(name) for name in contents),
+            *(F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in contents),
         )
     )
 
@@ -103,88 +112,78 @@ def winning_bars(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which the optimizer never copies into filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add costly columns through a generator, which the optimizer never copies into filters."""
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def _enclosed_json(content: Column) -> Column:
-    """Parse `[content, checksum]`.
+def _outline(text: Column) -> dict[str, Column]:
+    return {
+        "is_json": json_text.is_json(text),
+        "keys": F.json_object_keys(text),
+        "header": F.from_json(text, _HEADER),
+    }
 
-    Spark's parser ignores whatever follows the first value. The checksum comes out in second
-    place only if the content is exactly one value.
-    """
-    text = F.try_validate_utf8(content.cast("string"))
-    checksum = F.xxhash64(content).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
 
+def _shape() -> dict[str, Column]:
+    is_listed = F.col("header.source") == HISTORY_SOURCE
+    source = F.when(F.array_contains("keys", SERIES), DAILY_SOURCE).when(is_listed, HISTORY_SOURCE)
+    return {
+        "source": F.when(F.col("is_json"), source),
+        "has_notice": _holds(F.col("is_json") & F.arrays_overlap("keys", F.lit(RATE_LIMIT_NOTICES))),
+        "meta": F.from_json(F.col("header")[META], _META),
+    }
 
-def _field(*names: str, data_type: str = "string") -> Column:
-    path = "$[0]" + "".join(f'["{name}"]' for name in names)
-    return F.try_variant_get("json", path, data_type)
 
+def _is_keyed() -> Column:
+    return F.col("source") == DAILY_SOURCE
 
-def _has_field(name: str) -> Column:
-    return _field(name, data_type="variant").isNotNull()
 
+def _header() -> dict[str, Column]:
+    meta = F.col("meta")
+    declared = F.when(_is_keyed(), meta[LAST_REFRESHED]).otherwise(F.col("header.last_refreshed"))
+    last_refreshed = parse_iso_date(declared)
+    has_symbol = F.schema_of_variant(meta[SYMBOL]) == "STRING"
+    return {
+        "symbol": meta[SYMBOL].try_cast("string"),
+        "last_refreshed": last_refreshed,
+        "has_header": _holds(last_refreshed.isNotNull() & (~_is_keyed() | has_symbol)),
+    }
 
-def _value_types(names: list[str]) -> str:
-    *prices, volume = names
-    return ", ".join([*(f"`{name}`: string" for name in prices), f"`{volume}`: variant"])
 
+def _bodies() -> dict[str, Column]:
+    text = json_text.with_exact_numbers(F.col("text"))
+    return {
+        "keyed": F.when(_is_keyed(), F.map_entries(F.from_json(text, _KEYED_BODY)[SERIES])),
+        "listed": F.when(~_is_keyed(), F.from_json(text, _LISTED_BODY)["bars"]),
+    }
 
-def _series_entries() -> Column:
-    entry_type = f"struct<{_value_types(SERIES_FIELDS)}>"
-    return F.map_entries(_field(SERIES, data_type=f"map<string, {entry_type}>"))
 
+def _distinct_entries(entries: Column) -> Column:
+    """A series with a repeated date or a mistyped entry is read again, entry by entry."""
+    is_regular = F.array_size(F.array_distinct(entries["key"])) == F.array_size(entries)
+    text = json_text.with_exact_numbers(F.col("text"))
+    one_by_one = json_text.member_entries(text, SERIES, _KEYED_BAR)
+    return F.when(is_regular, entries).when(_is_keyed(), one_by_one)
 
-def _declared_parts(series: Column) -> Column:
-    """The header and the untyped bars of either shape, under common names."""
-    is_keyed = series.isNotNull() | _has_field(SERIES)
-    is_listed = _field("source") == HISTORY_SOURCE
-    keyed_bars = F.transform(
-        series,
-        lambda entry: F.struct(
-            entry["key"].alias("date"),
-            *(entry["value"][old].alias(new) for old, new in zip(SERIES_FIELDS, VALUES)),
-        ),
-    )
-    listed_bars = _field("bars", data_type=f"array<struct<date: string, {_value_types(VALUES)}>>")
-    last_refreshed = parse_iso_date(
-        F.when(is_keyed, _field(META, LAST_REFRESHED)).when(is_listed, _field("last_refreshed"))
-    )
-    has_symbol = F.schema_of_variant(_field(META, SYMBOL, data_type="variant")) == "STRING"
-    is_json = F.try_variant_get("json", "$[1]", "bigint") == F.xxhash64("content")
-    notices = (_field(name, data_type="variant") for name in RATE_LIMIT_NOTICES)
-    return F.struct(
-        _holds(is_json).alias("is_json"),
-        F.when(is_keyed, DAILY_SOURCE).when(is_listed, HISTORY_SOURCE).alias("source"),
-        F.coalesce(*notices).isNotNull().alias("has_notice"),
-        _field(META, SYMBOL).alias("symbol"),
-        last_refreshed.alias("last_refreshed"),
-        (last_refreshed.isNotNull() & (~is_keyed | _holds(has_symbol))).alias("has_header"),
-        F.when(is_keyed, keyed_bars).when(is_listed, listed_bars).alias("bars"),
-    )
 
-
-def _volume_text(volume: Column) -> Column:
-    """The volume as text; null for a number such as 12.0, whose text would lose the point.
-
-    An unquoted integer is parsed as a decimal only when it has 19 digits or more.
-    """
-    had_point = F.schema_of_variant(volume).rlike(r"^DECIMAL\((\d|1[0-8]),")
-    return F.when(~had_point, volume.try_cast("string"))
+def _declared_values() -> dict[str, Column]:
+    """One array of texts per bar column, whichever shape the payload has."""
+    keyed = {name: F.col("keyed.value")[field] for name, field in zip(VALUES, SERIES_FIELDS)}
+    keyed["date"] = F.col("keyed.key")
+    return {name: F.coalesce(texts, F.col("listed")[name]) for name, texts in keyed.items()}
 
 
-def _typed_bar(bar: Column) -> Column:
-    return F.struct(
-        parse_iso_date(bar["date"]).alias("bar_date"),
-        *(parse_price(bar[name]).alias(name) for name in PRICES),
-        _volume_text(bar["volume"]).try_cast("bigint").alias("volume"),
+def _typed_bars() -> Column:
+    return F.arrays_zip(
+        F.transform("date", parse_iso_date).alias("bar_date"),
+        *(parse_prices(F.col(name)).alias(name) for name in PRICES),
+        F.col("volume").try_cast("array<bigint>").alias("volume"),
     )
 
 
@@ -192,8 +191,8 @@ def _is_complete(typed_bar: Column) -> Column:
     return reduce(and_, (typed_bar[name].isNotNull() for name in ["bar_date", *VALUES]))
 
 
-def _is_bar(bar: Column) -> Column:
-    """Whether the untyped bar is written correctly, whatever the size of its numbers."""
-    prices = reduce(and_, (is_decimal_text(bar[name]) for name in PRICES))
-    volume = is_integer_text(_volume_text(bar["volume"]))
-    return parse_iso_date(bar["date"]).isNotNull() & prices & volume
+def _is_well_written() -> Column:
+    """Whether every date and number is written correctly, whatever its size."""
+    tests = dict.fromkeys(PRICES, is_decimal_text)
+    tests |= {"date": lambda text: parse_iso_date(text).isNotNull(), "volume": is_integer_text}
+    return _holds(reduce(and_, (F.forall(name, test) for name, test in tests.items())))
