@@ -1,11 +1,14 @@
 """Daily price bars on Spark: from vendor answers to tested features and direction models."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few helpers that run in Python workers travel with their tasks, so executors need numpy,
 # pandas and pyarrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ from candlemill.ml import dataset, drift, logistic, walk_forward
 from candlemill.ml.boosting import BoostingParams
 from candlemill.ml.folds import BY_DATE, FoldPlan, Folds
 from candlemill.ml.registry import ModelRegistry
+from candlemill.operators.features import latest_features
 from candlemill.operators.profiles import correlations
 from candlemill.plans import train
 from candlemill.queries.inputs import read_gold, read_silver
@@ -109,7 +110,7 @@ def train_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next direction according to the saved and reloaded final model."""
     warehouse = _with_final_model(spark, data_dir)
-    train.publish_signals(warehouse, read_silver(spark, data_dir))
+    train.publish_signals(warehouse, latest_features(read_silver(spark, data_dir)))
     return warehouse.signals.read().drop("rsi_14")
 
 

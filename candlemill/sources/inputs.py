@@ -1,6 +1,7 @@
 """Parquet inputs, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.schemas import INPUTS
 from candlemill.sources.storage import Folder
@@ -25,15 +26,17 @@ def stream_parquet(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files that arrive in a folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(INPUTS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():
         # The file source wants a folder or a pattern, so name the file by a one-choice pattern.
         parent, slash, file_name = path.rpartition("/")
         path = f"{parent}{slash}{{{file_name}}}"
-    # By default the source skips a file stamped a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return file_stream(spark, INPUTS[name], files_per_batch).parquet(path)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes files of any age; the default skips those a week behind the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

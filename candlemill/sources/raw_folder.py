@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.paths import PAYLOAD_SUFFIX, path_area, path_date, path_ticker
 from candlemill.session import materialize, small_frame
+from candlemill.sources.inputs import file_stream
+from candlemill.sources.storage import Folder
 
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
@@ -87,6 +89,22 @@ def read_payload_files(spark: SparkSession, root: str, prefix: str = "") -> Data
     )
 
 
+def stream_payload_files(
+    spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the `.json` files that appear below `root`, as `(blob_path, content)`.
+
+    This is the `binaryFile` source, which also reads each path only once. A replay picks up the
+    files that it passes over and those rewritten in place.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = file_stream(spark, schema, files_per_batch).load(
+        root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{PAYLOAD_SUFFIX}"
+    )
+    below_root = F.substr("path", F.lit(len(Folder(spark, root).uri().rstrip("/")) + 2))
+    return files.select(below_root.alias("blob_path"), "content")
+
+
 def catalogue(payloads: DataFrame) -> DataFrame:
     """Describe each payload by what its path says, its size and its checksum."""
     path = F.col("blob_path")

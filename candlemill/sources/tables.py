@@ -1,49 +1,37 @@
-"""Keyed Parquet tables with all-or-nothing replace and upsert.
+"""Replace and upsert for Parquet tables, all-or-nothing.
 
-Plain Parquet has no MERGE, and overwriting partitions in place loses rows if a job stops between
-removing the old files and moving the new ones. So changed partitions are written to a new folder
-and then published together. Nothing is ever deleted.
+Plain Parquet has no MERGE, and overwriting in place loses rows if a job stops between removing
+the old files and moving the new ones. So every write goes to a new folder, and a numbered note
+then lists the paths that make up the table. Nothing is ever deleted.
 """
 
+import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.keys import greatest_per_key
 from candlemill.session import small_frame
 from candlemill.sources.storage import Folder, VersionLog
 
-
-@dataclass(frozen=True)
-class _Snapshot:
-    version: int
-    partition_by: str
-    writes: dict[str, str]
-
-    def followed_by(self, writes: dict[str, str]) -> "_Snapshot":
-        return _Snapshot(self.version + 1, self.partition_by, self.writes | writes)
+# Once a table is spread over this many writes, an upsert also gathers up its small files.
+MAX_WRITES = 16
+SMALL_FILE_BYTES = 8 << 20
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    `partition_by` is a SQL expression of key columns. An upsert reads and rewrites only the
-    partitions that its rows fall in, and keeps the layout with which the table was written.
     Written rows are matched to the schema by column name; columns that they lack become null.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: str
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
-        self._partition_by = partition_by
         self._log = VersionLog(spark, path)
 
     def ensure(self) -> None:
@@ -53,72 +41,97 @@ class KeyedTable:
 
     def clear(self) -> None:
         """Publish a version without rows."""
-        self._publish(_Snapshot(self._log.latest() + 1, self._partition_by, {}))
+        self._publish(self._log.latest() + 1, [])
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the result. An absent table has none."""
-        writes = self._current().writes
-        return self._scan(writes, writes)
+        return self._scan(self._parts(self._log.latest()))
+
+    def live_paths(self) -> list[str]:
+        """The Parquet folders and files of the current version; retention may expire the rest."""
+        return self._locate(self._parts(self._log.latest()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        version = self._log.latest() + 1
-        self._publish(_Snapshot(version, self._partition_by, self._write(rows, self._partition_by)))
+        self._publish(self._log.latest() + 1, self._write(rows))
 
     def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """Merge rows with distinct keys into the table, creating it if needed.
 
-        An incoming row replaces the stored row of its key. With `precedence`, the row that is
-        greater in those columns stays instead, which makes the order of upserts irrelevant.
+        An incoming row replaces the stored row of its key. With `precedence` it has to be greater
+        in those columns to do so, which makes the order of upserts irrelevant. Only the files that
+        lose a row are rewritten, so new keys cost no more than an append.
+
         Returns the incoming rows as read from storage, for later steps to use without recomputing.
         """
-        stored = self._current()
-        incoming = self._write(rows, stored.partition_by)
-        rewritten = {}
-        if shared := incoming.keys() & stored.writes.keys():
-            old, new = self._scan(stored.writes, shared), self._scan(incoming, shared)
-            if precedence:
-                rivals = old.join(new, self.key, "left_semi").unionByName(new)
-                winners = greatest_per_key(rivals, self.key, precedence)
-            else:
-                winners = new
-            merged = old.join(new, self.key, "left_anti").unionByName(winners)
-            rewritten = self._write(merged, stored.partition_by)
-        self._publish(stored.followed_by(incoming | rewritten))
-        return self._scan(incoming, incoming)
-
-    def live_folders(self) -> list[str]:
-        """The folders of the current version. Storage retention may expire all the others."""
-        writes = self._current().writes
-        return self._folders(writes, writes)
-
-    def _current(self) -> _Snapshot:
         version = self._log.latest()
-        if version == 0:
-            return _Snapshot(0, self._partition_by, {})
-        return _Snapshot(**self._log.read(version))
-
-    def _publish(self, snapshot: _Snapshot) -> None:
-        self._log.publish(snapshot.version, asdict(snapshot))
-
-    def _folders(self, writes: dict[str, str], partitions: Iterable[str]) -> list[str]:
-        return [f"{self.path}/data/{writes[name]}/{name}" for name in sorted(partitions)]
-
-    def _scan(self, writes: dict[str, str], partitions: Iterable[str]) -> DataFrame:
-        if folders := self._folders(writes, partitions):
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        return small_frame(self.spark, [], self.schema)
-
-    def _write(self, rows: DataFrame, partition_by: str) -> dict[str, str]:
-        """Write rows to a new folder and map each partition they fall in to that folder."""
-        write_id = uuid.uuid4().hex
-        folder = f"{self.path}/data/{write_id}"
-        (
-            rows.to(StructType.fromDDL(self.schema))
-            .withColumn("part", F.expr(partition_by))
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *self.key)
-            .write.partitionBy("part")
-            .parquet(folder)
-        )
-        return dict.fromkeys(Folder(self.spark, folder).names("part=*"), write_id)
+        parts = self._parts(version)
+        arrived = winners = self._write(rows)
+        if parts and precedence:
+            winners = self._write(self._not_outranked(self._scan(arrived), parts, precedence))
+        self._publish(version + 1, self._without(parts, self._scan(winners)) + winners)
+        return self._scan(arrived)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows of the distinct `keys` and add `rows`, whose keys must be among them."""
+        version = self._log.latest()
+        self._publish(version + 1, self._without(self._parts(version), keys) + self._write(rows))
+
+    def _not_outranked(
+        self, incoming: DataFrame, parts: list[str], precedence: Sequence[str]
+    ) -> DataFrame:
+        rank, stored_rank = F.struct(*precedence), F.col("stored")
+        stored = self._scan(parts).where(self._in_key_range(incoming))
+        rivals = incoming.join(stored.select(*self.key, rank.alias("stored")), self.key, "left")
+        return rivals.where(stored_rank.isNull() | (rank > stored_rank))
+
+    def _without(self, parts: list[str], keys: DataFrame) -> list[str]:
+        """Rewrite the files that hold any of `keys` without them; return the resulting parts."""
+        retired = self._files_to_rewrite(parts, keys) if parts else set()
+        if not retired:
+            return parts
+        broken_up = set(parts) & set(map(posixpath.dirname, retired))
+        kept = set(parts).union(*map(self._files, broken_up)) - broken_up - retired
+        return sorted(kept) + self._write(self._scan(retired).join(keys, self.key, "left_anti"))
+
+    def _files_to_rewrite(self, parts: list[str], keys: DataFrame) -> set[str]:
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+        stored = self._scan(parts).select(*self.key, file, "_metadata.file_size")
+        found = stored.where(self._in_key_range(keys)).join(keys, self.key, "left_semi")
+        if len({part.partition("/")[0] for part in parts}) >= MAX_WRITES:
+            found = found.unionByName(stored.where(F.col("file_size") < SMALL_FILE_BYTES))
+        return {row.file for row in found.select("file").distinct().collect()}
+
+    def _in_key_range(self, keys: DataFrame) -> Column:
+        """A filter that lets Parquet statistics skip the files outside the range of `keys`."""
+        bounds = keys.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in self.key))
+        condition = F.lit(True)
+        for name, (least, greatest) in bounds.toArrow().to_pylist()[0].items():
+            condition &= F.col(name).between(least, greatest)
+        return condition
+
+    def _parts(self, version: int) -> list[str]:
+        """Each part is a whole written folder or one of its files, relative to `data/`."""
+        return self._log.read(version)["parts"] if version else []
+
+    def _publish(self, version: int, parts: list[str]) -> None:
+        self._log.publish(version, {"parts": parts})
+
+    def _locate(self, parts: Collection[str]) -> list[str]:
+        return [f"{self.path}/data/{part}" for part in sorted(parts)]
+
+    def _files(self, folder: str) -> list[str]:
+        names = Folder(self.spark, *self._locate([folder])).names("*.parquet")
+        return [f"{folder}/{name}" for name in names]
+
+    def _scan(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*self._locate(parts))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write a new folder and return it as the only part, or no part if it has no rows."""
+        folder = uuid.uuid4().hex
+        conformed = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.key)
+        conformed.write.parquet(*self._locate([folder]))
+        return [] if self._scan([folder]).isEmpty() else [folder]

@@ -6,28 +6,13 @@ from candlemill.schemas import BARS, FORECASTS, GOLD, KEY, PRICE_TYPE, TRACED_BA
 from candlemill.session import scratch_folder
 from candlemill.sources.tables import KeyedTable
 
-CORES_PER_BUCKET = 32
-
-_YEAR = "year(bar_date)"
-_PATH_DAY = "translate(regexp_extract(blob_path, '^([0-9/]{10}|historical)/', 1), '/', '-')"
-
-
-def _week(instant: str) -> str:
-    return f"unix_seconds({instant}) div {7 * 86_400}"
-
 
 class Warehouse:
-    """Gives every job the same names, schemas, keys and layouts.
-
-    Tables are partitioned by period, since most writes concern recent dates, and each period is
-    divided into `buckets` so that a stray old correction rewrites only a fraction of it. The
-    default number of buckets grows with the cluster.
-    """
+    """Gives every job the same table names, schemas and keys."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets or max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -41,7 +26,7 @@ class Warehouse:
             "blob_path string, content binary, ticker string, last_refreshed date, "
             "stale boolean, fetched_at timestamp, response_id bigint"
         )
-        return self._table("raw_store", schema, ["blob_path"], _PATH_DAY)
+        return self._table("raw_store", schema, ["blob_path"])
 
     @property
     def ingest_log(self) -> KeyedTable:
@@ -67,7 +52,7 @@ class Warehouse:
             "response_id bigint, run_id bigint, ticker string, fetched_at timestamp, "
             "status int, outcome string"
         )
-        return self._table("failed_responses", schema, ["response_id"], _week("fetched_at"))
+        return self._table("failed_responses", schema, ["response_id"])
 
     @property
     def fetch_health(self) -> KeyedTable:
@@ -76,7 +61,7 @@ class Warehouse:
             "window_start timestamp, n_responses bigint, n_ok bigint, n_rate_limit bigint, "
             "n_unavailable bigint, n_rejected bigint, n_bytes bigint"
         )
-        return self._table("fetch_health", schema, ["window_start"], _week("window_start"))
+        return self._table("fetch_health", schema, ["window_start"])
 
     @property
     def quarantine(self) -> KeyedTable:
@@ -93,17 +78,17 @@ class Warehouse:
     @property
     def bars(self) -> KeyedTable:
         """The table that loaders write. `blob_path` is null for a bar that came from no payload."""
-        return self._table("bars", TRACED_BARS, KEY, _YEAR)
+        return self._table("bars", TRACED_BARS, KEY)
 
     @property
     def silver(self) -> KeyedTable:
         """The latest load of every bar."""
-        return self._table("silver", BARS, KEY, _YEAR)
+        return self._table("silver", BARS, KEY)
 
     @property
     def gold(self) -> KeyedTable:
         """The features of every bar."""
-        return self._table("gold", GOLD, KEY, _YEAR)
+        return self._table("gold", GOLD, KEY)
 
     @property
     def latest_features(self) -> KeyedTable:
@@ -123,13 +108,13 @@ class Warehouse:
     @property
     def forecasts(self) -> KeyedTable:
         """The current forecast of each model for each bar, resolved or not."""
-        return self._table("forecasts", FORECASTS, [*KEY, "model"], _YEAR)
+        return self._table("forecasts", FORECASTS, [*KEY, "model"])
 
     @property
     def forecast_outcomes(self) -> KeyedTable:
         """The forecasts whose next bar has arrived."""
         schema = "model string, ticker string, bar_date date, prediction int, target int"
-        return self._table("forecast_outcomes", schema, [*KEY, "model"], _YEAR)
+        return self._table("forecast_outcomes", schema, [*KEY, "model"])
 
     @property
     def forecast_accuracy(self) -> KeyedTable:
@@ -154,6 +139,5 @@ class Warehouse:
         schema = "ticker string, bar_date date, test string, subject string, row string"
         return self._table(f"test_failures/{layer}", schema, [*KEY, "test", "subject"])
 
-    def _table(self, name: str, schema: str, key: list[str], period: str = "'all'") -> KeyedTable:
-        layout = f"concat({period}, '_', pmod(xxhash64({key[0]}), {self.buckets}))"
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, layout)
+    def _table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)

@@ -28,7 +28,7 @@ def land_responses(warehouse: Warehouse, arriving: DataFrame) -> StreamJob:
 
 def fetch_health(warehouse: Warehouse, arriving: DataFrame) -> StreamJob:
     """Keep response counts per quarter hour. The state holds response ids, never their bodies."""
-    counts = responses.fetch_health(responses.classify(arriving))
+    counts = responses.fetch_health(arriving)
     return StreamJob(warehouse, "fetch_health", counts, warehouse.fetch_health.upsert, "update")
 
 
