@@ -1,51 +1,85 @@
-"""Strict and exact reading of JSON, where Spark's own functions are lenient or round."""
+"""Strict and exact reading of JSON.
+
+Left to itself, `from_json` ignores whatever follows the first value, passes unquoted fractions
+through a double, keeps both copies of a repeated map key and returns parts of a broken value.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?\d[\d.eE+-]*+"
-_FRACTIONAL_MEMBER = r":\s*+-?\d++[.eE]"
+_UNQUOTED_FRACTION = r":\s*+-?\d++[.eE]"
+_NEXT_UNQUOTED_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
+_START_OF_QUOTED_JSON = r'"(?=(?: |\\[nrt])*+[{\[])'
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value.
+def text_fields(*names: str) -> str:
+    """A field list that reads each named member as text, whatever its JSON type."""
+    return ", ".join(f"`{name}` string" for name in names)
+
 
-    Spark ignores whatever follows the first value. So the text is tried as a member of an object
-    that ends with a checksum, and as the only element of an array.
+def read_object(text: Column, fields: str) -> Column:
+    """Read an object in a single pass; null if that could not be done without error or rounding.
+
+    A checksum is put after the text. It comes out second only if the text is exactly one value.
     """
     checksum = F.xxhash64(text)
-    member = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), checksum, F.lit("}"))
-    element = F.concat(F.lit("["), text, F.lit("]"))
-    is_member = F.from_json(member, "end bigint", _STRICT)["end"].eqNullSafe(checksum)
-    return is_member & F.json_array_length(element).eqNullSafe(1)
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), checksum, F.lit("}]}"))
+    parsed = F.from_json(enclosed, f"items array<struct<{fields}, _end long>>, error string", _STRICT)
 
+    def first_item(result: Column) -> Column:
+        is_whole = result["error"].isNull() & (F.get(result["items"], 1)["_end"] == checksum)
+        return F.when(is_whole, F.get(result["items"], 0))
 
-def with_exact_numbers(text: Column) -> Column:
-    """Valid JSON whose numbers, when read as strings, keep every digit.
+    return F.when(~text.rlike(_UNQUOTED_FRACTION), _given(parsed, first_item))
 
-    `from_json` passes a fraction through a double, so a text that has any gets its numbers quoted.
-    """
-    quoted = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
-    return F.when(text.rlike(_FRACTIONAL_MEMBER), quoted).otherwise(text)
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any type."""
+    checksum = F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
+    return F.get(F.from_json(enclosed, "array<string>", _STRICT), 1).eqNullSafe(checksum)
 
 
-def member_entries(text: Column, name: str, value_type: str) -> Column:
-    """The `(key, value)` entries of the object under a top-level name, read one by one.
+def read_members(text: Column, *names: str) -> Column:
+    """The last copy of each named member of valid JSON, as text that can be read further.
 
-    Of a repeated key only the last copy is kept, and a value of another type spoils no other.
+    Numbers are quoted so that they keep every digit, and a string that looks like an object or a
+    list is marked so that it cannot pass for one.
     """
-    body = F.from_json(text, f"`{name}` string")[name]
-    last_first = F.reverse(F.map_entries(F.from_json(body, "map<string, string>")))
+    marked = F.regexp_replace(text, _START_OF_QUOTED_JSON, '"!')
+    exact = F.regexp_replace(marked, _NEXT_UNQUOTED_NUMBER, '$1"$2"')
+    return F.from_json(exact, text_fields(*names))
+
+
+def read_entries(member: Column, fields: str) -> Column:
+    """An object of objects as `(key, value)` entries in key order, with each key's last copy."""
+
+    def numbered(entry: Column, position: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), position, entry["value"].alias("text"))
+
+    def last_copies(ordered: Column) -> Column:
+        return F.filter(ordered, lambda e, i: ~e["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
+
+    def read(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), F.from_json(entry["text"], fields).alias("value"))
+
+    entries = F.transform(F.map_entries(F.from_json(member, "map<string, string>")), numbered)
+    return F.transform(_given(F.sort_array(entries), last_copies), read)
+
 
-    def distinct(entries: Column) -> Column:
-        def last_copy(key: Column) -> Column:
-            entry = F.element_at(entries, F.array_position(entries["key"], key).cast("int"))
-            return F.struct(key.alias("key"), F.from_json(entry["value"], value_type).alias("value"))
+def read_elements(member: Column, fields: str) -> Column:
+    """A list of objects, where an element of another type has only null fields."""
+    return F.transform(F.from_json(member, "array<string>"), lambda item: F.from_json(item, fields))
 
-        return F.transform(F.array_distinct(entries["key"]), last_copy)
 
-    # Binding the entries to a lambda variable parses them once instead of once per key.
-    return F.transform(F.array(last_first), distinct)[0]
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once however often it is used."""
+    return F.transform(F.array(value), use)[0]

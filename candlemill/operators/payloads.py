@@ -26,16 +26,12 @@ SERIES = "Time Series (Daily)"
 SERIES_FIELDS = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
 RATE_LIMIT_NOTICES = ["Note", "Information"]
 
-
-def _texts(*names: str) -> str:
-    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
-
-
-_HEADER = _texts(META, "source", "last_refreshed")
-_META = f"struct<`{SYMBOL}`: variant, `{LAST_REFRESHED}`: string>"
-_KEYED_BAR = _texts(*SERIES_FIELDS)
-_KEYED_BODY = f"struct<`{SERIES}`: map<string, {_KEYED_BAR}>>"
-_LISTED_BODY = f"struct<bars: array<{_texts('date', *VALUES)}>>"
+_META_FIELDS = f"`{SYMBOL}` variant, `{LAST_REFRESHED}` string"
+_KEYED_BAR = json_text.text_fields(*SERIES_FIELDS)
+_LISTED_BAR = json_text.text_fields("date", *VALUES)
+_KEYED_SHAPE = f"`{META}` struct<{_META_FIELDS}>, `{SERIES}` map<string, struct<{_KEYED_BAR}>>"
+_LISTED_SHAPE = f"source string, last_refreshed string, bars array<struct<{_LISTED_BAR}>>"
+_NOTICES = ", ".join(f"{name} variant" for name in RATE_LIMIT_NOTICES)
 
 
 def parse_documents(rows: DataFrame) -> DataFrame:
@@ -44,19 +40,20 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     The new columns are `is_json`, `source` (the detected shape), `has_notice`, `symbol`,
     `last_refreshed`, `bars`, `well_formed` and `fits`: whether every value fits the bar table.
     """
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    checked = _evaluate_once(rows.withColumn("text", text), _outline(F.col("text")))
-    read = (
-        checked.withColumns(_shape())
-        .withColumns(_header() | _bodies())
-        .withColumn("keyed", _distinct_entries(F.col("keyed")))
-        .withColumns(_declared_values())
+    text, document = F.col("text"), F.col("document")
+    opened = rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string"))).withColumn(
+        "document", json_text.read_object(text, f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}")
+    )
+    parts = F.coalesce(_regular_parts(document, text), _parts_one_by_one(text))
+    typed = (
+        _evaluate_once(opened, parts)
+        .withColumns(_header() | _declared_values())
         .withColumn("bars", _typed_bars())
         .withColumn("complete", _holds(F.forall("bars", _is_complete)))
     )
     # Only a payload with a value that failed to convert is searched for the cause.
     well_formed = F.col("has_header") & (F.col("complete") | _is_well_written())
-    judged = _evaluate_once(read, {"well_formed": well_formed, "fits": F.col("complete")})
+    judged = _evaluate_once(typed, _struct(well_formed=well_formed, fits=F.col("complete")))
     found = ["is_json", "source", "has_notice", "symbol", "last_refreshed", "bars"]
     return judged.select(*rows.columns, *found, "well_formed", "fits")
 
@@ -112,71 +109,79 @@ def winning_bars(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns through a generator, which the optimizer never copies into filters."""
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
-def _holds(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _outline(text: Column) -> dict[str, Column]:
-    return {
-        "is_json": json_text.is_json(text),
-        "keys": F.json_object_keys(text),
-        "header": F.from_json(text, _HEADER),
-    }
+def _evaluate_once(rows: DataFrame, fields: Column) -> DataFrame:
+    """Add costly fields through a generator, which the optimizer never copies into filters."""
+    return rows.select("*", F.inline(F.array(fields)))
 
 
-def _shape() -> dict[str, Column]:
-    is_listed = F.col("header.source") == HISTORY_SOURCE
-    source = F.when(F.array_contains("keys", SERIES), DAILY_SOURCE).when(is_listed, HISTORY_SOURCE)
-    return {
-        "source": F.when(F.col("is_json"), source),
-        "has_notice": _holds(F.col("is_json") & F.arrays_overlap("keys", F.lit(RATE_LIMIT_NOTICES))),
-        "meta": F.from_json(F.col("header")[META], _META),
-    }
+def _holds(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False))
 
 
-def _is_keyed() -> Column:
-    return F.col("source") == DAILY_SOURCE
+def _regular_parts(document: Column, text: Column) -> Column:
+    """The parts of a document read in one pass; null if it repeats a date or hides a null series."""
+    series = document[SERIES]
+    has_distinct_dates = F.size(F.array_distinct(F.map_keys(series))) == F.size(series)
+    is_regular = F.when(series.isNull(), ~text.contains(SERIES)).otherwise(has_distinct_dates)
+    parts = _struct(
+        is_json=F.lit(True),
+        is_keyed=series.isNotNull(),
+        has_notice=F.coalesce(*(document[name] for name in RATE_LIMIT_NOTICES)).isNotNull(),
+        meta=document[META],
+        keyed=F.map_entries(series),
+        source=document["source"],
+        last_refreshed=document["last_refreshed"],
+        listed=document["bars"],
+    )
+    return F.when(document.isNotNull() & is_regular, parts)
+
+
+def _parts_one_by_one(text: Column) -> Column:
+    """The same parts of any other text, read so that one of the wrong type spoils no other."""
+    keys = F.json_object_keys(text)
+    members = json_text.read_members(text, META, SERIES, "source", "last_refreshed", "bars")
+    meta_as_written = F.from_json(text, json_text.text_fields(META))[META]
+    parts = _struct(
+        is_json=F.lit(True),
+        is_keyed=F.array_contains(keys, SERIES),
+        has_notice=F.arrays_overlap(keys, F.lit(RATE_LIMIT_NOTICES)),
+        meta=F.when(members[META].startswith("{"), F.from_json(meta_as_written, _META_FIELDS)),
+        keyed=json_text.read_entries(members[SERIES], _KEYED_BAR),
+        source=members["source"],
+        last_refreshed=members["last_refreshed"],
+        listed=json_text.read_elements(members["bars"], _LISTED_BAR),
+    )
+    return F.when(json_text.is_json(text), parts)
 
 
 def _header() -> dict[str, Column]:
-    meta = F.col("meta")
-    declared = F.when(_is_keyed(), meta[LAST_REFRESHED]).otherwise(F.col("header.last_refreshed"))
+    meta, is_keyed = F.col("meta"), F.col("is_keyed")
+    declared = F.when(is_keyed, meta[LAST_REFRESHED]).otherwise(F.col("last_refreshed"))
     last_refreshed = parse_iso_date(declared)
+    is_listed = F.col("source") == HISTORY_SOURCE
     has_symbol = F.schema_of_variant(meta[SYMBOL]) == "STRING"
     return {
+        "is_json": _holds(F.col("is_json")),
+        "has_notice": _holds(F.col("has_notice")),
+        "source": F.when(is_keyed, DAILY_SOURCE).when(is_listed, HISTORY_SOURCE),
         "symbol": meta[SYMBOL].try_cast("string"),
         "last_refreshed": last_refreshed,
-        "has_header": _holds(last_refreshed.isNotNull() & (~_is_keyed() | has_symbol)),
-    }
-
-
-def _bodies() -> dict[str, Column]:
-    text = json_text.with_exact_numbers(F.col("text"))
-    return {
-        "keyed": F.when(_is_keyed(), F.map_entries(F.from_json(text, _KEYED_BODY)[SERIES])),
-        "listed": F.when(~_is_keyed(), F.from_json(text, _LISTED_BODY)["bars"]),
+        "has_header": _holds(last_refreshed.isNotNull() & (~is_keyed | has_symbol)),
     }
 
 
-def _distinct_entries(entries: Column) -> Column:
-    """A series with a repeated date or a mistyped entry is read again, entry by entry."""
-    is_regular = F.array_size(F.array_distinct(entries["key"])) == F.array_size(entries)
-    text = json_text.with_exact_numbers(F.col("text"))
-    one_by_one = json_text.member_entries(text, SERIES, _KEYED_BAR)
-    return F.when(is_regular, entries).when(_is_keyed(), one_by_one)
-
-
 def _declared_values() -> dict[str, Column]:
     """One array of texts per bar column, whichever shape the payload has."""
     keyed = {name: F.col("keyed.value")[field] for name, field in zip(VALUES, SERIES_FIELDS)}
     keyed["date"] = F.col("keyed.key")
-    return {name: F.coalesce(texts, F.col("listed")[name]) for name, texts in keyed.items()}
+    return {
+        name: F.when(F.col("is_keyed"), texts).otherwise(F.col("listed")[name])
+        for name, texts in keyed.items()
+    }
 
 
 def _typed_bars() -> Column:

@@ -59,7 +59,7 @@ class VersionLog:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root
+        self.root = root
         self._notes = Folder(spark, f"{root}/versions")
 
     def latest(self) -> int:
@@ -74,7 +74,7 @@ class VersionLog:
     def publish(self, version: int, note: dict) -> None:
         """Make `note` the given version, unless another writer got there first."""
         if not self._notes.create_text(self._name(version), json.dumps(note, indent=1)):
-            raise ConcurrentWriteError(f"Version {version} of {self._root} already exists.")
+            raise ConcurrentWriteError(f"Version {version} of {self.root} already exists.")
 
     @staticmethod
     def _name(version: int) -> str:
