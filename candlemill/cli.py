@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--prefix", default="", help="only the paths that start with this text")
 
     job = _add_job_options(command(Commands.upsert), "staged")
-    job.add_argument("--refresh-gold", action="store_true", help="also revise the gold rows reached")
+    job.add_argument("--refresh-gold", action="store_true", help="also bring gold up to date")
 
     _add_job_options(command(Commands.build), "loads", required=False)
     _add_job_options(command(Commands.refresh), "responses", "requests", "history")

@@ -24,7 +24,8 @@ def cumulative(amount: Column, series: WindowSpec) -> Column:
     faster than a wide decimal.
     """
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.struct(*(F.sum(half).over(so_far).alias(name) for name, half in _halves(amount).items()))
+    upper, lower = (F.sum(half).over(so_far) for half in _halves(amount))
+    return F.struct(upper.alias("upper"), lower.alias("lower"))
 
 
 def trailing_sum(total: Column, length: int, series: WindowSpec) -> Column:
@@ -50,7 +51,7 @@ def moving_average(total_ticks: Column, length: int, series: WindowSpec) -> Colu
 
 def is_above_average(amount: Column, total: Column, length: int, series: WindowSpec) -> Column:
     """Whether an amount exceeds its own mean over `length` bars, in exact arithmetic."""
-    halves = zip(_halves(amount).values(), _trailing_halves(total, length, series), strict=True)
+    halves = zip(_halves(amount), _trailing_halves(total, length, series), strict=True)
     return _whole(*(own * trailing_count(length, series) - summed for own, summed in halves)) > 0
 
 
@@ -116,8 +117,8 @@ def strength_index(gains: Column, losses: Column) -> Column:
     return F.coalesce(100 - 100 / (1 + F.try_divide(gains, losses)), F.lit(100.0))
 
 
-def _halves(amount: Column) -> dict[str, Column]:
-    return {"upper": F.shiftright(amount, _HALF_BITS), "lower": amount.bitwiseAND(2**_HALF_BITS - 1)}
+def _halves(amount: Column) -> list[Column]:
+    return [F.shiftright(amount, _HALF_BITS), amount.bitwiseAND(2**_HALF_BITS - 1)]
 
 
 def _whole(upper: Column, lower: Column) -> Column:

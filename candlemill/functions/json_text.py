@@ -32,7 +32,8 @@ def read_object(text: Column, fields: str) -> Column:
     """
     checksum = F.xxhash64(text)
     enclosed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), checksum, F.lit("}]}"))
-    parsed = F.from_json(enclosed, f"items array<struct<{fields}, _end long>>, error string", _STRICT)
+    schema = f"items array<struct<{fields}, _end bigint>>, error string"
+    parsed = F.from_json(enclosed, schema, _STRICT)
 
     def first_item(result: Column) -> Column:
         is_whole = result["error"].isNull() & (F.get(result["items"], 1)["_end"] == checksum)
@@ -69,7 +70,8 @@ def read_entries(member: Column, fields: str) -> Column:
         return F.filter(ordered, lambda e, i: ~e["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
 
     def read(entry: Column) -> Column:
-        return F.struct(entry["key"].alias("key"), F.from_json(entry["text"], fields).alias("value"))
+        value = F.from_json(entry["text"], fields)
+        return F.struct(entry["key"].alias("key"), value.alias("value"))
 
     entries = F.transform(F.map_entries(F.from_json(member, "map<string, string>")), numbered)
     return F.transform(_given(F.sort_array(entries), last_copies), read)

@@ -112,7 +112,10 @@ class Folds:
         keys = {year: [] for year in n_before}
         candidates = {year: self.plan.trains_for(year) for year in n_before}
         for column in self.plan.order if n_before else ():
-            wanted = {y: F.when(candidates[y], F.lit(n).cast("bigint")) for y, n in n_before.items()}
+            wanted = {
+                year: F.when(candidates[year], F.lit(n).cast("bigint"))
+                for year, n in n_before.items()
+            }
             counts = (
                 per_test_year(self.frame, "n_before", wanted)
                 .groupBy("test_year", "n_before", column)

@@ -20,18 +20,23 @@ def current_forecasts(forecasts: DataFrame) -> DataFrame:
     return greatest_per_key(valid, FORECAST_KEY, SCORING_ORDER)
 
 
-def resolve(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add `prediction`, `target` and `next_return` to the forecasts whose next bar is known."""
+def next_moves(bars: DataFrame) -> DataFrame:
+    """The bars whose next bar is known, with `target` and `next_return`."""
     close, following = ticks(F.col("close")), F.col("following")
-    moves = (
-        bars.withColumn("following", F.lead(close).over(ticker_series()))
+    move = {
+        "target": (following > close).cast("int"),
+        "next_return": relative_change(following, close),
+    }
+    return (
+        bars.withColumn("following", ticks(F.lead("close").over(ticker_series())))
         .where(following.isNotNull())
-        .select(
-            *KEY,
-            (following > close).cast("int").alias("target"),
-            relative_change(following, close).alias("next_return"),
-        )
+        .withColumns(move)
+        .drop("following")
     )
+
+
+def resolve(forecasts: DataFrame, moves: DataFrame) -> DataFrame:
+    """The forecasts that `next_moves` can judge, with `prediction`, `target` and `next_return`."""
     prediction = predicted_class(F.col("p_up")).alias("prediction")
     return forecasts.join(moves, KEY).select(
         *FORECAST_KEY, "p_up", prediction, "target", "next_return"

@@ -8,7 +8,6 @@ from candlemill.functions.indicators import ticker_series
 from candlemill.functions.prices import relative_change, ticks
 from candlemill.operators.bars import latest_load
 from candlemill.schemas import DAILY_SOURCE, HISTORY_SOURCE, KEY, PRICES, VALUES
-from candlemill.session import materialize
 
 # 2^15 registers give a standard error of about half a percent.
 SKETCH_BITS = 15
@@ -127,30 +126,6 @@ def compare_with_replay(replayed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def payload_contributions(payloads: DataFrame) -> DataFrame:
-    """For each accepted payload, how many of its dates no greater path of its ticker holds."""
-    accepted = materialize(
-        payloads.where(F.col("outcome") == "ok").select(
-            "blob_path", "ticker", "source", F.array_distinct("bars.bar_date").alias("dates")
-        )
-    )
-    wins = (
-        accepted.withColumn("bar_date", F.explode("dates"))
-        .groupBy(*KEY)
-        .agg(F.max("blob_path").alias("blob_path"))
-        .groupBy("blob_path")
-        .agg(F.count("*").alias("n_winning"))
-    )
-    return accepted.join(wins, "blob_path", "left").select(
-        "blob_path",
-        "ticker",
-        "source",
-        F.size("dates").cast("bigint").alias("n_dates"),
-        F.coalesce("n_winning", F.lit(0)).alias("n_winning"),
-        F.isnull("n_winning").alias("superseded"),
-    )
-
-
 def load_cardinality(loads: DataFrame) -> DataFrame:
     """Estimate the distinct tickers and bars loaded in each UTC month and in `all`.
 
@@ -167,8 +142,6 @@ def load_cardinality(loads: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    return (
-        months.select(month_name.alias("scope"), "n_rows", *counted)
-        .unionByName(overall)
-        .select("scope", "n_rows", *(F.hll_sketch_estimate(n).alias(f"approx_{n}") for n in counted))
-    )
+    scopes = months.select(month_name.alias("scope"), "n_rows", *counted).unionByName(overall)
+    estimates = (F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in counted)
+    return scopes.select("scope", "n_rows", *estimates)

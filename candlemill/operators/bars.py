@@ -33,6 +33,22 @@ def of_tickers(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.join(others.select("ticker").distinct(), "ticker", "left_semi")
 
 
+def marked_histories(bars: DataFrame, keys: DataFrame) -> DataFrame:
+    """The closes and volumes of the tickers in `keys`, with `marked` true on the bars of `keys`.
+
+    Keys meet their bars in a shuffle by ticker, which the windows that follow need anyway.
+    """
+    return (
+        of_tickers(bars, keys)
+        .select(*KEY, "close", "volume", F.lit(False).alias("marked"))
+        .unionByName(keys.select(*KEY, F.lit(True).alias("marked")), allowMissingColumns=True)
+        .repartition("ticker")
+        .groupBy(*KEY)
+        .agg(*(F.max(name).alias(name) for name in ("close", "volume", "marked")))
+        .where(F.isnotnull("close"))
+    )
+
+
 def newest_date(bars: DataFrame) -> Column:
     """The greatest date of any bar, as a scalar subquery."""
     return bars.agg(F.max("bar_date")).scalar()

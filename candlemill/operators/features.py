@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions import indicators
 from candlemill.functions.prices import ticks
-from candlemill.operators.bars import of_tickers, recency
+from candlemill.operators.bars import marked_histories, recency
 from candlemill.schemas import FEATURES, KEY
 
 # Each gold feature's indicator family and its length in bars.
@@ -129,25 +129,16 @@ def latest_features(bars: DataFrame) -> DataFrame:
 
 
 def reached_features(bars: DataFrame, written: DataFrame) -> DataFrame:
-    """The gold rows whose windows hold one of the distinct keys in `written`.
+    """The gold rows whose windows hold one of the keys in `written`.
 
     Other tickers are left out before any feature is computed, and so is the part of a history
     that is too old to feed a reached row.
     """
     series = indicators.ticker_series()
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = written.select(*KEY, F.lit(True).alias("written"))
-    # Marks meet their bars in the shuffle by ticker that the windows need anyway.
-    numbered = (
-        of_tickers(bars, marks)
-        .unionByName(marks, allowMissingColumns=True)
-        .repartition("ticker")
-        .groupBy(*KEY)
-        .agg(*(F.max(name).alias(name) for name in ("close", "volume", "written")))
-        .withColumn("position", F.row_number().over(series))
-    )
+    numbered = marked_histories(bars, written).withColumn("position", F.row_number().over(series))
     position = F.col("position")
-    mark = F.when(F.col("written"), position)
+    mark = F.when(F.col("marked"), position)
     flags = {
         "needed": position >= F.min(mark).over(whole) - LOOKBACK,
         "reached": position <= F.max(mark).over(series) + LOOKBACK,

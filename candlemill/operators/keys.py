@@ -19,7 +19,8 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     """
     others = [name for name in rows.columns if name not in {*key, *precedence}]
     greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*precedence, *others]))
-    return rows.withColumn("_rank", F.row_number().over(greatest_first)).where("_rank = 1").drop("_rank")
+    ranked = rows.withColumn("_rank", F.row_number().over(greatest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def hot_keys(

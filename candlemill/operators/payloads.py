@@ -40,11 +40,11 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     The new columns are `is_json`, `source` (the detected shape), `has_notice`, `symbol`,
     `last_refreshed`, `bars`, `well_formed` and `fits`: whether every value fits the bar table.
     """
-    text, document = F.col("text"), F.col("document")
-    opened = rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string"))).withColumn(
-        "document", json_text.read_object(text, f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}")
-    )
-    parts = F.coalesce(_regular_parts(document, text), _parts_one_by_one(text))
+    text = F.col("text")
+    document = json_text.read_object(text, f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}")
+    decoded = rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
+    opened = decoded.withColumn("document", document)
+    parts = F.coalesce(_regular_parts(F.col("document"), text), _parts_one_by_one(text))
     typed = (
         _evaluate_once(opened, parts)
         .withColumns(_header() | _declared_values())
@@ -123,7 +123,7 @@ def _holds(condition: Column) -> Column:
 
 
 def _regular_parts(document: Column, text: Column) -> Column:
-    """The parts of a document read in one pass; null if it repeats a date or hides a null series."""
+    """The parts of a document read in one pass; null for a repeated date or a null series."""
     series = document[SERIES]
     has_distinct_dates = F.size(F.array_distinct(F.map_keys(series))) == F.size(series)
     is_regular = F.when(series.isNull(), ~text.contains(SERIES)).otherwise(has_distinct_dates)

@@ -16,13 +16,18 @@ def revision_history(loads: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     The loads of a ticker that is reloaded without end are cut into slices of time, and versions
     that span a cut are put together afterwards.
     """
-    distinct = greatest_per_key(loads, [*KEY, "loaded_at"], ["source", *VALUES])
     hot = hot_keys(loads, ["ticker"], rows_per_task)
+    ordinary = loads if hot is None else loads.join(hot, "ticker", "left_anti")
+    versions = _versions(_one_per_instant(ordinary.repartition(*KEY)), KEY)
     if hot is None:
-        return _versions(distinct, KEY)
-    ordinary = _versions(distinct.join(hot, "ticker", "left_anti"), KEY)
-    sliced = ordered_slices(distinct.join(hot, "ticker", "left_semi"), [*KEY, "loaded_at"])
-    return ordinary.unionByName(_join_slices(_versions(sliced, [*KEY, "slice"])))
+        return versions
+    reloaded = _one_per_instant(loads.join(hot, "ticker", "left_semi"))
+    sliced = ordered_slices(reloaded, [*KEY, "loaded_at"])
+    return versions.unionByName(_join_slices(_versions(sliced, [*KEY, "slice"])))
+
+
+def _one_per_instant(loads: DataFrame) -> DataFrame:
+    return greatest_per_key(loads, [*KEY, "loaded_at"], ["source", *VALUES])
 
 
 def _versions(loads: DataFrame, group: Sequence[str]) -> DataFrame:

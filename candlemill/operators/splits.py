@@ -31,9 +31,8 @@ def with_split_ratio(bars: DataFrame) -> DataFrame:
     ratio = _nearest_ratio(F.col("gap"))
     holds = F.forall(F.array_compact("steps"), lambda step: _is_near(step, ratio, LEVEL_TOLERANCE))
     is_split = close.isNotNull() & _is_near(F.col("gap"), ratio, GAP_TOLERANCE) & holds
-    return (
-        bars.withColumns(evidence).withColumn("split_ratio", F.when(is_split, ratio)).drop(*evidence)
-    )
+    judged = bars.withColumns(evidence).withColumn("split_ratio", F.when(is_split, ratio))
+    return judged.drop(*evidence)
 
 
 def adjust_for_splits(bars: DataFrame) -> DataFrame:

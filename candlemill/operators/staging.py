@@ -54,10 +54,14 @@ def conform(staged: DataFrame) -> DataFrame:
     return marked.fillna({"batch_ok": True})
 
 
-def accepted_bars(staged: DataFrame) -> DataFrame:
-    """The row that the accepted batches write to each key, with the `batch_id` it came from."""
-    rows = conform(staged).where("batch_ok").withColumnRenamed("received_at", "loaded_at")
-    rows = rows.select(*KEY, *VALUES, "source", "loaded_at", *POSITION)
+def accepted_bars(staged: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """The row that the accepted batches write to each key, with the `batch_id` it came from.
+
+    Pass `refused` if the `refused_batches` have already been computed.
+    """
+    refused = refused_batches(staged) if refused is None else refused
+    rows = salted_join(convert(staged), refused, ["batch_id"], "left_anti", spread_by="bar_no")
+    rows = rows.select(*KEY, *VALUES, "source", F.col("received_at").alias("loaded_at"), *POSITION)
     return greatest_per_key(rows, KEY, ["loaded_at", *POSITION]).drop("bar_no")
 
 

@@ -150,9 +150,11 @@ def _candidates(shapes: DataFrame, banding: Banding, seed: int) -> DataFrame:
         F.bit_count(F.col("fingerprint_a")[word].bitwiseXOR(F.col("fingerprint_b")[word]))
         for word in range(FINGERPRINT_WORDS)
     )
+    neighbours = salted_join(
+        left, right, bucket, "inner", spread_by="shape_a", rows_per_task=SERIES_PER_TASK
+    )
     return (
-        salted_join(left, right, bucket, "inner", spread_by="shape_a", rows_per_task=SERIES_PER_TASK)
-        .where(F.col("shape_a") < F.col("shape_b"))
+        neighbours.where(F.col("shape_a") < F.col("shape_b"))
         .where(differing_bits <= banding.max_differing_bits)
         .select("shape_a", "shape_b")
         .distinct()

@@ -115,7 +115,8 @@ qualify bar_date = max(bar_date) over (partition by ticker)
 _BARS_AS_OF = f"""
 select past.*, (past.close, past.volume) <> (silver.close, silver.volume) as restated
 from bronze_bars as past
-join (select ticker, bar_date, close, volume from ({SILVER_BARS})) as silver using (ticker, bar_date)
+join (select ticker, bar_date, close, volume from ({SILVER_BARS})) as silver
+    using (ticker, bar_date)
 where loaded_at <= timestamptz '2025-04-01 00:00:00+00'
 qualify row_number() over (partition by ticker, bar_date
     order by (loaded_at, source, open, high, low, past.close, past.volume) desc) = 1
@@ -123,7 +124,9 @@ qualify row_number() over (partition by ticker, bar_date
 
 FEATURES_AS_OF = _features_of(_BARS_AS_OF, "restated")
 
-_FIRST_LOADS = "select ticker, bar_date, min(loaded_at) as first_loaded_at from bronze_bars group by all"
+_FIRST_LOADS = """
+select ticker, bar_date, min(loaded_at) as first_loaded_at from bronze_bars group by all
+"""
 _BARS_AT_FIRST_LOADS = f"""
 select *
 from bronze_bars join (select distinct ticker, first_loaded_at from ({_FIRST_LOADS})) using (ticker)

@@ -15,7 +15,7 @@ from candlemill.streaming import forecasts as streams
 def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current forecast next to what the following close did."""
     current = forecasts.current_forecasts(read_input(spark, data_dir, "outside_forecasts"))
-    return forecasts.resolve(current, read_silver(spark, data_dir))
+    return forecasts.resolve(current, forecasts.next_moves(read_silver(spark, data_dir)))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.paths import path_area
 from candlemill.operators import history, responses
+from candlemill.operators.payloads import parse_payloads, payload_outcomes
+from candlemill.operators.raw_store import landing_actions, size_and_digest
 from candlemill.plans import ingest
 from candlemill.sources.inputs import read_input, spread, stream_input
-from candlemill.sources.raw_folder import size_and_digest
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming import ingest as streams
 
@@ -28,19 +30,11 @@ def raw_land_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the daily answers in the existing store; each path was added, replaced or kept."""
     warehouse = Warehouse.scratch(spark)
     ingest.import_payloads(warehouse, read_input(spark, data_dir, "raw_payloads"))
-    before = warehouse.raw_store.read().select("blob_path", F.lit(True).alias("existed"))
+    before = warehouse.raw_store.read()
     ingest.ingest_daily(warehouse, read_input(spark, data_dir, "daily_responses"))
-    action = (
-        F.when(F.isnull("response_id"), "kept")
-        .when(F.col("existed"), "replaced")
-        .otherwise("added")
-    )
-    return (
-        warehouse.raw_store.read()
-        .select("blob_path", "response_id", *size_and_digest())
-        .join(before, "blob_path", "left")
-        .select("blob_path", action.alias("action"), "response_id", "n_bytes", "sha256")
-    )
+    described = warehouse.raw_store.read().select("*", *size_and_digest())
+    columns = ["blob_path", "action", "response_id", "n_bytes", "sha256"]
+    return landing_actions(described, before).select(*columns)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +59,23 @@ def history_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the requested histories and report on each ticker."""
-    return _backfilled(spark, data_dir).backfill_log.read()
+    warehouse = Warehouse.scratch(spark)
+    _backfill(warehouse, data_dir)
+    return warehouse.backfill_log.read()
+
+
+def raw_land_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill into the existing store, then tell what a replay will make of each history there.
+
+    A history can land and still be refused at loading, which this shows before the replay runs.
+    """
+    warehouse = Warehouse.scratch(spark)
+    ingest.import_payloads(warehouse, read_input(spark, data_dir, "raw_payloads"))
+    before = warehouse.raw_store.read()
+    _backfill(warehouse, data_dir)
+    histories = warehouse.raw_store.read().where(path_area(F.col("blob_path")) == "historical")
+    actions = landing_actions(histories, before).select("blob_path", "action")
+    return actions.join(payload_outcomes(parse_payloads(spread(histories))), "blob_path")
 
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +97,6 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.classify(spread(read_input(spark, data_dir, "daily_responses")))
 
 
-def _backfilled(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    requests = read_input(spark, data_dir, "backfill_requests")
-    ingest.backfill(warehouse, requests, read_input(spark, data_dir, "history_rows"))
-    return warehouse
+def _backfill(warehouse: Warehouse, data_dir: str) -> None:
+    requests = read_input(warehouse.spark, data_dir, "backfill_requests")
+    ingest.backfill(warehouse, requests, read_input(warehouse.spark, data_dir, "history_rows"))

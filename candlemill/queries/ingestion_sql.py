@@ -1,6 +1,6 @@
 """DuckDB statements of the results in `ingestion`."""
 
-from candlemill.queries.loading_sql import documents_in
+from candlemill.queries.loading_sql import documents_in, outcomes_in
 
 _CLASSIFIED = f"""
 with judged as (
@@ -132,3 +132,14 @@ select 'historical/' || ticker || '.json' as blob_path, encode(to_json(struct_pa
 from ({_USABLE_HISTORIES}) semi join backfill_requests using (ticker)
 group by ticker
 """
+
+LANDED_HISTORIES = f"""
+with store as materialized (
+    select blob_path, coalesce(landed.content, stored.content) as content,
+        case when landed.content is null then 'kept'
+            when stored.content is null then 'added' else 'replaced' end as action
+    from ({BACKFILL_DOCUMENTS}) as landed full join raw_payloads as stored using (blob_path)
+    where regexp_full_match(blob_path, 'historical/[^/]+')
+)
+select * exclude (content) from store join ({outcomes_in("from store")}) using (blob_path)
+"""

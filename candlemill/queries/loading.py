@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators import audits, payloads, quality, staging
+from candlemill.operators import audits, payloads, quality, raw_store, staging
 from candlemill.plans import load
 from candlemill.queries.inputs import read_silver
 from candlemill.schemas import DAILY_SOURCE, HISTORY_SOURCE, KEY, VALUES
@@ -41,6 +41,11 @@ def load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bars.read().drop("blob_path")
 
 
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payloads and bars a replay loads, and how many payloads fail for each reason."""
+    return raw_store.summarize_outcomes(payloads.payload_outcomes(_parsed(spark, data_dir)))
+
+
 def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after loading the payloads as a stream, with the payload of each bar."""
     warehouse = Warehouse.scratch(spark)
@@ -56,7 +61,7 @@ def replay_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superseded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars each valid payload still supplies to a replay."""
-    return audits.payload_contributions(_parsed(spark, data_dir))
+    return raw_store.payload_contributions(_parsed(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,15 @@ from ({documents_in(files)})
 """
 
 
+def outcomes_in(store: str) -> str:
+    """The shape and outcome of every payload of `store`."""
+    return f"""
+select blob_path, ticker, source, outcome, if(outcome = 'ok', len(bars), null)::int as n_bars,
+    if(outcome = 'ok', last_refreshed, null) as last_refreshed
+from ({_payloads_in(store)})
+"""
+
+
 def _bars_in(store: str) -> str:
     return f"""
 select blob_path, ticker, source, symbol, last_refreshed,
@@ -92,10 +101,18 @@ qualify row_number() over (partition by ticker, bar_date order by blob_path desc
 
 _STORE = "from raw_payloads"
 
-PAYLOAD_OUTCOMES = f"""
-select blob_path, ticker, source, outcome, if(outcome = 'ok', len(bars), null)::int as n_bars,
-    if(outcome = 'ok', last_refreshed, null) as last_refreshed
-from ({_payloads_in(_STORE)})
+PAYLOAD_OUTCOMES = outcomes_in(_STORE)
+
+_PATH_DAY = r"replace(regexp_extract(blob_path, '^(\d+/\d+/\d+)/[^/]+$', 1), '/', '-')"
+
+LOAD_SUMMARY = f"""
+select case when {_date(_PATH_DAY)} is not null then 'daily'
+        when regexp_full_match(blob_path, 'historical/[^/]+') then 'historical'
+        else 'other' end as area,
+    outcome, count(*) as n_payloads, count(distinct ticker) as n_tickers,
+    coalesce(sum(n_bars), 0)::bigint as n_bars, min(blob_path) as first_path
+from ({PAYLOAD_OUTCOMES})
+group by area, outcome
 """
 
 KEYED_PAYLOAD_BARS = f"""

@@ -17,10 +17,18 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Recommended for speed and memory. No result depends on them.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A payload can be most of a megabyte, so the default batch of 4096 rows can take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A century of one ticker's bars stays in a plain array instead of a spillable sorter.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
+    # A whole cycle generates more classes than the default cache holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,10 +11,10 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.paths import PAYLOAD_SUFFIX, path_area, path_date, path_ticker
+from candlemill.functions.paths import PAYLOAD_SUFFIX
 from candlemill.session import materialize, small_frame
 from candlemill.sources.inputs import file_stream
 from candlemill.sources.storage import Folder
@@ -103,23 +103,3 @@ def stream_payload_files(
     )
     below_root = F.substr("path", F.lit(len(Folder(spark, root).uri().rstrip("/")) + 2))
     return files.select(below_root.alias("blob_path"), "content")
-
-
-def catalogue(payloads: DataFrame) -> DataFrame:
-    """Describe each payload by what its path says, its size and its checksum."""
-    path = F.col("blob_path")
-    return payloads.select(
-        path,
-        path_ticker(path).alias("ticker"),
-        path_area(path).alias("area"),
-        path_date(path).alias("series_date"),
-        *size_and_digest(),
-    )
-
-
-def size_and_digest() -> list[Column]:
-    """`n_bytes` and `sha256` of a payload's content."""
-    return [
-        F.length("content").cast("bigint").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    ]

@@ -53,7 +53,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._publish(self._log.latest() + 1, self._write(rows))
+        self._publish(self._log.latest() + 1, [self._write(rows)])
 
     def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """Merge rows with distinct keys into the table, creating it if needed.
@@ -66,40 +66,49 @@ class KeyedTable:
         """
         version = self._log.latest()
         parts = self._parts(version)
-        arrived = winners = self._write(rows)
-        if parts and precedence:
-            winners = self._write(self._not_outranked(self._scan(arrived), parts, precedence))
-        self._publish(version + 1, self._without(parts, self._scan(winners)) + winners)
-        return self._scan(arrived)
+        added = self._write(rows)
+        arrived = self._scan([added])
+        if parts:
+            nearby = self._in_key_range(arrived)
+            if precedence:
+                stored = self._scan(parts).where(nearby)
+                added = self._write(self._outranking(arrived, stored, precedence))
+            parts = self._exchange(parts, self._scan([added]), nearby, added)
+        self._publish(version + 1, parts or [added])
+        return arrived
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows of the distinct `keys` and add `rows`, whose keys must be among them."""
         version = self._log.latest()
-        self._publish(version + 1, self._without(self._parts(version), keys) + self._write(rows))
+        parts, added = self._parts(version), self._write(rows)
+        if parts:
+            parts = self._exchange(parts, keys, self._in_key_range(keys), added)
+        self._publish(version + 1, parts or [added])
 
-    def _not_outranked(
-        self, incoming: DataFrame, parts: list[str], precedence: Sequence[str]
+    def _outranking(
+        self, arrived: DataFrame, stored: DataFrame, precedence: Sequence[str]
     ) -> DataFrame:
-        rank, stored_rank = F.struct(*precedence), F.col("stored")
-        stored = self._scan(parts).where(self._in_key_range(incoming))
-        rivals = incoming.join(stored.select(*self.key, rank.alias("stored")), self.key, "left")
-        return rivals.where(stored_rank.isNull() | (rank > stored_rank))
-
-    def _without(self, parts: list[str], keys: DataFrame) -> list[str]:
-        """Rewrite the files that hold any of `keys` without them; return the resulting parts."""
-        retired = self._files_to_rewrite(parts, keys) if parts else set()
-        if not retired:
-            return parts
+        rank, to_beat = F.struct(*precedence), F.col("to_beat")
+        rivals = arrived.join(stored.select(*self.key, rank.alias("to_beat")), self.key, "left")
+        return rivals.where(to_beat.isNull() | (rank > to_beat))
+
+    def _exchange(self, parts: list[str], keys: DataFrame, nearby: Column, added: str) -> list[str]:
+        """The parts after adding one, and rewriting the files that hold `keys` without them."""
+        retired = self._files_to_rewrite(parts, keys, nearby)
+        written = [added]
+        if retired:
+            written.append(self._write(self._scan(retired).join(keys, self.key, "left_anti")))
         broken_up = set(parts) & set(map(posixpath.dirname, retired))
         kept = set(parts).union(*map(self._files, broken_up)) - broken_up - retired
-        return sorted(kept) + self._write(self._scan(retired).join(keys, self.key, "left_anti"))
+        return sorted(kept) + [part for part in written if not self._scan([part]).isEmpty()]
 
-    def _files_to_rewrite(self, parts: list[str], keys: DataFrame) -> set[str]:
+    def _files_to_rewrite(self, parts: list[str], keys: DataFrame, nearby: Column) -> set[str]:
         file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
         stored = self._scan(parts).select(*self.key, file, "_metadata.file_size")
-        found = stored.where(self._in_key_range(keys)).join(keys, self.key, "left_semi")
+        found = stored.where(nearby).join(keys, self.key, "left_semi")
         if len({part.partition("/")[0] for part in parts}) >= MAX_WRITES:
             found = found.unionByName(stored.where(F.col("file_size") < SMALL_FILE_BYTES))
+        # Only names are collected, and no more of them than Spark holds to plan any scan.
         return {row.file for row in found.select("file").distinct().collect()}
 
     def _in_key_range(self, keys: DataFrame) -> Column:
@@ -129,9 +138,8 @@ class KeyedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*self._locate(parts))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write a new folder and return it as the only part, or no part if it has no rows."""
+    def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         conformed = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.key)
         conformed.write.parquet(*self._locate([folder]))
-        return [] if self._scan([folder]).isEmpty() else [folder]
+        return folder

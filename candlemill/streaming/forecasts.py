@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.indicators import ticker_series
 from candlemill.ml import forecasts
-from candlemill.operators.bars import of_tickers
+from candlemill.operators.bars import marked_histories
+from candlemill.schemas import KEY
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.bars import merge_loads
 from candlemill.streaming.runner import StreamJob
@@ -31,14 +33,14 @@ def _update_accuracy(warehouse: Warehouse, batch: DataFrame) -> None:
     new_forecasts = warehouse.forecasts.upsert(
         forecasts.current_forecasts(scored), forecasts.SCORING_ORDER
     )
-    touched = new_forecasts.select("ticker").union(merge_loads(warehouse, loads).select("ticker"))
-    # Neither bars nor forecasts are ever removed, so an outcome can change but not disappear.
-    resolved = warehouse.forecast_outcomes.upsert(
-        forecasts.resolve(
-            of_tickers(warehouse.forecasts.read(), touched),
-            of_tickers(warehouse.silver.read(), touched),
-        )
-    )
+    changed = new_forecasts.select(*KEY).union(merge_loads(warehouse, loads).select(*KEY))
+    # A bar decides its own outcome and that of the bar before it. Neither bars nor forecasts are
+    # ever removed, so an outcome can change but not disappear.
+    is_reached = F.col("marked") | F.lead("marked").over(ticker_series())
+    histories = marked_histories(warehouse.silver.read(), changed).withColumn("reached", is_reached)
+    moves = forecasts.next_moves(histories).where("reached")
+    outcomes = forecasts.resolve(warehouse.forecasts.read(), moves)
+    resolved = warehouse.forecast_outcomes.upsert(outcomes)
     days = resolved.select("model", "bar_date").distinct()
     on_those_days = warehouse.forecast_outcomes.read().join(days, days.columns, "left_semi")
     warehouse.forecast_accuracy.upsert(forecasts.daily_accuracy(on_those_days))

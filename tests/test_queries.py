@@ -40,11 +40,13 @@ STATEMENTS = {
     ingestion.fetch_failure_streaks: ingestion_sql.FAILURE_STREAKS,
     ingestion.history_normalize: ingestion_sql.HISTORY_BARS,
     ingestion.backfill_history: ingestion_sql.BACKFILL_OUTCOMES,
+    ingestion.raw_land_history: ingestion_sql.LANDED_HISTORIES,
     ingestion.stream_land_responses: ingestion_sql.LANDED_RESPONSES,
     ingestion.stream_fetch_health: ingestion_sql.FETCH_HEALTH,
     loading.payload_quarantine: loading_sql.PAYLOAD_OUTCOMES,
     loading.parse_keyed_payload: loading_sql.KEYED_PAYLOAD_BARS,
     loading.parse_array_payload: loading_sql.ARRAY_PAYLOAD_BARS,
+    loading.load_summary: loading_sql.LOAD_SUMMARY,
     loading.load_incremental: loading_sql.REPLAYED_BARS,
     loading.replay_reconcile: loading_sql.REPLAY_DIFFERENCES,
     loading.superseded_payloads: loading_sql.PAYLOAD_CONTRIBUTIONS,

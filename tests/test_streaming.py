@@ -130,7 +130,8 @@ def test_accuracy_is_revised_by_corrections_filled_gaps_and_new_scores(warehouse
         job.run()
     job.run()
     assert values(warehouse.forecast_accuracy.read(), "n_rows", "n_correct") == [(5, 2)]
-    outcomes = forecasts.resolve(forecasts.current_forecasts(scored.so_far()), deduplicate(loaded.so_far()))
+    moves = forecasts.next_moves(deduplicate(loaded.so_far()))
+    outcomes = forecasts.resolve(forecasts.current_forecasts(scored.so_far()), moves)
     assert_same_rows(warehouse.forecast_accuracy.read(), forecasts.daily_accuracy(outcomes))
 
 
