@@ -17,6 +17,6 @@ def comparable(value: Column) -> Column:
     return F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest)
 
 
-def magnitude_band(value: Column, bands_per_doubling: int = 64) -> Column:
+def magnitude_band(value: Column, bands_per_doubling: int = 256) -> Column:
     """A band number that never falls as the value rises. Beyond 1, bands widen in proportion."""
     return (F.signum(value) * F.log2(F.abs(value) + 1) * bands_per_doubling).cast("int")

@@ -20,19 +20,14 @@ _SIDES = ["train", "test"]
 
 def feature_drift(folds: Folds) -> DataFrame:
     """Sizes, means and the exact Kolmogorov-Smirnov distance per fold and feature."""
-    values = _banded_values(folds)
-    side, band = F.col("side"), [*_COMPARISON, "band"]
-    counts = [F.count_if(side == name).alias(name) for name in _SIDES]
-    sums = (F.sum(F.when(side == name, F.col("value"))).alias(f"{name}_sum") for name in _SIDES)
-    # The range of a feature allows some ten thousand bands, however many rows there are.
-    bands = materialize(_mark_contenders(values.groupBy(*band).agg(*counts, *sums)))
-    points = (
-        values.join(F.broadcast(bands.where("contender").select(*band)), band, "left_semi")
-        .groupBy(*band, "point")
-        .agg(*counts)
-    )
-    steps = points.unionByName(
-        bands.where("not contender").select(*band, *_SIDES), allowMissingColumns=True
+    values, band = _banded_values(folds), ["feature_no", "band"]
+    # The range of a feature allows some 50,000 bands, however many rows there are.
+    bands = materialize(_mark_contenders(_count_sides(folds, values, band)))
+    contenders = F.broadcast(bands.where("contender").select("test_year", *band))
+    close_up = values.join(contenders, band, "left_semi")
+    points = _count_sides(folds, close_up, [*band, "point"]).join(contenders, contenders.columns)
+    steps = points.unionByName(bands.where("not contender"), allowMissingColumns=True).select(
+        "test_year", *band, "point", *_SIDES
     )
     distances = (
         running_totals(steps, _COMPARISON, ["band", "point"], _SIDES)
@@ -48,16 +43,35 @@ def feature_drift(folds: Folds) -> DataFrame:
 
 
 def _banded_values(folds: Folds) -> DataFrame:
+    """One row per feature value. The years before the first test year all count as one."""
+    year = F.greatest("year", F.lit(folds.plan.first_test_year - 1)).alias("year")
+    return (
+        folds.frame.where(F.col("year") >= folds.plan.train_start_year)
+        .select(year, F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
+        .withColumn("point", comparable(F.col("value")))
+        .withColumn("band", magnitude_band(F.col("point")))
+    )
+
+
+def _count_sides(folds: Folds, values: DataFrame, by: list[str]) -> DataFrame:
+    """The number and the sum of the values on each side of each fold."""
     sides = {
         year: F.when(folds.plan.trains_for(year), "train").when(F.col("year") == year, "test")
         for year in folds.test_years
     }
-    values = (
-        folds.frame.select("year", F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
-        .withColumn("point", comparable(F.col("value")))
-        .withColumn("band", magnitude_band(F.col("point")))
+    yearly = values.groupBy("year", *by).agg(F.count("*").alias("n"), F.sum("value").alias("sum"))
+
+    def on_side(side: str, amount: str) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col(amount)).otherwise(0))
+
+    return (
+        per_test_year(yearly, "side", sides)
+        .groupBy("test_year", *by)
+        .agg(
+            *(on_side(side, "n").alias(side) for side in _SIDES),
+            *(on_side(side, "sum").alias(f"{side}_sum") for side in _SIDES),
+        )
     )
-    return per_test_year(values, "side", sides)
 
 
 def _mark_contenders(bands: DataFrame) -> DataFrame:

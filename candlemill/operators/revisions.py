@@ -13,15 +13,15 @@ from candlemill.schemas import KEY, VALUES
 def revision_history(loads: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per run of loads with equal values, with the period in which it was current.
 
-    The loads of a ticker that is reloaded without end are cut into slices of time, and versions
+    The loads of a bar that is reloaded without end are cut into slices of time, and versions
     that span a cut are put together afterwards.
     """
-    hot = hot_keys(loads, ["ticker"], rows_per_task)
-    ordinary = loads if hot is None else loads.join(hot, "ticker", "left_anti")
+    hot = hot_keys(loads, KEY, rows_per_task)
+    ordinary = loads if hot is None else loads.join(hot, KEY, "left_anti")
     versions = _versions(_one_per_instant(ordinary.repartition(*KEY)), KEY)
     if hot is None:
         return versions
-    reloaded = _one_per_instant(loads.join(hot, "ticker", "left_semi"))
+    reloaded = _one_per_instant(loads.join(hot, KEY, "left_semi"))
     sliced = ordered_slices(reloaded, [*KEY, "loaded_at"])
     return versions.unionByName(_join_slices(_versions(sliced, [*KEY, "slice"])))
 

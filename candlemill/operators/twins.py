@@ -103,25 +103,25 @@ def _dot(left: Column, right: Column) -> Column:
 
 def _complete_quarters(returns: DataFrame, min_days: int) -> DataFrame:
     """Each ticker's complete, varying quarters as a unit `direction` and its `shape` digest."""
-    dated = returns.withColumn("quarter_start", F.trunc("bar_date", "quarter"))
+    ticker_quarters = materialize(
+        returns.groupBy("ticker", F.trunc("bar_date", "quarter").alias("quarter_start")).agg(
+            F.count("return_1d").cast("int").alias("n_days"),
+            F.avg("return_1d").alias("mean"),
+            F.stddev_pop("return_1d").alias("spread"),
+            F.sort_array(F.collect_list(F.struct("bar_date", "return_1d"))).alias("days"),
+        )
+    )
     # Four rows a year.
     quarters = (
-        dated.groupBy("quarter_start")
+        ticker_quarters.select("quarter_start", F.explode("days.bar_date").alias("bar_date"))
+        .groupBy("quarter_start")
         .agg(F.count_distinct("bar_date").cast("int").alias("n_days"))
         .where(F.col("n_days") >= min_days)
     )
     length = F.col("spread") * F.sqrt("n_days")
     direction = F.transform("days.return_1d", lambda value: (value - F.col("mean")) / length)
     return (
-        dated.where(F.col("return_1d").isNotNull())
-        .groupBy("quarter_start", "ticker")
-        .agg(
-            F.count("*").cast("int").alias("n_days"),
-            F.avg("return_1d").alias("mean"),
-            F.stddev_pop("return_1d").alias("spread"),
-            F.sort_array(F.collect_list(F.struct("bar_date", "return_1d"))).alias("days"),
-        )
-        .where(F.col("spread") > 0)
+        ticker_quarters.where(F.col("spread") > 0)
         .join(F.broadcast(quarters), ["quarter_start", "n_days"])
         .select(
             "quarter_start",

@@ -34,7 +34,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             pairs = enumerate(zip(got.to_pylist(), wanted.to_pylist(), strict=True))
             wrong = [index for index, (left, right) in pairs if left != right][:1]
-            assert not wrong, f"{actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+            assert not wrong, [table.take(wrong).to_pylist() for table in (actual, expected)]
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

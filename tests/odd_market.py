@@ -27,17 +27,22 @@ def odd_market() -> dict[str, list[tuple]]:
     pick = chance.choice
 
     def body() -> bytes:
-        closes = [(pick(range(5)), pick([1, 2.5, -1, 0, "1e2", 7, 8, 9, "1e13", "n/a"])) for _ in "abc"]
+        prices = [1, 2.5, -1, 0, "1e2", 7, 8, 9, "1e13", "n/a"]
+        closes = [(pick(range(5)), pick(prices)) for _ in range(3)]
         good = [keyed_payload(dict(closes))] * 6 + [listed_payload(*closes)] * 2
         return pick([*good, keyed_payload({}), b"", b"[]", b"\xff", b'{"Note": 1}'])
 
     def loaded() -> tuple:
         close, volume = pick([10] * 9 + ["10.0000005", 3, "1e12"]), pick([100] * 20 + [None, 2**63])
-        return bar(pick([*TICKERS[:5] * 5, "NEW", None]), pick(DAYS), close, volume, pick(range(10)))
+        ticker = pick([*TICKERS[:5] * 5, "NEW", None])
+        return bar(ticker, pick(DAYS), close, volume, loaded=pick(range(10)))
 
     folders = ["", "2025/01/03/", "2025/01/05/", "historical/", "other folder/"]
     statuses = [200] * 8 + [None, 204, 404, 429, 500, 600]
-    scores = [None, math.nan, -0.1, 1.5, 0.0, 0.5, 1.0, 0.25, 0.75]
+    scores = [None, math.nan, -0.1, 1.5, 0.0, 0.5, 1.0, 0.25, 0.75] * 20
+    scores += [chance.random() for _ in range(40)]
+    models = ["", "m", "M", "𝔸"]
+    history_closes = [1.5, -2.0, 1e-9] * 9 + [1e15, math.nan]
     tables = {
         "watchlist": [
             (pick([*TICKERS, "UNKNOWN"]), pick([None, "compact", "full", "1y", "5y", "max", "1Y"]))
@@ -49,17 +54,20 @@ def odd_market() -> dict[str, list[tuple]]:
             for n in range(150)
         ],
         "staged_bars": [staged_row(n // 3, n % 3, loaded()) for n in range(90)],
-        "bronze_bars": [*messy_loads(1, TICKERS, DAYS), bar("ONCE", 40, 1), *series("FLAT", [0.1] * 60, -30)],
+        "bronze_bars": [
+            *messy_loads(1, TICKERS, DAYS),
+            *series("FLAT", [0.1] * 60, first_day=-30),
+            bar("ONCE", 40, 1),
+        ],
         "outside_forecasts": [
-            (pick(["", "m", "M", "𝔸"]), pick(TICKERS), day(pick(range(-20, 30))), score, instant(n % 2))
+            (pick(models), pick(TICKERS), day(pick(range(-20, 30))), pick(scores), instant(n % 2))
             for n in range(1500)
-            for score in [pick([*scores, chance.random()])]
         ],
     }
     with_copies = {name: rows + rows[::7] for name, rows in tables.items()}
     return with_copies | {
         "history_rows": [
-            history_row(n, pick(TICKERS), pick(range(9)), pick([1.5, -2.0, 1e-9] * 9 + [1e15, math.nan]))
+            history_row(n, pick(TICKERS), pick(range(9)), pick(history_closes))
             for n in range(60)
         ],
         "raw_payloads": [

@@ -10,7 +10,7 @@ from candlemill.sources.storage import VersionLog
 
 @contextmanager
 def stopping_before(path: str) -> Iterator[None]:
-    """Expect a job to write the files of the table at `path`, and stop it before they are current."""
+    """Let a job write the files of the table at `path`, and stop it before they are current."""
     publish = VersionLog.publish
 
     def publish_or_stop(log: VersionLog, version: int, note: dict) -> None:
@@ -18,6 +18,7 @@ def stopping_before(path: str) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         publish(log, version, note)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(VersionLog, "publish", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

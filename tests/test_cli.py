@@ -2,7 +2,7 @@
 
 import pytest
 
-from candlemill.cli import main
+from candlemill.cli import INPUT_OPTIONS, main
 from candlemill.ml.registry import ModelRegistry
 from tests.building import (
     bar,
@@ -56,13 +56,14 @@ def test_a_folder_of_files_can_be_loaded_adopted_or_followed(run, warehouse, tmp
     assert values(warehouse.bars.read(), "ticker") == ["A"]
     assert run("load", "--folder", str(folder)) == 1
     assert run("adopt", "--folder", str(folder), "--prefix", "A") == 0
-    nothing = {"responses": "daily_responses", "requests": "backfill_requests", "history": "history_rows"}
-    assert run("refresh", **{option: (name, []) for option, name in nothing.items()}) == 0
+    fetched = "responses", "requests", "history"
+    assert run("refresh", **{option: (INPUT_OPTIONS[option], []) for option in fetched}) == 0
     assert values(warehouse.gold.read(), "ticker") == ["A"]
 
 
 def test_training_publishes_only_with_a_completed_fold(run, warehouse):
-    assert run("build", loads=("bronze_bars", series("A", random_walk(1, 50), first_day=-30))) == 0
+    history = series("A", random_walk(1, 320), first_day=-300)
+    assert run("build", loads=("bronze_bars", history)) == 0
     assert run("train", "--first-test-year", "2026") == 1
     assert ModelRegistry(warehouse).current_version() is None
     assert run("train", "--chronological") == 0

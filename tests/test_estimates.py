@@ -33,9 +33,10 @@ def test_distinct_counts_are_within_five_percent(spark, sample_dir):
         group by rollup (month)
         order by 1
     """
+    columns = run_sql(sample_dir, exact).to_pydict().values()
     expected = [
         (scope, n_rows, approx(n_tickers, rel=0.05, abs=2), approx(n_bars, rel=0.05, abs=2))
-        for scope, n_rows, n_tickers, n_bars in zip(*run_sql(sample_dir, exact).to_pydict().values())
+        for scope, n_rows, n_tickers, n_bars in zip(*columns)
     ]
     assert sorted(bars.approx_load_cardinality(spark, sample_dir).collect()) == expected
 
@@ -49,12 +50,13 @@ def test_twins_are_found_and_none_is_invented(like_a_cluster):
     returns |= {"MIRROR": -returns["T1"], "LEVERED": 3 * returns["T2"]}
     names = sorted(returns)
     matrix = np.corrcoef([returns[name] for name in names])
-    true = {(names[a], names[b]): matrix[a, b] for a, b in zip(*np.nonzero(np.triu(matrix, 1) >= 0.9))}
+    true = {(names[a], names[b]): matrix[a, b] for a, b in np.argwhere(np.triu(matrix, 1) >= 0.9)}
 
     returns |= {"FLAT": [0.1] * 60, "FLAT2": [0.1] * 60, "HOLE": [None, *returns["T3"][1:]]}
-    rows = [(name, day(n), value) for name, column in returns.items() for n, value in enumerate(column)]
+    rows = [(name, day(n), value) for name in returns for n, value in enumerate(returns[name])]
     short_quarter = [(name, day(100 + n), math.sin(n)) for name in ("T1", "T2") for n in range(39)]
-    twins = twin_series(frame(rows + short_quarter, "ticker string, bar_date date, return_1d double"))
+    schema = "ticker string, bar_date date, return_1d double"
+    twins = twin_series(frame(rows + short_quarter, schema))
     pairs = values(twins, "ticker_a", "ticker_b", "correlation")
     found = {(a, b): correlation for a, b, correlation in pairs}
     assert len(pairs) == len(found) >= 0.95 * len(true) > 60

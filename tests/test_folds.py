@@ -63,20 +63,20 @@ def test_the_last_fifth_in_order_is_held_out(order, like_a_cluster):
         training = [row[:2] for row in rows if 2010 <= row[2] < test_year]
         training.sort(key=lambda key: key if order == BY_TICKER else key[::-1])
         n_fit = len(training) - len(training) // 5
-        expected += [(test_year, *k, "fit" if n < n_fit else "validation") for n, k in enumerate(training)]
+        expected += [(test_year, *key, "fit") for key in training[:n_fit]]
+        expected += [(test_year, *key, "validation") for key in training[n_fit:]]
         expected += [(test_year, *row[:2], "test") for row in rows if row[2] == test_year]
     members = Folds(frame(rows, KEYED_LABELS), FoldPlan(order=order)).members()
     assert values(members, "test_year", "ticker", "bar_date", "role") == sorted(expected)
 
 
 def test_drift_is_exact_for_crowded_tied_and_far_spread_values(like_a_cluster):
-    noise = np.random.default_rng(1).normal(size=(900, len(FEATURES)))
-    noise[600:] += 0.2
-    shapes = [
-        lambda x: x, lambda x: 100 + x * 1e-4, lambda x: x * 1e-9, lambda x: x * 0, np.rint,
-        lambda x: np.exp(8 * x), lambda x: -np.exp(x), np.sign, lambda x: x * 1e-13,
-    ]
-    features = np.column_stack([shape(column) for shape, column in zip(shapes, noise.T)])
+    x = np.random.default_rng(1).normal(size=900)
+    x[600:] += 0.2
+    crowded = [100 + x * 1e-4, x * 1e-9, x * 1e-13]
+    tied = [x * 0, np.rint(x), np.sign(x)]
+    spread = [x, np.exp(8 * x), -np.exp(x)]
+    features = np.column_stack([*crowded, *tied, *spread])
     rows = labelled_rows(features, [0] * 900, [2023] * 600 + [2024] * 300)
     found = dict(values(feature_drift(Folds(rows)), "feature", "ks_distance"))
     for name, column in zip(FEATURES, features.round(9).T):

@@ -26,11 +26,12 @@ ROWS = [
 
 def test_one_bad_row_spoils_only_its_own_ticker():
     bars = history.normalize(history.usable_histories(frame(ROWS, "history_rows")))
-    assert values(bars, "ticker", "bar_date", "close") == [("GOOD", day(0), -1), ("GOOD", day(2), 3)]
+    assert values(bars, "row_id", "bar_date", "close") == [(1, day(2), 3), (2, day(0), -1)]
 
 
 def test_each_requested_ticker_gets_one_outcome():
-    requests = frame([(t, instant(0)) for t in ("GOOD", "GOOD", "NAN", "good")], "backfill_requests")
+    requested = "GOOD", "GOOD", "NAN", "good"
+    requests = frame([(ticker, instant(0)) for ticker in requested], "backfill_requests")
     outcomes = history.request_outcomes(requests, frame(ROWS, "history_rows"))
     assert values(outcomes, *outcomes.columns) == [
         ("GOOD", "ok", 2, day(2), "historical/GOOD.json"),
@@ -50,9 +51,8 @@ def test_a_document_keeps_the_vendors_order_repeats_and_digits():
     ticker, bars = 'A"}\\é', [(3, 0.1), (1, 5e22), (1, 31.06999969482422)]
     rows = [history_row(n, ticker, day_no, close) for n, (day_no, close) in enumerate(bars)]
     document = json.loads(history.pack(frame(rows[::-1], "history_rows")).first().document)
-    assert [(bar["date"], Decimal(bar["close"]), bar["volume"]) for bar in document.pop("bars")] == [
-        (str(day(day_no)), Decimal(repr(close)), 100) for day_no, close in bars
-    ]
+    packed = [(bar["date"], Decimal(bar["close"]), bar["volume"]) for bar in document.pop("bars")]
+    assert packed == [(str(day(day_no)), Decimal(repr(close)), 100) for day_no, close in bars]
     header = {"ticker": ticker, "period": "max", "last_refreshed": "2025-01-04"}
     assert document == {"source": "yahoo_finance", **header}
 

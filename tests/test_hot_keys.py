@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def skewed():
     chance = random.Random(1)
     keys = chance.choices(["hot", "a", "b", "z", None], [60, 5, 1, 3, 2], k=600)
-    return frame([(k, n, chance.randrange(9)) for n, k in enumerate(keys)], "k string, n int, x bigint")
+    rows = [(key, n, chance.randrange(9)) for n, key in enumerate(keys)]
+    return frame(rows, "k string, n int, x bigint")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -48,7 +49,6 @@ def test_versions_of_a_much_reloaded_bar_continue_across_slices():
     rows = loads(*reloads, bar("HOT", 1, 5), *messy_loads(2, ["A"], range(10)))
     sliced = revision_history(rows, rows_per_task=100)
     hot_bar = sliced.where("ticker = 'HOT' and close < 5")
-    assert values(hot_bar, "version", "close", "n_loads") == [
-        (1, 1, 150), (2, 2, 1), (3, 1, 2), (4, 3, 1), (5, 2, 90),
-    ]
+    expected = [(1, 1, 150), (2, 2, 1), (3, 1, 2), (4, 3, 1), (5, 2, 90)]
+    assert values(hot_bar, "version", "close", "n_loads") == expected
     assert_same_rows(sliced, revision_history(rows))

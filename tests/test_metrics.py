@@ -74,6 +74,6 @@ def test_calibration_equals_the_max_min_formula(fan_in):
         ups = np.r_[0, [targets[p_up <= level].sum() for level in levels]]
         rows = np.r_[0, counts.cumsum()]
         for n, level in enumerate(levels):
-            rate = max(min((ups[n + 1 :] - ups[i]) / (rows[n + 1 :] - rows[i])) for i in range(n + 1))
-            expected.append((name, level, counts[n], approx(rate)))
+            rates = ((ups[n + 1 :] - ups[i]) / (rows[n + 1 :] - rows[i]) for i in range(n + 1))
+            expected.append((name, level, counts[n], approx(max(map(min, rates)))))
     assert found == expected

@@ -62,7 +62,8 @@ def test_the_kept_trees_reproduce_the_best_loss(folds, fit):
 
 def test_test_rows_have_no_part_in_their_model(folds, fit):
     flipped = F.when(F.col("year") == 2024, 1 - F.col("target")).otherwise(F.col("target"))
-    (other,) = walk_forward.fit_years(Folds(folds.frame.withColumn("target", flipped)), [2024], QUICK)
+    altered = Folds(folds.frame.withColumn("target", flipped))
+    (other,) = walk_forward.fit_years(altered, [2024], QUICK)
     assert other.losses == approx(fit.losses)
 
 
@@ -80,7 +81,8 @@ def test_versions_reload_and_score_as_fitted(warehouse, folds, fit):
     assert (registry.publish(fit.model, n_folds=1), registry.publish(unfitted.model)) == (1, 2)
     assert registry.details(1) == {"n_folds": 1}
     assert_same_rows(registry.load(1).score(folds.frame), fit.model.score(folds.frame))
-    assert unfitted.losses == [] and set(values(registry.load().score(folds.frame), "p_up")) == {0.5}
+    assert unfitted.losses == []
+    assert set(values(registry.load().score(folds.frame), "p_up")) == {0.5}
 
 
 def _spark_ml_scores(rows) -> list[tuple]:
@@ -110,10 +112,12 @@ def test_with_one_class_the_linear_model_answers_that_class():
 def test_on_the_sample_market_the_trees_keep_up_with_the_linear_model(spark, warehouse, sample_dir):
     gold, registry = read_gold(spark, sample_dir), ModelRegistry(warehouse)
     report = train_and_register(registry, gold)
-    linear = classification_metrics(logistic.pooled_scores(Folds(training_frame(gold))), ["test_year"])
+    linear_scores = logistic.pooled_scores(Folds(training_frame(gold)))
+    linear = classification_metrics(linear_scores, ["test_year"])
     areas = dict(values(report.folds, "test_year", "roc_auc"))
     for test_year, linear_area in values(linear, "test_year", "roc_auc"):
         assert areas[test_year] > max(0.5, linear_area - 0.03)
     summary = report.summary.first()
     assert (summary.version, summary.n_folds) == (1, 2)
-    assert summary.mean_roc_auc == registry.details()["mean_roc_auc"] == approx(np.mean([*areas.values()]))
+    assert summary.mean_roc_auc == approx(np.mean([*areas.values()]))
+    assert registry.details()["mean_roc_auc"] == summary.mean_roc_auc

@@ -13,7 +13,7 @@ from tests.building import day, keyed_payload, listed_payload, payload_files, va
 
 KEYED = keyed_payload({1: "12.5", 0: "11"})
 LISTED = listed_payload((0, "11"), (1, "12.5"))
-SERIES_START = b'"Time Series (Daily)": {'
+SERIES = b'"Time Series (Daily)": {'
 
 OUTCOMES = {
     "keyed": (KEYED, "ok"),
@@ -22,7 +22,7 @@ OUTCOMES = {
     "no listed bars": (listed_payload(), "ok"),
     "surrounding white space": (b" \n" + KEYED + b"\t\r\n", "ok"),
     "other shape's field mistyped": (b'{"bars": 7, "source": [],' + KEYED[1:], "ok"),
-    "bad copy of a date first": (KEYED.replace(SERIES_START, SERIES_START + b'"2025-01-01": 1,'), "ok"),
+    "bad copy of a date first": (KEYED.replace(SERIES, SERIES + b'"2025-01-01": 1,'), "ok"),
     "bad copy of a field first": (b'{"bars": 7,' + LISTED[1:], "ok"),
     "negative values": (LISTED.replace(b'"11"', b"-11").replace(b"100", b"-100"), "ok"),
     "empty": (b"", "invalid_json"),
@@ -40,7 +40,7 @@ OUTCOMES = {
     "list of payloads": (b"[" + LISTED + b"]", "unknown_shape"),
     "null": (b"null", "unknown_shape"),
     "null series": (b'{"Time Series (Daily)": null,' + LISTED[1:], "malformed"),
-    "series as text": (KEYED.split(SERIES_START)[0] + b'"Time Series (Daily)": "{}"}', "malformed"),
+    "series as text": (KEYED.split(SERIES)[0] + b'"Time Series (Daily)": "{}"}', "malformed"),
     "no symbol": (KEYED.replace(b"2. Symbol", b"Symbol"), "malformed"),
     "numeric symbol": (KEYED.replace(b'"INSIDE"', b"7.5"), "malformed"),
     "no refresh date": (LISTED.replace(b"last_refreshed", b"refreshed"), "malformed"),
@@ -97,7 +97,8 @@ def test_prices_are_rounded_from_their_exact_digits():
         "0.10000049999999999999": "0.1",
         "123456789012.1234565": "123456789012.123457",
     }
-    files = {f"{text}/A.json": listed_payload((0, "X")).replace(b'"X"', text.encode()) for text in expected}
+    template = listed_payload((0, "X"))
+    files = {f"{text}/A.json": template.replace(b'"X"', text.encode()) for text in expected}
     closes = dict(values(payload_bars(parse_payloads(payload_files(files))), "blob_path", "close"))
     assert closes == {f"{text}/A.json": Decimal(price) for text, price in expected.items()}
 
@@ -163,13 +164,17 @@ def _plainly_parsed(content: bytes) -> tuple[str, list | None]:
     limit, step = Decimal("999999999999.9999995"), Decimal("1e-6")
     if any(max(map(abs, bar[1:5])) >= limit or not -(2**63) <= bar[5] < 2**63 for bar in bars):
         return "out_of_range", None
-    return "ok", [(d, *(p.quantize(step, ROUND_HALF_UP) for p in prices), v) for d, *prices, v in bars]
+    return "ok", [
+        (bar_date, *(price.quantize(step, ROUND_HALF_UP) for price in prices), volume)
+        for bar_date, *prices, volume in bars
+    ]
 
 
 def _damaged(chance: random.Random) -> bytes:
-    """A valid payload with a byte changed, a value swapped, or a key repeated with another value."""
+    """A valid payload with a byte changed, a value swapped or a key repeated."""
     content = chance.choice([KEYED, LISTED, LISTED.replace(b'"12.5"', b"12.5")])
-    odd = chance.choice(b'null true 7 1.5 -0 1e13 "" "x" "7" "+.5" "{}" [] {} [1] [[]] {"a":1}'.split())
+    odd_values = b'null true 7 1.5 -0 1e13 "" "x" "7" "+.5" "{}" [] {} [1] [[]] {"a":1}'
+    odd = chance.choice(odd_values.split())
     at = chance.randrange(len(content))
     key = chance.choice(list(re.finditer(rb'"[^"]*": ', content)))
     _, length = json.JSONDecoder().raw_decode(content[key.end() :].decode())

@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
-from pyspark import inheritable_thread_target
+from pyspark import inheritable_thread_target as in_session
 from pyspark.sql import SparkSession
 
 from candlemill.queries import (
@@ -114,12 +114,10 @@ def results(request, spark: SparkSession, folders) -> Iterator[dict[tuple, Futur
     def compute(query: Callable, data: str) -> pa.Table:
         return query(spark, folders[data]).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["query"], item.callspec.params["data"]) for item in selected]
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["query"], case["data"]): pool.submit(inheritable_thread_target(spark)(compute), **case)
-            for case in cases
-        }
+        yield {case: pool.submit(in_session(spark)(compute), *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 

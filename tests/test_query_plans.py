@@ -19,7 +19,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [read_gold, training.training_frame, features.features_multi_horizon, bars.bars_resample]
+    "query",
+    [read_gold, training.training_frame, features.features_multi_horizon, bars.bars_resample],
 )
 def test_reloads_collapse_before_the_single_shuffle_by_ticker(spark, sample_dir, plan_of, query):
     plan = re.sub(r"#\d+", "", plan_of(query(spark, sample_dir)))

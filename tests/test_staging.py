@@ -37,7 +37,11 @@ def test_the_last_row_of_the_accepted_batches_is_written():
 
 def test_the_change_feed_tells_corrections_from_new_stamps():
     stored = loads(bar("A", 0, 1, loaded=5), bar("A", 1, 1, loaded=5))
-    arriving = [bar("A", 0, 1, loaded=4, source="other"), bar("A", 1, 1, 7, 6, low=0), bar("A", 2, 1)]
+    arriving = [
+        bar("A", 0, 1, loaded=4, source="other"),
+        bar("A", 1, 1, loaded=6, volume=7, low=0),
+        bar("A", 2, 1),
+    ]
     staged = frame([staged_row(1, n, row) for n, row in enumerate(arriving)], "staged_bars")
     feed = staging.change_feed(staging.accepted_bars(staged), stored)
     assert values(feed, "bar_date", "change_kind", "changed_columns", "goes_back") == [

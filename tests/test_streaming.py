@@ -99,8 +99,9 @@ def test_an_older_response_that_arrives_late_replaces_nothing(warehouse, tmp_pat
     inbox.deliver(response(5, "A", keyed_payload({0: 5})), failure, failure)
     inbox.deliver(response(1, "A", keyed_payload({0: 1})), failure)
     ingest.land_responses(warehouse, inbox.stream()).run()
-    assert values(warehouse.raw_store.read(), "response_id", "content") == [(5, keyed_payload({0: 5}))]
-    assert values(warehouse.failed_responses.read(), "response_id", "outcome") == [(2, "server_error")]
+    store, failures = warehouse.raw_store.read(), warehouse.failed_responses.read()
+    assert values(store, "response_id", "content") == [(5, keyed_payload({0: 5}))]
+    assert values(failures, "response_id", "outcome") == [(2, "server_error")]
 
 
 def test_vendor_health_counts_each_response_once(warehouse, tmp_path):
