@@ -20,3 +20,11 @@ def comparable(value: Column) -> Column:
 def magnitude_band(value: Column, bands_per_doubling: int = 256) -> Column:
     """A band number that never falls as the value rises. Beyond 1, bands widen in proportion."""
     return (F.signum(value) * F.log2(F.abs(value) + 1) * bands_per_doubling).cast("int")
+
+
+def varies(column: str) -> Column:
+    """An aggregate: whether a column has two different values.
+
+    A standard deviation cannot tell, as merging partial means may leave a constant a tiny spread.
+    """
+    return F.min(column) < F.max(column)

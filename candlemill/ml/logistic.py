@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.doubles import varies
 from candlemill.ml.folds import Folds, per_test_year
 from candlemill.schemas import FEATURES, KEY
-from candlemill.session import concurrently
+from candlemill.session import side_by_side
 
 # The objective is the mean log loss plus PENALTY times the sum of squared weights.
 PENALTY = 0.005
@@ -46,7 +47,8 @@ class Scaling:
 def pooled_scores(folds: Folds) -> DataFrame:
     """Score each fold's test rows with one model of all its training rows."""
     years = folds.test_years
-    models = concurrently(folds.frame.sparkSession, partial(_fit_pooled, folds), years)
+    fits = (partial(_fit_pooled, folds, year) for year in years)
+    models = side_by_side(folds.frame.sparkSession, *fits)
     scores = {year: F.when(F.col("year") == year, p_up) for year, p_up in zip(years, models)}
     return per_test_year(folds.frame, "p_up", scores).select(
         *KEY, "test_year", "target", F.col("p_up").cast("double")
@@ -93,7 +95,8 @@ def _fit_pooled(folds: Folds, test_year: int) -> Column:
     if n_up in (0, n_rows):
         return F.lit(n_up / n_rows)
     rows = folds.frame.where(folds.plan.trains_for(test_year)).select(*FEATURES, "target")
-    moments = rows.agg(*(F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev_samp)))
+    spreads = (F.when(varies(name), F.stddev_samp(name)).otherwise(0) for name in FEATURES)
+    moments = rows.agg(F.array(*map(F.avg, FEATURES)), F.array(*spreads))
     scaling = Scaling.of(*map(np.array, moments.first()))
 
     def sums_at(weights: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ is read by a fixed schema with text leaves and validated within its row, so pars
 Python nor a shuffle.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -40,20 +40,10 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     The new columns are `is_json`, `source` (the detected shape), `has_notice`, `symbol`,
     `last_refreshed`, `bars`, `well_formed` and `fits`: whether every value fits the bar table.
     """
-    text = F.col("text")
-    document = json_text.read_object(text, f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}")
+    document, parts, declared, bars, verdict = _steps()
     decoded = rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
-    opened = decoded.withColumn("document", document)
-    parts = F.coalesce(_regular_parts(F.col("document"), text), _parts_one_by_one(text))
-    typed = (
-        _evaluate_once(opened, parts)
-        .withColumns(_header() | _declared_values())
-        .withColumn("bars", _typed_bars())
-        .withColumn("complete", _holds(F.forall("bars", _is_complete)))
-    )
-    # Only a payload with a value that failed to convert is searched for the cause.
-    well_formed = F.col("has_header") & (F.col("complete") | _is_well_written())
-    judged = _evaluate_once(typed, _struct(well_formed=well_formed, fits=F.col("complete")))
+    opened = _evaluate_once(decoded.withColumn("document", document), parts)
+    judged = _evaluate_once(opened.withColumns(declared).withColumn("bars", bars), verdict)
     found = ["is_json", "source", "has_notice", "symbol", "last_refreshed", "bars"]
     return judged.select(*rows.columns, *found, "well_formed", "fits")
 
@@ -109,6 +99,21 @@ def winning_bars(payloads: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _steps() -> tuple[Column, Column, dict[str, Column], Column, Column]:
+    """The parser's expressions. Building them takes a second, too long to repeat for each batch."""
+    text, fits = F.col("text"), _holds(F.forall("bars", _is_complete))
+    # Only a payload with a value that failed to convert is searched for the cause.
+    well_formed = F.col("has_header") & (fits | _is_well_written())
+    return (
+        json_text.read_object(text, f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}"),
+        F.coalesce(_regular_parts(F.col("document"), text), _parts_one_by_one(text)),
+        _header() | _declared_values(),
+        _typed_bars(),
+        _struct(well_formed=well_formed, fits=fits),
+    )
+
+
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

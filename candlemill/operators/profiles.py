@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.doubles import varies
 from candlemill.schemas import FEATURES
 from candlemill.session import small_frame
 
@@ -77,4 +78,5 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _correlation(left: str, right: str) -> Column:
     """Unlike `corr`, this does not fail on a constant column or round beyond -1 and 1."""
     ratio = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    return F.when(varies(left) & varies(right), bounded)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.doubles import varies
 from candlemill.operators.keys import salted_join
 from candlemill.session import materialize
 
@@ -107,7 +108,7 @@ def _complete_quarters(returns: DataFrame, min_days: int) -> DataFrame:
         returns.groupBy("ticker", F.trunc("bar_date", "quarter").alias("quarter_start")).agg(
             F.count("return_1d").cast("int").alias("n_days"),
             F.avg("return_1d").alias("mean"),
-            F.stddev_pop("return_1d").alias("spread"),
+            F.when(varies("return_1d"), F.stddev_pop("return_1d")).alias("spread"),
             F.sort_array(F.collect_list(F.struct("bar_date", "return_1d"))).alias("days"),
         )
     )

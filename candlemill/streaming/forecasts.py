@@ -9,6 +9,7 @@ from candlemill.functions.indicators import ticker_series
 from candlemill.ml import forecasts
 from candlemill.operators.bars import marked_histories
 from candlemill.schemas import KEY
+from candlemill.session import side_by_side
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.bars import merge_loads
 from candlemill.streaming.runner import StreamJob
@@ -30,10 +31,13 @@ def _update_accuracy(warehouse: Warehouse, batch: DataFrame) -> None:
     scored, loads = (
         batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("forecast", "load")
     )
-    new_forecasts = warehouse.forecasts.upsert(
-        forecasts.current_forecasts(scored), forecasts.SCORING_ORDER
+    current = forecasts.current_forecasts(scored)
+    new_forecasts, new_bars = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.forecasts.upsert(current, forecasts.SCORING_ORDER),
+        lambda: merge_loads(warehouse, loads),
     )
-    changed = new_forecasts.select(*KEY).union(merge_loads(warehouse, loads).select(*KEY))
+    changed = new_forecasts.select(*KEY).union(new_bars.select(*KEY))
     # A bar decides its own outcome and that of the bar before it. Neither bars nor forecasts are
     # ever removed, so an outcome can change but not disappear.
     is_reached = F.col("marked") | F.lead("marked").over(ticker_series())

@@ -1,6 +1,7 @@
 """Approximate results against the exact ones."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 from pytest import approx
@@ -61,3 +62,14 @@ def test_twins_are_found_and_none_is_invented(like_a_cluster):
     found = {(a, b): correlation for a, b, correlation in pairs}
     assert len(pairs) == len(found) >= 0.95 * len(true) > 60
     assert found == approx({pair: true[pair] for pair in found})
+
+
+def test_large_groups_of_copies_and_near_copies_are_paired_in_full(monkeypatch):
+    monkeypatch.setattr("candlemill.operators.twins.SERIES_PER_TASK", 4)
+    chance = np.random.default_rng(9)
+    base = chance.normal(size=45)
+    returns = [base] * 12 + [base + chance.normal(scale=0.01, size=45) for _ in range(8)]
+    rows = [(f"T{t}", day(n), r) for t, column in enumerate(returns) for n, r in enumerate(column)]
+    twins = twin_series(frame(rows, "ticker string, bar_date date, return_1d double"))
+    names = sorted(f"T{t}" for t in range(20))
+    assert values(twins, "ticker_a", "ticker_b") == list(combinations(names, 2))

@@ -199,3 +199,11 @@ def test_damaged_payloads_are_judged_as_by_a_plain_parser():
         # The members of a JSON object have no order, while the elements of a list do.
         arrange = sorted if row.source == "alpha_vantage" else list
         assert arrange(row.bars or []) == arrange(bars or []), files[row.blob_path]
+
+
+def test_a_very_large_irregular_payload_is_read_whole():
+    closes = [(n, "X") for n in range(20_000)]
+    note = json.dumps('a "quoted" \\ word, ' * 50_000).encode()
+    content = b'{"note":' + note + b"," + listed_payload(*closes).replace(b'"X"', b"1.25")[1:]
+    bars = payload_bars(parse_payloads(payload_files({"A.json": content})))
+    assert values(bars.groupBy("close").count(), "close", "count") == [(1.25, 20_000)]
