@@ -5,6 +5,7 @@ the sorted scores is pooled by itself, and neighbouring slices are then pooled l
 n rows at most about n^(2/3) blocks survive, because their rates are distinct fractions.
 """
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.ml.metrics import score_counts
-from candlemill.operators.ordering import ordered_slices
+from candlemill.operators.ordering import count_slices, ordered_slices
 
 
 def isotonic_calibration(scored: DataFrame, group: Sequence[str], fan_in: int = 64) -> DataFrame:
@@ -20,9 +21,11 @@ def isotonic_calibration(scored: DataFrame, group: Sequence[str], fan_in: int =
     counts = score_counts(scored, group).withColumn("n_rows", F.col("ups") + F.col("downs"))
     scores = ordered_slices(counts.drop("downs"), [*group, "p_up"])
     blocks = scores.withColumn("last_slice", F.col("slice"))
-    for width in _level_widths(scores.rdd.getNumPartitions(), fan_in):
-        blocks = blocks.withColumn("region", F.floor(F.col("slice") / width))
-        blocks = blocks.groupBy(*group, "region").applyInPandas(_pool, blocks.schema)
+    n_slices = count_slices(scores)
+    for width in _level_widths(n_slices, fan_in):
+        located = blocks.withColumn("region", F.floor(F.col("slice") / width).cast("int"))
+        regions = located.repartitionById(math.ceil(n_slices / width), "region")
+        blocks = regions.groupBy(*group, "region").applyInPandas(_pool, located.schema)
     # A block announces its rate in every slice it covers. Rates only rise with the score, so the
     # greatest one announced so far is the one in force.
     rates = blocks.select(
@@ -34,6 +37,7 @@ def isotonic_calibration(scored: DataFrame, group: Sequence[str], fan_in: int =
     so_far = Window.partitionBy(*group, "slice").orderBy("p_up")
     return (
         scores.unionByName(rates, allowMissingColumns=True)
+        .repartitionById(n_slices, "slice")
         .select(*group, "p_up", "n_rows", F.max("rate").over(so_far).alias("p_calibrated"))
         .where(F.col("n_rows").isNotNull())
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.session import small_frame
 
-ROWS_PER_TASK = 250_000
+# A key with more rows than this is hot.
+ROWS_PER_TASK = 10_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -26,7 +27,7 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
 def hot_keys(
     rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame | None:
-    """The keys too big for one task, each with the `n_tasks` it needs; None if there are none.
+    """The keys too big for one task, and the `n_shares` to cut each into; None if there are none.
 
     There are at most `MAX_HOT_KEYS`, so the result is broadcast. A key left out holds less than
     that fraction of the rows and is handled like an ordinary one.
@@ -37,12 +38,16 @@ def hot_keys(
         if leading is None:
             return None
         rows = rows.join(leading, list(key[:-1]), "left_semi")
+    # More shares than partitions, because hashing deals them out unevenly.
+    most_shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shares = F.least(F.ceil(4 * F.col("count") / rows_per_task), F.lit(most_shares))
     hot = (
         rows.groupBy(*key)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("n_tasks"))
-        .where(F.col("n_tasks") > 1)
-        .orderBy(F.desc("n_tasks"), *key)
+        .count()
+        .where(F.col("count") > rows_per_task)
+        .orderBy(F.desc("count"), *key)
         .limit(MAX_HOT_KEYS)
+        .select(*key, n_shares.alias("n_shares"))
     )
     found = hot.collect()
     return F.broadcast(small_frame(rows.sparkSession, found, hot.schema.toDDL())) if found else None
@@ -64,10 +69,10 @@ def salted_join(
     hot = hot_keys(rows, key, rows_per_task)
     if hot is None:
         return rows.join(lookup, list(key), how)
-    n_tasks = F.coalesce("n_tasks", F.lit(1))
-    salts = (F.pmod(F.xxhash64(spread_by), n_tasks), F.explode(F.sequence(F.lit(0), n_tasks - 1)))
+    shares = F.coalesce("n_shares", F.lit(1))
+    salts = (F.pmod(F.xxhash64(spread_by), shares), F.explode(F.sequence(F.lit(0), shares - 1)))
     dealt, repeated = (
-        side.join(hot, list(key), "left").withColumn("salt", salt).drop("n_tasks")
+        side.join(hot, list(key), "left").withColumn("salt", salt).drop("n_shares")
         for side, salt in zip((rows, lookup), salts, strict=True)
     )
     return dealt.join(repeated, [*key, "salt"], how).drop("salt")

@@ -21,6 +21,11 @@ def ordered_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
+def count_slices(sliced: DataFrame) -> int:
+    """How many slices `ordered_slices` made. Shuffling by their number gives each its own task."""
+    return max(1, sliced.rdd.getNumPartitions())
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
@@ -33,7 +38,7 @@ def running_totals(
     `order` must tell the rows of a group apart.
     """
     sliced = ordered_slices(rows, [*group, *order])
-    one_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "slice")
+    one_per_task = sliced.repartitionById(count_slices(sliced), "slice")
     local = short_running_totals(one_per_task, ["slice", *group], order, amounts)
     carried = _carried_between_slices(sliced, group, amounts)
     joined = local.withColumn("group", _group_key(group)).join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.indicators import ticker_series
 from candlemill.operators.bars import LOAD_ORDER, latest_load
 from candlemill.operators.features import LOOKBACK, gold_features
-from candlemill.operators.keys import salted_join
+from candlemill.operators.keys import greatest_per_key, salted_join
 from candlemill.schemas import KEY
 from candlemill.session import materialize
 
@@ -34,59 +34,69 @@ def features_as_first_seen(loads: DataFrame) -> DataFrame:
     Every instant at which a ticker gained dates gets its own short series: the new dates and the
     `LOOKBACK` dates then known before them, each in the version current at that instant.
     """
-    views = materialize(_instants_viewing_each_date(loads))
-    later_views = F.filter("instants", lambda instant: instant >= F.col("loaded_at"))
-    # A load is filed under the first view that can see it, so reloads collapse before the shuffle.
-    filed = salted_join(loads, views, KEY, "inner", spread_by="loaded_at").select(
-        *KEY, F.get(later_views, 0).alias("instant"), F.struct(*LOAD_ORDER).alias("load")
-    )
-    over_time = Window.partitionBy(*KEY).orderBy("instant")
-    bars = (
-        filed.where(F.col("instant").isNotNull())
-        .unionByName(
-            views.select(*KEY, F.explode("instants").alias("instant")), allowMissingColumns=True
+    earliest = loads.withColumn("earliness", -F.unix_micros("loaded_at"))
+    arrivals = materialize(
+        greatest_per_key(earliest, KEY, ["earliness", *LOAD_ORDER]).select(
+            *KEY, F.col("loaded_at").alias("instant"), "close", "volume"
         )
-        .groupBy(*KEY, "instant")
-        .agg(F.max("load").alias("load"))
-        .repartition("ticker")
-        .withColumns(
-            {"load": F.max("load").over(over_time), "is_new": F.row_number().over(over_time) == 1}
-        )
-        .select(*KEY, "load.close", "load.volume", "instant", "is_new")
     )
+    over_time = Window.partitionBy(*KEY).orderBy("instant")
+    carried = {name: F.last(name, ignorenulls=True).over(over_time) for name in ("close", "volume")}
+    earlier = _loads_between_views(loads, _later_views(arrivals)).withColumns(carried)
+    bars = arrivals.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
     featured = gold_features(bars, keep=["instant", "is_new"], series=ticker_series("instant"))
     return featured.where("is_new").drop("is_new").withColumnRenamed("instant", "first_loaded_at")
 
 
-def _instants_viewing_each_date(loads: DataFrame) -> DataFrame:
-    """For each key, the sorted first-load `instants` whose new bars have it in their windows."""
-    timelines = (
-        loads.groupBy(*KEY)
-        .agg(F.min("loaded_at").alias("instant"))
-        .groupBy("ticker")
+def _later_views(arrivals: DataFrame) -> DataFrame:
+    """For each key, the sorted later `instants` whose new bars have it in their windows."""
+    timeline = F.col("timeline")
+
+    def index_if_new_instant(arrival: Column, position: Column) -> Column:
+        return F.when(arrival["instant"] != F.get(timeline, position - 1)["instant"], position)
+
+    # Dates that arrived together share their view, so only the first of them looks back.
+    starts = F.array_compact(F.transform(timeline, index_if_new_instant))
+    views = (
+        arrivals.groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct("bar_date", "instant"))).alias("timeline"))
+        .select("ticker", F.inline(F.transform(starts, _looking_back)))
     )
-    return (
-        timelines.select("ticker", F.inline(F.transform("timeline", _view_from)))
-        .select("ticker", "instant", F.explode("dates").alias("bar_date"))
+    return materialize(
+        views.select("ticker", "instant", F.explode("dates").alias("bar_date"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("instant")).alias("instants"))
     )
 
 
-def _view_from(arrival: Column, index: Column) -> Column:
-    """The dates that the timeline's arrival at `index` adds to the view of its instant."""
-    timeline, instant = F.col("timeline"), arrival["instant"]
+def _looking_back(index: Column) -> Column:
+    """The instant of a timeline's arrival, and the dates of earlier instants in its windows."""
+    timeline = F.col("timeline")
+    instant = timeline[index]["instant"]
 
     def was_known(other: Column) -> Column:
         return other["instant"] <= instant
 
     n_near = F.least(index, F.lit(LOOKBACK))
-    near = F.slice(timeline, index - n_near + 1, n_near + 1)
-    known = F.filter(F.slice(timeline, 1, index + 1), was_known)
-    in_view = (
-        F.when(F.get(timeline, index - 1)["instant"] == instant, F.array(arrival))
-        .when(F.forall(near, was_known), near)
-        .otherwise(F.slice(F.reverse(known), 1, LOOKBACK + 1))
+    near = F.slice(timeline, index - n_near + 1, n_near)
+    known = F.reverse(F.filter(F.slice(timeline, 1, index), was_known))
+    in_view = F.when(F.forall(near, was_known), near).otherwise(F.slice(known, 1, LOOKBACK))
+    older = F.filter(in_view, lambda other: other["instant"] < instant)
+    return F.struct(instant.alias("instant"), older["bar_date"].alias("dates"))
+
+
+def _loads_between_views(loads: DataFrame, views: DataFrame) -> DataFrame:
+    """For each key and viewing instant, the latest load since the view before; null if none.
+
+    A load is filed under the first view that can see it, so any number of reloads collapse.
+    """
+    first_view = F.get(F.filter("instants", lambda instant: instant >= F.col("loaded_at")), 0)
+    filed = (
+        salted_join(loads, views, KEY, "inner", spread_by="loaded_at")
+        .select(*KEY, first_view.alias("instant"), *LOAD_ORDER)
+        .where(F.isnotnull("instant"))
     )
-    return F.struct(instant.alias("instant"), in_view["bar_date"].alias("dates"))
+    every_view = views.select(*KEY, F.explode("instants").alias("instant"))
+    candidates = filed.unionByName(every_view, allowMissingColumns=True)
+    view = [*KEY, "instant"]
+    return greatest_per_key(candidates, view, LOAD_ORDER).select(*view, "close", "volume")

@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.operators.history import pack
 from candlemill.operators.keys import hot_keys, salted_join
 from candlemill.operators.ordering import running_totals, short_running_totals
 from candlemill.operators.revisions import revision_history
-from tests.building import bar, frame, loads, messy_loads, values
+from tests.building import bar, frame, history_row, loads, messy_loads, values
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -52,3 +53,9 @@ def test_versions_of_a_much_reloaded_bar_continue_across_slices():
     expected = [(1, 1, 150), (2, 2, 1), (3, 1, 2), (4, 3, 1), (5, 2, 90)]
     assert values(hot_bar, "version", "close", "n_loads") == expected
     assert_same_rows(sliced, revision_history(rows))
+
+
+def test_a_history_packed_in_slices_gives_the_same_document():
+    rows = [history_row(n, "HOT" if n % 9 else "A", n % 50, n / 8) for n in range(300)]
+    histories = frame(rows[::-1], "history_rows")
+    assert_same_rows(pack(histories, rows_per_task=100), pack(histories))
