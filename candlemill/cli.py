@@ -90,7 +90,7 @@ class Commands:
 
     def build(self) -> bool:
         """Rebuild and test silver and gold, by default from the bar table."""
-        loads = self._read("loads") if self.options.loads else self.warehouse.bars.read()
+        loads = self._read("loads") if self.options.loads else None
         return build.build_warehouse(self.warehouse, loads).success
 
     def refresh(self) -> bool:

@@ -4,6 +4,8 @@
 the current bar and are shorter at the start of a series.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from candlemill.functions.prices import TICKS_PER_UNIT, relative_change
 _HALF_BITS = 32
 
 
+@cache
 def ticker_series(*split_by: str) -> WindowSpec:
     """Each ticker's bars in date order. With one bar per date, the calendar bounds its size."""
     return Window.partitionBy("ticker", *split_by).orderBy("bar_date")
@@ -118,7 +121,8 @@ def strength_index(gains: Column, losses: Column) -> Column:
 
 
 def _halves(amount: Column) -> list[Column]:
-    return [F.shiftright(amount, _HALF_BITS), amount.bitwiseAND(2**_HALF_BITS - 1)]
+    whole = amount.cast("bigint")
+    return [F.shiftright(whole, _HALF_BITS), whole.bitwiseAND(2**_HALF_BITS - 1)]
 
 
 def _whole(upper: Column, lower: Column) -> Column:

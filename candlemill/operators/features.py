@@ -1,6 +1,7 @@
 """Rolling features of deduplicated bars. All windows share one shuffle and one sort."""
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,21 +39,49 @@ def with_indicators(
     if series is None:
         # Shuffling first keeps the helper columns out of the shuffle.
         bars, series = bars.repartition("ticker"), indicators.ticker_series()
-    columns = {name: _indicator(*spec, series) for name, spec in wanted.items()}
-    close = F.col("_close")
-    prepared = bars.withColumn("_close", ticks(F.col("close"))).withColumns(
-        {
-            "_return": indicators.simple_return(close, 1, series),
-            "_close_total": indicators.cumulative(close, series),
-            "_volume_total": indicators.cumulative(F.col("volume"), series),
-        }
-    )
-    summarized = {length for family, length in wanted.values() if family in ("volatility", "rsi")}
-    return _with_summaries(prepared, summarized, series).select(
-        *bars.columns, *(column.alias(name) for name, column in columns.items())
-    )
+    direct, from_summaries, lengths = {}, {}, set()
+    for name, (family, length) in wanted.items():
+        if family in ("volatility", "rsi"):
+            from_summaries[name] = _indicator(family, length, series)
+            lengths |= _with_halves(length)
+        else:
+            direct[name] = _indicator(family, length, series)
+
+    framed = {f"_summary_{n}": _framed_summary(n, series) for n in lengths if n <= MAX_FRAME_LENGTH}
+    prepared = bars.withColumn("_close", ticks(F.col("close"))).withColumns(_helpers(series))
+    featured = prepared.withColumns(direct | framed)
+    for length in sorted(n for n in lengths if n > MAX_FRAME_LENGTH):
+        n_recent, n_earlier = _halves(length)
+        pooled = indicators.pooled_summary(F.col(f"_summary_{n_recent}"), F.col("_earlier"))
+        earlier = F.lag(f"_summary_{n_earlier}", n_recent).over(series)
+        featured = featured.withColumn("_earlier", earlier).withColumn(f"_summary_{length}", pooled)
+    return featured.withColumns(from_summaries).select(*bars.columns, *wanted)
+
+
+def _halves(length: int) -> tuple[int, int]:
+    return length - length // 2, length // 2
+
+
+def _with_halves(length: int) -> set[int]:
+    """A length and all the shorter ones that its summary is pooled from."""
+    return {length}.union(*map(_with_halves, _halves(length) if length > MAX_FRAME_LENGTH else ()))
+
+
+@lru_cache
+def _helpers(series: WindowSpec) -> dict[str, Column]:
+    return {
+        "_return": indicators.simple_return(F.col("_close"), 1, series),
+        "_close_total": indicators.cumulative(F.col("_close"), series),
+        "_volume_total": indicators.cumulative(F.col("volume"), series),
+    }
+
+
+@lru_cache
+def _framed_summary(length: int, series: WindowSpec) -> Column:
+    return indicators.return_summary(F.col("_return"), length, series)
 
 
+@lru_cache
 def _indicator(family: str, length: int, series: WindowSpec) -> Column:
     if length < 1:
         raise ValueError(f"A window needs at least one bar, not {length}.")
@@ -70,23 +99,6 @@ def _indicator(family: str, length: int, series: WindowSpec) -> Column:
     raise ValueError(f"Unknown indicator family {family!r}; choose from {FAMILIES}.")
 
 
-def _with_summaries(bars: DataFrame, lengths: set[int], series: WindowSpec) -> DataFrame:
-    """Add `_summary_<length>`, the summary of the one-bar returns, for each length."""
-    longest = max(lengths, default=0)
-    if longest <= MAX_FRAME_LENGTH:
-        bar_return = F.col("_return")
-        return bars.withColumns(
-            {f"_summary_{n}": indicators.return_summary(bar_return, n, series) for n in lengths}
-        )
-    n_recent, n_earlier = longest - longest // 2, longest // 2
-    pooled = indicators.pooled_summary(F.col(f"_summary_{n_recent}"), F.col("_earlier"))
-    return (
-        _with_summaries(bars, lengths - {longest} | {n_recent, n_earlier}, series)
-        .withColumn("_earlier", F.lag(f"_summary_{n_earlier}", n_recent).over(series))
-        .withColumn(f"_summary_{longest}", pooled)
-    )
-
-
 def gold_features(
     bars: DataFrame, keep: Sequence[str] = (), series: WindowSpec | None = None
 ) -> DataFrame:

@@ -38,21 +38,22 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     """Add what the bytes in `content` turn out to hold.
 
     The new columns are `is_json`, `source` (the detected shape), `has_notice`, `symbol`,
-    `last_refreshed`, `bars`, `well_formed` and `fits`: whether every value fits the bar table.
+    `last_refreshed`, `bars`, `well_formed` and `bad_bar`: the first bar that the bar table cannot
+    hold, as written.
     """
     document, parts, declared, bars, verdict = _steps()
     decoded = rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
     opened = _evaluate_once(decoded.withColumn("document", document), parts)
     judged = _evaluate_once(opened.withColumns(declared).withColumn("bars", bars), verdict)
     found = ["is_json", "source", "has_notice", "symbol", "last_refreshed", "bars"]
-    return judged.select(*rows.columns, *found, "well_formed", "fits")
+    return judged.select(*rows.columns, *found, "well_formed", "bad_bar")
 
 
 def parse_payloads(files: DataFrame) -> DataFrame:
     """Validate each `.json` file of the raw store.
 
-    One row per payload: `blob_path`, `ticker`, `source` and `outcome`, and for the outcome `ok`
-    also `symbol`, `last_refreshed` and `bars`.
+    One row per payload: `blob_path`, `ticker`, `source`, `outcome` and `bad_bar`, and for the
+    outcome `ok` also `symbol`, `last_refreshed` and `bars`.
     """
     path = F.col("blob_path")
     ticker = path_ticker(path)
@@ -61,7 +62,7 @@ def parse_payloads(files: DataFrame) -> DataFrame:
         F.when(~F.col("is_json"), "invalid_json")
         .when(F.isnull("source"), "unknown_shape")
         .when(~F.col("well_formed"), "malformed")
-        .when(~(F.col("fits") & ticker_fits), "out_of_range")
+        .when(F.isnotnull("bad_bar") | ~ticker_fits, "out_of_range")
         .otherwise("ok")
     )
     contents = ("symbol", "last_refreshed", "bars")
@@ -73,6 +74,7 @@ def parse_payloads(files: DataFrame) -> DataFrame:
             ticker.alias("ticker"),
             "source",
             "outcome",
+            "bad_bar",
             *(F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in contents),
         )
     )
@@ -80,8 +82,8 @@ def parse_payloads(files: DataFrame) -> DataFrame:
 
 def payload_outcomes(payloads: DataFrame) -> DataFrame:
     """Parsed payloads with the number of their bars in place of the bars."""
-    n_bars = F.array_size("bars").alias("n_bars")
-    return payloads.select("blob_path", "ticker", "source", "outcome", n_bars, "last_refreshed")
+    contents = F.array_size("bars").alias("n_bars"), "last_refreshed"
+    return payloads.select("blob_path", "ticker", "source", "outcome", *contents, "bad_bar")
 
 
 def payload_bars(payloads: DataFrame) -> DataFrame:
@@ -102,15 +104,13 @@ def winning_bars(payloads: DataFrame) -> DataFrame:
 @cache
 def _steps() -> tuple[Column, Column, dict[str, Column], Column, Column]:
     """The parser's expressions. Building them takes a second, too long to repeat for each batch."""
-    text, fits = F.col("text"), _holds(F.forall("bars", _is_complete))
-    # Only a payload with a value that failed to convert is searched for the cause.
-    well_formed = F.col("has_header") & (fits | _is_well_written())
+    text = F.col("text")
     return (
         json_text.read_object(text, f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}"),
         F.coalesce(_regular_parts(F.col("document"), text), _parts_one_by_one(text)),
         _header() | _declared_values(),
         _typed_bars(),
-        _struct(well_formed=well_formed, fits=fits),
+        _verdict(),
     )
 
 
@@ -197,6 +197,16 @@ def _typed_bars() -> Column:
     )
 
 
+def _verdict() -> Column:
+    """Only a payload with a value that failed to convert is searched for the cause."""
+    fits = _holds(F.forall("bars", _is_complete))
+    first_unfit = F.array_position(F.transform("bars", _is_complete), False).cast("int") - 1
+    return _struct(
+        well_formed=F.col("has_header") & (fits | _is_well_written()),
+        bad_bar=F.when(~fits, F.to_json(F.get(F.arrays_zip("date", *VALUES), first_unfit))),
+    )
+
+
 def _is_complete(typed_bar: Column) -> Column:
     return reduce(and_, (typed_bar[name].isNotNull() for name in ["bar_date", *VALUES]))
 

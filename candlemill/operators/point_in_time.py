@@ -58,7 +58,8 @@ def _later_views(arrivals: DataFrame) -> DataFrame:
     # Dates that arrived together share their view, so only the first of them looks back.
     starts = F.array_compact(F.transform(timeline, index_if_new_instant))
     views = (
-        arrivals.groupBy("ticker")
+        arrivals.repartition("ticker")
+        .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct("bar_date", "instant"))).alias("timeline"))
         .select("ticker", F.inline(F.transform(starts, _looking_back)))
     )

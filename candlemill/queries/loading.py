@@ -15,7 +15,7 @@ from candlemill.streaming.ingest import load_arrivals
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's shape and outcome; the failed ones are quarantined."""
     files = read_input(spark, data_dir, "raw_payloads")
-    return load.check_payloads(Warehouse.scratch(spark), files).items
+    return load.check_payloads(Warehouse.scratch(spark), files).items.drop("bad_bar")
 
 
 def parse_keyed_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -28,8 +29,12 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
-        found = self._fs.globStatus(self._path_type(self._path, pattern))
-        return sorted(status.getPath().getName() for status in found or ())
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of those names, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -50,6 +55,9 @@ class Folder:
         target = self._path_type(self._path, name)
         return not self._fs.exists(target) and self._fs.rename(draft, target)
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path_type(self._path, pattern)) or ()
+
 
 class VersionLog:
     """Numbered JSON notes that say which written folders are current.
@@ -64,8 +72,8 @@ class VersionLog:
 
     def latest(self) -> int:
         """The current version number; 0 if nothing was published yet."""
-        names = self._notes.names("*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = self._notes.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def read(self, version: int) -> dict:
         """The note of a version."""

@@ -33,7 +33,7 @@ class Warehouse:
         """How each ticker fared in each ingestion run."""
         schema = (
             "run_id bigint, ticker string, run_date date, attempts bigint, outcome string, "
-            "last_refreshed date, blob_path string, stale boolean, status int"
+            "last_refreshed date, blob_path string, stale boolean, status int, bad_bar string"
         )
         return self._table("ingest_log", schema, ["run_id", "ticker"])
 
@@ -50,7 +50,7 @@ class Warehouse:
         """Streamed responses that did not land."""
         schema = (
             "response_id bigint, run_id bigint, ticker string, fetched_at timestamp, "
-            "status int, outcome string"
+            "status int, outcome string, bad_bar string"
         )
         return self._table("failed_responses", schema, ["response_id"])
 
@@ -65,8 +65,8 @@ class Warehouse:
 
     @property
     def quarantine(self) -> KeyedTable:
-        """Payloads that could not be loaded, with the reason."""
-        schema = "blob_path string, ticker string, source string, reason string"
+        """Payloads that could not be loaded, with the reason and the first unfit bar, if any."""
+        schema = "blob_path string, ticker string, source string, reason string, bad_bar string"
         return self._table("quarantine", schema, ["blob_path"])
 
     @property

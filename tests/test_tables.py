@@ -94,7 +94,9 @@ def test_a_stopped_upsert_leaves_the_table_as_it_was(table):
 
 def test_a_version_can_be_published_only_once(spark, tmp_path):
     log = VersionLog(spark, str(tmp_path))
-    log.publish(1, {"by": "first"})
+    for version in range(1, 13):
+        log.publish(version, {"by": "first"})
+        assert log.latest() == version
     with pytest.raises(ConcurrentWriteError):
-        log.publish(1, {"by": "second"})
-    assert log.read(log.latest()) == {"by": "first"}
+        log.publish(12, {"by": "second"})
+    assert log.read(12) == {"by": "first"}
