@@ -85,7 +85,7 @@ class Commands:
         """Apply staged batches to the bar table, each whole or not at all."""
         applied = load.apply_batches(self.warehouse, self._read("staged"))
         if self.options.refresh_gold:
-            build.refresh_gold(self.warehouse, self.warehouse.bars.read(), applied.written)
+            build.refresh_gold(self.warehouse, self.warehouse.bars, applied.written)
         return applied.success
 
     def build(self) -> bool:

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.indicators import ticker_series
-from candlemill.operators.features import is_scorable
 from candlemill.schemas import FEATURES, KEY
 
+# Averages exist wherever a return does. Not testing them lets Spark skip them when only labels
+# are wanted, and keeps the generated filter small enough for the JVM to compile.
+_MAY_BE_UNKNOWN = [name for name in FEATURES if not name.startswith("ma_")]
+
 
 def label(bars: DataFrame) -> DataFrame:
     """Add the ticker's `next_close`, its `label_date`, and `target`: 1 if that close is higher.
@@ -24,7 +27,7 @@ def label(bars: DataFrame) -> DataFrame:
 
 def training_frame(gold: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
     """Label whole histories, then keep the rows that have all nine features."""
-    rows = label(gold).where(is_scorable())
+    rows = label(gold).dropna(subset=_MAY_BE_UNKNOWN)
     if drop_unlabelled:
         rows = rows.where(F.col("next_close").isNotNull())
     return rows.select(

@@ -28,19 +28,13 @@ def latest_load(among: Column | None = None) -> Column:
     return F.max(load if among is None else F.when(among, load))
 
 
-def of_tickers(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The deduplicated `rows` of the tickers that occur in `others`."""
-    return rows.join(others.select("ticker").distinct(), "ticker", "left_semi")
-
-
-def marked_histories(bars: DataFrame, keys: DataFrame) -> DataFrame:
-    """The closes and volumes of the tickers in `keys`, with `marked` true on the bars of `keys`.
+def mark_keys(bars: DataFrame, keys: DataFrame) -> DataFrame:
+    """The key, close and volume of each bar, and `marked`: whether its key is in `keys`.
 
     Keys meet their bars in a shuffle by ticker, which the windows that follow need anyway.
     """
     return (
-        of_tickers(bars, keys)
-        .select(*KEY, "close", "volume", F.lit(False).alias("marked"))
+        bars.select(*KEY, "close", "volume", F.lit(False).alias("marked"))
         .unionByName(keys.select(*KEY, F.lit(True).alias("marked")), allowMissingColumns=True)
         .repartition("ticker")
         .groupBy(*KEY)

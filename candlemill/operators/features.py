@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions import indicators
 from candlemill.functions.prices import ticks
-from candlemill.operators.bars import marked_histories, recency
+from candlemill.operators.bars import mark_keys, recency
 from candlemill.schemas import FEATURES, KEY
 
 # Each gold feature's indicator family and its length in bars.
@@ -143,12 +143,12 @@ def latest_features(bars: DataFrame) -> DataFrame:
 def reached_features(bars: DataFrame, written: DataFrame) -> DataFrame:
     """The gold rows whose windows hold one of the keys in `written`.
 
-    Other tickers are left out before any feature is computed, and so is the part of a history
-    that is too old to feed a reached row.
+    The part of a history that is too old to feed such a row is left out before any feature is
+    computed.
     """
     series = indicators.ticker_series()
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = marked_histories(bars, written).withColumn("position", F.row_number().over(series))
+    numbered = mark_keys(bars, written).withColumn("position", F.row_number().over(series))
     position = F.col("position")
     mark = F.when(F.col("marked"), position)
     flags = {

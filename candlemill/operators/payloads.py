@@ -41,10 +41,13 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     `last_refreshed`, `bars`, `well_formed` and `bad_bar`: the first bar that the bar table cannot
     hold, as written.
     """
-    document, parts, declared, bars, verdict = _steps()
-    decoded = rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
-    opened = _evaluate_once(decoded.withColumn("document", document), parts)
-    judged = _evaluate_once(opened.withColumns(declared).withColumn("bars", bars), verdict)
+    opened = (
+        rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
+        .withColumn("document", _document())
+        .transform(_evaluate_once, _parts())
+    )
+    typed = opened.withColumns(_header() | _declared_values()).withColumn("bars", _typed_bars())
+    judged = _evaluate_once(typed, _verdict())
     found = ["is_json", "source", "has_notice", "symbol", "last_refreshed", "bars"]
     return judged.select(*rows.columns, *found, "well_formed", "bad_bar")
 
@@ -101,19 +104,6 @@ def winning_bars(payloads: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _steps() -> tuple[Column, Column, dict[str, Column], Column, Column]:
-    """The parser's expressions. Building them takes a second, too long to repeat for each batch."""
-    text = F.col("text")
-    return (
-        json_text.read_object(text, f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}"),
-        F.coalesce(_regular_parts(F.col("document"), text), _parts_one_by_one(text)),
-        _header() | _declared_values(),
-        _typed_bars(),
-        _verdict(),
-    )
-
-
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
@@ -127,6 +117,19 @@ def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+# The expressions are cached, as building them anew would add a second to every streamed batch.
+@cache
+def _document() -> Column:
+    return json_text.read_object(F.col("text"), f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}")
+
+
+@cache
+def _parts() -> Column:
+    """The header and bars of both shapes as written; null if the text is not JSON."""
+    text = F.col("text")
+    return F.coalesce(_regular_parts(F.col("document"), text), _parts_one_by_one(text))
+
+
 def _regular_parts(document: Column, text: Column) -> Column:
     """The parts of a document read in one pass; null for a repeated date or a null series."""
     series = document[SERIES]
@@ -163,6 +166,7 @@ def _parts_one_by_one(text: Column) -> Column:
     return F.when(json_text.is_json(text), parts)
 
 
+@cache
 def _header() -> dict[str, Column]:
     meta, is_keyed = F.col("meta"), F.col("is_keyed")
     declared = F.when(is_keyed, meta[LAST_REFRESHED]).otherwise(F.col("last_refreshed"))
@@ -179,6 +183,7 @@ def _header() -> dict[str, Column]:
     }
 
 
+@cache
 def _declared_values() -> dict[str, Column]:
     """One array of texts per bar column, whichever shape the payload has."""
     keyed = {name: F.col("keyed.value")[field] for name, field in zip(VALUES, SERIES_FIELDS)}
@@ -189,6 +194,7 @@ def _declared_values() -> dict[str, Column]:
     }
 
 
+@cache
 def _typed_bars() -> Column:
     return F.arrays_zip(
         F.transform("date", parse_iso_date).alias("bar_date"),
@@ -197,6 +203,7 @@ def _typed_bars() -> Column:
     )
 
 
+@cache
 def _verdict() -> Column:
     """Only a payload with a value that failed to convert is searched for the cause."""
     fits = _holds(F.forall("bars", _is_complete))

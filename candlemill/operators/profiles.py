@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.doubles import varies
@@ -52,31 +53,34 @@ def quantiles(gold: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95,
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two non-null columns; null if either is constant."""
-    numbered = list(enumerate(columns))
-    pairs = small_frame(
-        rows.sparkSession,
-        ((*left, *right) for left, right in combinations(numbered, 2)),
-        "left_no int, left_name string, right_no int, right_name string",
-    )
-    # Tasks add up one small aggregate per pair; one wide aggregate is too big for generated code.
-    later = F.slice("values", F.col("left_no") + 2, len(columns))
+    """The Pearson correlation of every two non-null columns; null if either is constant.
+
+    One aggregate over all pairs is too wide for generated code. So the columns form a ring, and
+    each is a group of its own that is compared with the half of the ring that follows it.
+    """
+    size, values, index = len(columns), F.col("values"), F.col("index")
+    steps = range(1, size // 2 + 1)
     measured = (
         rows.select(F.array(*columns).alias("values"))
-        .select("values", F.posexplode("values").alias("left_no", "x"))
-        .select("left_no", "x", F.posexplode(later).alias("step", "y"))
-        .groupBy("left_no", (F.col("left_no") + F.col("step") + 1).alias("right_no"))
-        .agg(F.count("*").alias("n_rows"), _correlation("x", "y").alias("correlation"))
-    )
-    return (
-        pairs.join(measured, ["left_no", "right_no"], "left")
-        .select("left_name", "right_name", "n_rows", "correlation")
-        .fillna({"n_rows": 0})
+        .select(values, F.posexplode(values).alias("index", "value"))
+        .groupBy(index)
+        .agg(
+            F.count("*"),
+            F.when(varies("value"), F.stddev_pop("value")).otherwise(0),
+            F.array(*(F.covar_pop("value", values[(index + step) % size]) for step in steps)),
+        )
     )
+    n_rows, spreads, covariances = 0, np.zeros(size), np.zeros((size, size))
+    for own, count, spread, following in measured.collect():
+        n_rows, spreads[own] = count, spread
+        others = [(own + step) % size for step in steps]
+        covariances[own, others] = covariances[others, own] = following
 
+    def correlation(left: int, right: int) -> float | None:
+        scale = spreads[left] * spreads[right]
+        return np.clip(covariances[left, right] / scale, -1, 1) if scale else None
 
-def _correlation(left: str, right: str) -> Column:
-    """Unlike `corr`, this does not fail on a constant column or round beyond -1 and 1."""
-    ratio = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return F.when(varies(left) & varies(right), bounded)
+    pairs = combinations(range(size), 2)
+    records = ((columns[a], columns[b], n_rows, correlation(a, b)) for a, b in pairs)
+    schema = "left_name string, right_name string, n_rows bigint, correlation double"
+    return small_frame(rows.sparkSession, records, schema)

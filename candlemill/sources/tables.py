@@ -8,6 +8,8 @@ then lists the paths that make up the table. Nothing is ever deleted.
 import posixpath
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,11 @@ class KeyedTable:
         """The current rows; later writes do not change the result. An absent table has none."""
         return self._scan(self._parts(self._log.latest()))
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of `wanted`, which has some of the key columns."""
+        nearby = self.read().where(_in_range_of(wanted))
+        return nearby.join(wanted.distinct(), wanted.columns, "left_semi")
+
     def live_paths(self) -> list[str]:
         """The Parquet folders and files of the current version; retention may expire the rest."""
         return self._locate(self._parts(self._log.latest()))
@@ -69,7 +76,7 @@ class KeyedTable:
         added = self._write(rows)
         arrived = self._scan([added])
         if parts:
-            nearby = self._in_key_range(arrived)
+            nearby = _in_range_of(arrived.select(*self.key))
             if precedence:
                 stored = self._scan(parts).where(nearby)
                 added = self._write(self._outranking(arrived, stored, precedence))
@@ -82,7 +89,7 @@ class KeyedTable:
         version = self._log.latest()
         parts, added = self._parts(version), self._write(rows)
         if parts:
-            parts = self._exchange(parts, keys, self._in_key_range(keys), added)
+            parts = self._exchange(parts, keys, _in_range_of(keys.select(*self.key)), added)
         self._publish(version + 1, parts or [added])
 
     def _outranking(
@@ -111,14 +118,6 @@ class KeyedTable:
         # Only names are collected, and no more of them than Spark holds to plan any scan.
         return {row.file for row in found.select("file").distinct().collect()}
 
-    def _in_key_range(self, keys: DataFrame) -> Column:
-        """A filter that lets Parquet statistics skip the files outside the range of `keys`."""
-        bounds = keys.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in self.key))
-        condition = F.lit(True)
-        for name, (least, greatest) in bounds.toArrow().to_pylist()[0].items():
-            condition &= F.col(name).between(least, greatest)
-        return condition
-
     def _parts(self, version: int) -> list[str]:
         """Each part is a whole written folder or one of its files, relative to `data/`."""
         return self._log.read(version)["parts"] if version else []
@@ -143,3 +142,10 @@ class KeyedTable:
         conformed = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.key)
         conformed.write.parquet(*self._locate([folder]))
         return folder
+
+
+def _in_range_of(values: DataFrame) -> Column:
+    """A filter on each column's range, which lets Parquet statistics skip what lies outside."""
+    bounds = values.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in values.columns))
+    (ranges,) = bounds.toArrow().to_pylist()
+    return reduce(and_, (F.col(name).between(*ends) for name, ends in ranges.items()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.indicators import ticker_series
 from candlemill.ml import forecasts
-from candlemill.operators.bars import marked_histories
+from candlemill.operators.bars import mark_keys
 from candlemill.schemas import KEY
 from candlemill.session import side_by_side
 from candlemill.sources.warehouse import Warehouse
@@ -41,10 +41,12 @@ def _update_accuracy(warehouse: Warehouse, batch: DataFrame) -> None:
     # A bar decides its own outcome and that of the bar before it. Neither bars nor forecasts are
     # ever removed, so an outcome can change but not disappear.
     is_reached = F.col("marked") | F.lead("marked").over(ticker_series())
-    histories = marked_histories(warehouse.silver.read(), changed).withColumn("reached", is_reached)
-    moves = forecasts.next_moves(histories).where("reached")
+    histories = mark_keys(warehouse.silver.lookup(changed.select("ticker")), changed)
+    moves = forecasts.next_moves(histories.withColumn("reached", is_reached)).where("reached")
     outcomes = forecasts.resolve(warehouse.forecasts.read(), moves)
     resolved = warehouse.forecast_outcomes.upsert(outcomes)
-    days = resolved.select("model", "bar_date").distinct()
-    on_those_days = warehouse.forecast_outcomes.read().join(days, days.columns, "left_semi")
+    # One day can hold a large share of the outcomes, so the days, which the calendar bounds, are
+    # sent to the outcomes instead.
+    days = F.broadcast(resolved.select("bar_date").distinct())
+    on_those_days = warehouse.forecast_outcomes.read().join(days, "bar_date", "left_semi")
     warehouse.forecast_accuracy.upsert(forecasts.daily_accuracy(on_those_days))

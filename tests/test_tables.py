@@ -43,6 +43,13 @@ def test_a_reader_keeps_its_version_when_the_table_is_replaced(table):
     assert (values(earlier, "k"), stored(table)) == (["a"], {"b": 2})
 
 
+def test_a_lookup_returns_each_wanted_row_once(table):
+    table.replace(rows(a=1, b=2, c=3, d=4))
+    wanted = frame([("a",), ("c",), ("c",)], "k string")
+    assert values(table.lookup(wanted), "v") == [1, 3]
+    assert table.lookup(wanted.limit(0)).isEmpty()
+
+
 def test_an_upsert_overwrites_whatever_the_stamp_and_can_be_repeated(table):
     table.upsert(rows(5, a=1, b=1).coalesce(1))
     for batch in (rows(0, b=2, c=2), rows(0, b=2, c=2), rows()):
