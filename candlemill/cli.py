@@ -85,6 +85,7 @@ class Commands:
         """Apply staged batches to the bar table, each whole or not at all."""
         applied = load.apply_batches(self.warehouse, self._read("staged"))
         if self.options.refresh_gold:
+            self.warehouse.silver.upsert(applied.written)
             build.refresh_gold(self.warehouse, self.warehouse.bars, applied.written)
         return applied.success
 
@@ -162,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--prefix", default="", help="only the paths that start with this text")
 
     job = _add_job_options(command(Commands.upsert), "staged")
-    job.add_argument("--refresh-gold", action="store_true", help="also bring gold up to date")
+    job.add_argument("--refresh-gold", action="store_true", help="also update silver and gold")
 
     _add_job_options(command(Commands.build), "loads", required=False)
     _add_job_options(command(Commands.refresh), "responses", "requests", "history")

@@ -43,7 +43,8 @@ def test_the_exit_status_tells_whether_any_item_failed(run, warehouse):
     assert run("build") == 0
     batches = [staged_row(1, 0, bar("D", 0, 3)), staged_row(2, 0, bar(None, 0, 1))]
     assert run("upsert", "--refresh-gold", staged=("staged_bars", batches)) == 1
-    assert values(warehouse.gold.read(), "ticker", "close") == [("A", 1), ("C", 2), ("D", 3)]
+    for table in (warehouse.silver, warehouse.gold):
+        assert values(table.read(), "ticker", "close") == [("A", 1), ("C", 2), ("D", 3)]
     assert run("build", loads=("bronze_bars", [bar("A", 0, 1, volume=None)])) == 1
 
 
