@@ -17,10 +17,14 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_REMEMBERED_BYTES = 128 << 20
 
 _BYTES_PER_ENTRY = 150
-_OTHER, _SPACE, _STOP, _SIGN, _LETTER = range(5)
+# The kinds of bytes. The last is the first byte of a two-byte character that is no white space.
+_OTHER, _SPACE, _LINE_FEED, _STOP, _SIGN, _LETTER, _LEAD = range(7)
+_STOPS = ".,;:!?#$%&*"
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[33:127] = [_LETTER if chr(byte).isalpha() else _SIGN for byte in range(33, 127)]
-_KINDS[list(b" .,")] = _SPACE, _STOP, _STOP
+_KINDS[list(_STOPS.encode())] = _STOP
+_KINDS[list(b" \n")] = _SPACE, _LINE_FEED
+_KINDS[0xC3:0xE0] = _LEAD
 
 # Latin letters, after at most a space, are one word to the tokenizer. Its model spells each byte
 # as a visible character: Latin-1 where that is one, and otherwise the next from 256 on.
@@ -92,7 +96,7 @@ def _splits_at_words(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(
-            re.fullmatch(r"<[^ .,]*>", token["content"])
+            re.fullmatch(rf"<[^\s{_STOPS}]*>", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in settings["added_tokens"]
         )
@@ -100,8 +104,9 @@ def _splits_at_words(settings: dict) -> bool:
 
 
 def _word_borders(data: bytes) -> np.ndarray:
-    """Marks a space after a visible or before a letter, and a stop after a letter, all in ASCII."""
-    kinds = np.frombuffer((b"\0" + data + b"\0\0").translate(_KINDS), np.uint8)
-    before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
-    at_space = (here == _SPACE) & ((before >= _STOP) | (after == _LETTER))
-    return at_space | ((here == _STOP) & (before == _LETTER))
+    """Marks a space beside a word, a stop after a letter, and a word after a lone line feed."""
+    kinds = np.frombuffer((b"\0\0" + data + b"\0\0").translate(_KINDS), np.uint8)
+    second_before, before, here, after = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+    at_space = (here == _SPACE) & ((before >= _STOP) | (after >= _LETTER))
+    at_line = (second_before >= _STOP) & (before == _LINE_FEED) & (here >= _LETTER)
+    return at_space | at_line | ((here == _STOP) & (before == _LETTER))
