@@ -6,7 +6,7 @@ and only the few characters around them go to the costly bounded-error matcher.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import ahocorasick
@@ -123,9 +123,9 @@ class _Scanner:
         exact, *inexact = self._patterns[notice]
         if start >= 0 and (found := exact.match(normal, start)):
             return _Match(*found.span(), 0, notice)
-        around = max(start - len(inexact), 0), start + len(notice.phrase) + len(inexact) + 1
-        for pattern in inexact:
-            found = pattern.search(normal, *around)
+        starts = range(max(start - len(inexact), 0), start + len(inexact) + 1)
+        for pattern, shifted in product(inexact, starts):
+            found = pattern.match(normal, shifted)
             if found and _keeps_numbers(notice.phrase, found[0]):
                 return _Match(*found.span(), sum(found.fuzzy_counts), notice)
         return None
