@@ -25,8 +25,9 @@ from candlemill.llm.words import (
 from candlemill.operators.ordering import running_totals
 
 BUCKETS = 1 << 14
+PRIOR_COUNT = 10
 # A document is plausibly good unless its log weight lies further below this quantile of the
-# examples than Gumbel noise ever reaches in practice.
+# held-out examples than Gumbel noise ever reaches in practice.
 LIGHT_EXAMPLES = 0.01
 NOISE_REACH = 15
 
@@ -41,13 +42,14 @@ _DITTO = 1
 def log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """For each bucket of n-grams, the log of its probability in `target` over that in `raw`.
 
-    Both are counted over all their texts. The target model is smoothed towards the raw one, so
-    that without target text every ratio is 1.
+    Both are counted over all their texts. The target model is smoothed towards the raw one, so a
+    bucket of which too little was seen has a ratio near 1.
     """
     raw_counts, target_counts = _count_ngrams(raw, buckets) + 1, _count_ngrams(target, buckets)
     in_raw = raw_counts / raw_counts.sum()
-    in_target = (target_counts + buckets * in_raw) / (target_counts.sum() + buckets)
-    return np.log(in_target / in_raw)
+    expected = in_raw * target_counts.sum()
+    in_target = in_raw * (target_counts + PRIOR_COUNT) / (expected + PRIOR_COUNT)
+    return np.log(in_target / in_target.sum() / in_raw)
 
 
 def resample(
@@ -77,24 +79,26 @@ def select_quality(
 ) -> DataFrame:
     """`resample` towards the documents that `labels` marks, by `doc_id`, with `quality` 1.
 
-    If there are more of those than `max_examples`, a hash of the id picks that many. The sample is
-    as large as the number of documents that weigh about as much as examples do, but hardly smaller
-    than the share of good labels suggests. Null labels are ignored; with none, all are selected.
+    If there are more of those than `max_examples`, a hash of the id picks that many. A fifth of
+    them is held out of the target model, to show what good unseen text weighs. The sample is as
+    large as the number of documents that weigh about as much, but hardly smaller than the share of
+    good labels suggests. Null labels are ignored; with none, all documents are selected.
     """
     judged = labels.where(F.col("quality").isin(0, 1))
     share, n_judged = judged.agg(F.avg("quality"), F.count("*")).first()
     least_share = share - 3 * math.sqrt(share * (1 - share) / n_judged) if n_judged else 1
     good = judged.where("quality = 1").select("doc_id")
     examples = F.broadcast(store(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
+    held_out = F.hash("doc_id") % 5 == 0
 
     def sample_size(weights: DataFrame) -> int:
-        of_examples = weights.join(examples, "doc_id", "left_semi")
+        of_examples = weights.where(held_out).join(examples, "doc_id", "left_semi")
         (light,) = of_examples.agg(F.percentile("log_weight", LIGHT_EXAMPLES)).first()
         plausible = F.col("log_weight") >= (light or 0) - NOISE_REACH
         n_plausible, n_docs = weights.agg(F.count_if(plausible), F.count("*")).first()
         return max(n_plausible, math.ceil(least_share * n_docs))
 
-    target = docs.join(examples, "doc_id", "left_semi")
+    target = docs.where(~held_out).join(examples, "doc_id", "left_semi")
     return resample(docs, log_ratios(target, docs), sample_size, seed)
 
 
