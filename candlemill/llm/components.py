@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     components = store(edges.coalesce(1).mapInArrow(_join_up, "node long, component long"))
     for renaming in reversed(renamings):
         components = store(component_of(renaming, components, "component"))
-    return components
+    return components.select("node", "component")
 
 
 def component_of(
