@@ -1,38 +1,59 @@
 """Infer stock splits from unadjusted bars and restate the history before them.
 
 The vendors deliver prices as traded, so a 2-for-1 split reads as a loss of half and distorts every
-window that covers it. Unlike a crash, a split happens between sessions, is close to a ratio of
-small whole numbers, and neither undoes a recent move nor is undone by the next bars.
+window that covers it. Unlike a crash, a split happens between sessions, is close to a customary
+ratio, and neither undoes a recent move nor is undone by the next bar. Ordinary moves reach the
+ratios below 2 as well, so those count only if the volume moved the other way. That is not asked of
+larger ratios, because vendors may deliver volumes that are restated already.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.indicators import ticker_series
 from candlemill.schemas import PRICE_TYPE, PRICES
 
-# How far the overnight gap may be from a split ratio, and the closes around it from that gap.
+# New shares per old share in customary splits. Reverse splits have the inverse ratios.
+CUSTOMARY_RATIOS = [5 / 4, 4 / 3, 3 / 2, 2, 5 / 2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 50, 100]
+# In natural logarithms: how far the overnight gap may be from the ratio, and the closes around it.
 GAP_TOLERANCE = 0.04
 LEVEL_TOLERANCE = 0.2
 CONFIRMING_BARS = 2
+VOLUME_BARS = 10
 
 
 def with_split_ratio(bars: DataFrame) -> DataFrame:
-    """Add `split_ratio`: new shares per old share on the first bar after a split, else null."""
+    """Add `split_ratio`: new shares per old share on the first bar after a split, else null.
+
+    A split is recognized once a further bar confirms it, so never on a ticker's newest bar.
+    """
     series = ticker_series()
-    close = F.when(F.col("close") > 0, F.col("close").cast("double"))
+    # The logarithm of a price that is not positive is null.
+    close, volume = F.log("close"), F.avg(F.log("volume"))
     # Outwards from the gap: the close before it over the close after it, then the next two.
     steps = (
-        F.lag(close, distance + 1).over(series) / F.lead(close, distance).over(series)
+        F.lag(close, distance + 1).over(series) - F.lead(close, distance).over(series)
         for distance in range(CONFIRMING_BARS)
     )
-    opening = F.when(F.col("open") > 0, F.col("open").cast("double"))
-    evidence = {"gap": F.lag(close).over(series) / opening, "steps": F.array(*steps)}
-    ratio = _nearest_ratio(F.col("gap"))
-    holds = F.forall(F.array_compact("steps"), lambda step: _is_near(step, ratio, LEVEL_TOLERANCE))
-    is_split = close.isNotNull() & _is_near(F.col("gap"), ratio, GAP_TOLERANCE) & holds
-    judged = bars.withColumns(evidence).withColumn("split_ratio", F.when(is_split, ratio))
-    return judged.drop(*evidence)
+    evidence = {
+        "gap": F.lag(close).over(series) - F.log("open"),
+        "steps": F.array(*steps),
+        "volume_before": volume.over(series.rowsBetween(-VOLUME_BARS, -1)),
+        "volume_after": volume.over(series.rowsBetween(0, VOLUME_BARS - 1)),
+    }
+    size = F.log("split_ratio")
+    tolerance = F.least(F.abs(size) / 2, F.lit(LEVEL_TOLERANCE))
+    holds = F.forall("steps", lambda step: F.abs(step - size) <= tolerance)
+    volume_follows = F.abs(F.col("volume_after") - F.col("volume_before") - size) <= tolerance
+    is_split = holds & ((F.abs(size) > math.log(1.9)) | volume_follows)
+    return (
+        bars.withColumns(evidence)
+        .withColumn("split_ratio", _customary_ratio(F.col("gap")))
+        .withColumn("split_ratio", F.when(is_split, F.col("split_ratio")))
+        .drop(*evidence)
+    )
 
 
 def adjust_for_splits(bars: DataFrame) -> DataFrame:
@@ -53,12 +74,11 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_ratio(gap: Column) -> Column:
-    """The closest of 3-for-2 and N-for-1, or of their reverse splits."""
-    size = F.greatest(gap, 1 / gap)
-    ratio = F.when(size < 1.75, 1.5).otherwise(F.rint(size))
-    return F.when(gap >= 1, ratio).otherwise(1 / ratio)
-
-
-def _is_near(value: Column, target: Column, tolerance: float) -> Column:
-    return F.abs(value / target - 1) <= tolerance
+def _customary_ratio(gap: Column) -> Column:
+    """The ratio that a logarithmic gap comes close to, if any. Small ones must be met closely."""
+    ratios = [*CUSTOMARY_RATIOS, *(1 / ratio for ratio in CUSTOMARY_RATIOS)]
+    matches = (
+        F.when(F.abs(gap - size) <= min(GAP_TOLERANCE, abs(size) / 10), float(ratio))
+        for ratio, size in zip(ratios, map(math.log, ratios), strict=True)
+    )
+    return F.coalesce(*matches)

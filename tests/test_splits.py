@@ -7,17 +7,17 @@ from tests.building import bar, day, loads, random_walk, series, values
 
 
 def test_planted_splits_are_found_and_undone():
-    closes, ratios = random_walk(5, 90), {20: 2, 45: 1.5, 70: 0.1}
+    closes, ratios = random_walk(5, 140), {20: 2, 45: 1.5, 70: 0.1, 95: 2.5, 120: 1.25}
     traded, factor = [], 1
     for n in reversed(range(len(closes))):
-        traded.append(bar("A", n, round(closes[n] * factor, 6), round(6000 / factor)))
+        traded.append(bar("A", n, round(closes[n] * factor, 6), round(60_000 / factor)))
         factor *= ratios.get(n, 1)
     rows = adjust_for_splits(loads(*traded)).orderBy("bar_date").collect()
     assert {row.bar_date: row.split_ratio for row in rows if row.split_ratio} == {
         day(n): ratio for n, ratio in ratios.items()
     }
     assert [float(row.close) for row in rows] == approx(closes)
-    assert {row.volume for row in rows} == {6000}
+    assert {row.volume for row in rows} == {60_000}
 
 
 def test_other_jumps_are_left_alone():
@@ -25,6 +25,9 @@ def test_other_jumps_are_left_alone():
         *series("GLITCH", [10, 10, 10, 100, 10, 10, 10]),
         *series("ZERO", [10, 10, 0, -5, 10, 10]),
         *series("ODD", [10, 10, 5.8, 5.8, 5.8]),
+        *series("NEWEST", [10, 10, 10, 10, 100]),
+        *series("COLLAPSE", [100, 100, 5.7, 5.7, 5.7]),
+        *series("WARNING", [10, 10, 8, 8, 8]),
         *series("CRASH", [10, 10]),
         bar("CRASH", 2, 5, open=10, high=10),
         bar("CRASH", 3, 5),
