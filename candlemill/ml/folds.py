@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.ordering import running_totals, short_running_totals
-from candlemill.session import materialize, small_frame
+from candlemill.session import small_frame, store_by
 
 BY_TICKER = ("ticker", "bar_date")
 BY_DATE = ("bar_date", "ticker")
@@ -46,10 +46,10 @@ class Split:
 
 
 class Folds:
-    """The folds of a training frame, which is stored once for all the passes over it."""
+    """The folds of a training frame, which is stored once, by year, for all passes over it."""
 
     def __init__(self, frame: DataFrame, plan: FoldPlan = FoldPlan()) -> None:
-        self.frame = materialize(frame)
+        self.frame = store_by(frame, "year")
         self.plan = plan
         self._years = self.frame.groupBy("year").agg(F.count("*"), F.sum("target")).collect()
 

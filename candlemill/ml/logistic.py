@@ -1,16 +1,16 @@
 """Ridge logistic regression on standardized features, as a yardstick for the trees.
 
-Pooled and per-ticker models are compared with each other, so both are solved to the same optimum
-by Newton's method. For a pooled model each step is one pass in which executors add up the
-gradient and Hessian; about five passes do what takes a quasi-Newton solver thirty.
+Pooled and per-ticker models are compared with each other, so both are solved to the optimum of the
+same objective. Spark ML fits the pooled ones. A ticker's few thousand rows are solved inside one
+task by Newton's method.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,28 +21,10 @@ from candlemill.session import side_by_side
 
 # The objective is the mean log loss plus PENALTY times the sum of squared weights.
 PENALTY = 0.005
+LOSS_TOLERANCE = 1e-15
 STEP_TOLERANCE = 1e-7
 MAX_STEPS = 200
 
-_N_TERMS = len(FEATURES) + 1
-
-
-@dataclass(frozen=True)
-class Scaling:
-    """Centres features and divides by their spread. A feature without spread becomes 0."""
-
-    means: np.ndarray
-    factors: np.ndarray
-
-    @classmethod
-    def of(cls, means: np.ndarray, spreads: np.ndarray) -> "Scaling":
-        return cls(means, np.divide(1, spreads, out=np.zeros(len(means)), where=spreads > 0))
-
-    def terms(self, rows: pd.DataFrame) -> np.ndarray:
-        """A column of ones for the intercept, then the standardized features."""
-        standardized = (rows[FEATURES].to_numpy() - self.means) * self.factors
-        return np.column_stack([np.ones(len(rows)), standardized])
-
 
 def pooled_scores(folds: Folds) -> DataFrame:
     """Score each fold's test rows with one model of all its training rows."""
@@ -92,25 +74,18 @@ def compare_with_own_models(folds: Folds, min_training_rows: int = 250) -> DataF
 def _fit_pooled(folds: Folds, test_year: int) -> Column:
     """Fit one fold and return its probability as an expression over the feature columns."""
     n_rows, n_up = folds.training_counts(test_year)
-    if n_up in (0, n_rows):
+    rows = folds.frame.where(folds.plan.trains_for(test_year))
+    has_spread = rows.agg(*map(varies, FEATURES)).first()
+    used = [name for name, spread in zip(FEATURES, has_spread, strict=True) if spread]
+    if n_up in (0, n_rows) or not used:
         return F.lit(n_up / n_rows)
-    rows = folds.frame.where(folds.plan.trains_for(test_year)).select(*FEATURES, "target")
-    spreads = (F.when(varies(name), F.stddev_samp(name)).otherwise(0) for name in FEATURES)
-    moments = rows.agg(F.array(*map(F.avg, FEATURES)), F.array(*spreads))
-    scaling = Scaling.of(*map(np.array, moments.first()))
-
-    def sums_at(weights: np.ndarray) -> np.ndarray:
-        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                sums = _loss_sums(scaling.terms(batch), batch["target"].to_numpy(), weights)
-                yield pd.DataFrame({"index": np.arange(len(sums)), "amount": sums})
-
-        totals = rows.mapInPandas(add_up, "index bigint, amount double").groupBy("index")
-        return np.array([total for _, total in sorted(totals.agg(F.sum("amount")).collect())])
-
-    intercept, *weights = _minimize(sums_at, n_rows).tolist()
-    slopes = zip(FEATURES, scaling.means.tolist(), (weights * scaling.factors).tolist())
-    margin = sum(((F.col(name) - mean) * slope for name, mean, slope in slopes), F.lit(intercept))
+    # Spark ML halves its penalty, and applies it to the weights of standardized features.
+    learner = LogisticRegression(
+        labelCol="target", regParam=2 * PENALTY, tol=LOSS_TOLERANCE, maxIter=MAX_STEPS
+    )
+    model = learner.fit(VectorAssembler(inputCols=used, outputCol="features").transform(rows))
+    slopes = zip(used, model.coefficients.toArray().tolist(), strict=True)
+    margin = sum((F.col(name) * slope for name, slope in slopes), F.lit(model.intercept))
     return 1 / (1 + F.exp(-margin))
 
 
@@ -118,39 +93,34 @@ def _fit_and_score(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
     features, target = train[FEATURES].to_numpy(), train["target"].to_numpy()
     if np.ptp(target) == 0:
         return np.full(len(test), float(target[0]))
-    spreads = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0, ddof=1), 0)
-    scaling = Scaling.of(features.mean(axis=0), spreads)
-    weights = _minimize(partial(_loss_sums, scaling.terms(train), target), len(train))
-    return _sigmoid(scaling.terms(test) @ weights)
+    spreads = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0, ddof=1), np.inf)
 
+    def terms(rows: pd.DataFrame) -> np.ndarray:
+        standardized = (rows[FEATURES].to_numpy() - features.mean(axis=0)) / spreads
+        return np.column_stack([np.ones(len(rows)), standardized])
 
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))
+    return _sigmoid(terms(test) @ _minimize(terms(train), target))
 
 
-def _loss_sums(terms: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The rows' summed log loss, its gradient and its Hessian, as one vector that adds up."""
-    margin = terms @ weights
-    p_up = _sigmoid(margin)
-    loss = np.sum(np.logaddexp(0, margin) - target * margin)
-    hessian = (terms.T * (p_up * (1 - p_up))) @ terms
-    return np.concatenate([[loss], terms.T @ (p_up - target), hessian.ravel()])
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margin))
 
 
-def _minimize(sums_at: Callable[[np.ndarray], np.ndarray], n_rows: int) -> np.ndarray:
+def _minimize(terms: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Newton's method, halving any step that raises the objective. The intercept comes first."""
-    ridge = 2 * PENALTY * (np.arange(_N_TERMS) > 0)
-    weights, step, least = np.zeros(_N_TERMS), np.zeros(_N_TERMS), np.inf
+    n_rows, n_terms = terms.shape
+    ridge = 2 * PENALTY * (np.arange(n_terms) > 0)
+    weights, step, least = np.zeros(n_terms), np.zeros(n_terms), np.inf
     for _ in range(MAX_STEPS):
         trial = weights + step
-        (loss,), gradient, hessian = np.split(sums_at(trial) / n_rows, [1, 1 + _N_TERMS])
-        objective = loss + ridge @ trial**2 / 2
+        margin = terms @ trial
+        objective = np.mean(np.logaddexp(0, margin) - target * margin) + ridge @ trial**2 / 2
         if objective > least and not np.isclose(objective, least, rtol=1e-10, atol=0):
             step /= 2
             continue
-        weights, least = trial, objective
-        curvature = hessian.reshape(_N_TERMS, _N_TERMS) + np.diag(ridge)
-        step = -np.linalg.solve(curvature, gradient + ridge * weights)
+        weights, least, p_up = trial, objective, _sigmoid(margin)
+        curvature = (terms.T * (p_up * (1 - p_up))) @ terms / n_rows + np.diag(ridge)
+        step = -np.linalg.solve(curvature, terms.T @ (p_up - target) / n_rows + ridge * weights)
         if np.abs(step).max() < STEP_TOLERANCE:
             return weights + step
     raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps.")

@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
     # A whole cycle generates more classes than the default cache holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table's few hundred partition folders are listed faster without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -81,6 +83,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, as Parquet partitioned by `column`, so that later reads can prune."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few report rows into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

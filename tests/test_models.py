@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -48,7 +49,9 @@ def test_a_planted_signal_is_learned(spark, folds, fit):
     fold = walk_forward.fold_metrics(folds, [fit]).first()
     assert fold.accuracy > 0.8 and fold.roc_auc > 0.8 and fold.lift > 0.25
     ranked = fit.model.importance(spark).orderBy("place").collect()
-    assert ranked[0].feature == FEATURES[0]
+    assert ranked[0].feature == FEATURES[0] and ranked[0].n_splits > 0
+    n_nodes = fit.model.trees.totalNumNodes
+    assert sum(row.n_splits for row in ranked) == (n_nodes - fit.best_round) / 2
     assert sum(row.importance for row in ranked) == approx(1)
     assert [row[1:3] for row in ranked if row.feature == FEATURES[-1]] == [(0, 0)]
 
@@ -60,6 +63,36 @@ def test_the_kept_trees_reproduce_the_best_loss(folds, fit):
     assert (len(losses), np.mean(losses)) == (200, approx(min(fit.losses)))
 
 
+def test_the_curve_lists_every_round_and_marks_the_best(spark, fit):
+    assert sorted(walk_forward.validation_curve(spark, fit).collect()) == [
+        (n, loss, loss == min(fit.losses), 800, 200) for n, loss in enumerate(fit.losses, 1)
+    ]
+
+
+def test_each_tree_is_grown_once_and_none_beyond_the_patience(folds, monkeypatch):
+    grown, grow = [], DecisionTreeRegressor.fit
+
+    def counted(learner, rows):
+        grown.append(grow(learner, rows))
+        return grown[-1]
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", counted)
+    (bold,) = walk_forward.fit_years(folds, [2024], replace(QUICK, learning_rate=1))
+    assert len(grown) == bold.best_round + QUICK.patience < QUICK.max_trees
+
+
+def test_even_the_first_tree_is_shrunk_by_the_learning_rate(folds):
+    def log_odds(rate: float) -> np.ndarray:
+        one_tree = replace(QUICK, learning_rate=rate, max_trees=1)
+        (fit,) = walk_forward.fit_years(folds, [2024], one_tree)
+        p_up = np.array(values(fit.model.score(folds.frame), "p_up"))
+        return np.log(p_up / (1 - p_up))
+
+    careful = log_odds(0.05)
+    assert log_odds(0.1) == approx(2 * careful)
+    assert 0.05 < np.abs(careful).max() <= 0.1 + 1e-12
+
+
 def test_test_rows_have_no_part_in_their_model(folds, fit):
     flipped = F.when(F.col("year") == 2024, 1 - F.col("target")).otherwise(F.col("target"))
     altered = Folds(folds.frame.withColumn("target", flipped))
@@ -100,6 +133,8 @@ def test_linear_models_reach_the_optimum(folds):
     own = _spark_ml_scores(folds.frame.where("ticker = 'A'"))
     assert compared[:4] == (2024, "A", 900, 450)
     assert compared.own_brier == approx(np.mean([(p - target) ** 2 for target, p in own]), abs=1e-6)
+    of_ticker = values(logistic.pooled_scores(folds).where("ticker = 'A'"), "target", "p_up")
+    assert compared.pooled_brier == approx(np.mean([(p - target) ** 2 for target, p in of_ticker]))
 
 
 def test_with_one_class_the_linear_model_answers_that_class():
