@@ -4,20 +4,29 @@ Left to itself, `from_json` ignores whatever follows the first value, passes unq
 through a double, keeps both copies of a repeated map key and returns parts of a broken value.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
+_UNLIMITED = dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1))
+_STRICT = _UNLIMITED | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
 
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _UNQUOTED_FRACTION = r":\s*+-?\d++[.eE]"
 _NEXT_UNQUOTED_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
-_START_OF_QUOTED_JSON = r'"(?=(?: |\\[nrt])*+[{\[])'
+_START_OF_QUOTED_JSON = r'"(?=(?: |\\[nrt])*+[{\[])(?!(?:[^"\\]++|\\.)*+"\s*+:)'
+
+# No option lifts the parser's limit on the length of a key, so keys are cut to this length.
+_MAX_KEY = 10_000
+_CHAR = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_NO_LONG_KEY = rf'[^"]++|"{_CHAR}{{0,{_MAX_KEY}}}+"|"{_CHAR}*+"(?!\s*+:)'
+_NEXT_LONG_KEY = rf'\G((?:{_NO_LONG_KEY})*+"{_CHAR}{{{_MAX_KEY}}}+){_CHAR}++"'
 
 
 def text_fields(*names: str) -> str:
@@ -25,13 +34,24 @@ def text_fields(*names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def read_object(text: Column, fields: str) -> Column:
+def with_short_keys(text: Column) -> Column:
+    """Cut keys that are too long for the parser. Text that was not JSON does not become JSON."""
+    return F.regexp_replace(text, _NEXT_LONG_KEY, '$1"')
+
+
+def read_object(text: Column, fields: str, exact: Sequence[str]) -> Column:
     """Read an object in a single pass; null if that could not be done without error or rounding.
 
-    A checksum is put after the text. It comes out second only if the text is exactly one value.
+    Fractions under the keys in `exact` are quoted first, so that they keep every digit. A checksum
+    is put after the text. It comes out second only if the text is exactly one value.
     """
+    keys = "|".join(map(re.escape, exact))
+    quoted = F.regexp_replace(text, rf'("(?:{keys})"\s*+:\s*+)({_FRACTION})', '$1"$2"')
+    all_quoted = given(quoted, lambda rest: F.when(~rest.rlike(_UNQUOTED_FRACTION), rest))
+    readable = F.when(text.rlike(_UNQUOTED_FRACTION), all_quoted).otherwise(text)
+
     checksum = F.xxhash64(text)
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), checksum, F.lit("}]}"))
+    enclosed = F.concat(F.lit('{"items":['), readable, F.lit(',{"_end":'), checksum, F.lit("}]}"))
     schema = f"items array<struct<{fields}, _end bigint>>, error string"
     parsed = F.from_json(enclosed, schema, _STRICT)
 
@@ -39,7 +59,7 @@ def read_object(text: Column, fields: str) -> Column:
         is_whole = result["error"].isNull() & (F.get(result["items"], 1)["_end"] == checksum)
         return F.when(is_whole, F.get(result["items"], 0))
 
-    return F.when(~text.rlike(_UNQUOTED_FRACTION), _given(parsed, first_item))
+    return given(parsed, first_item)
 
 
 def is_json(text: Column) -> Column:
@@ -49,39 +69,67 @@ def is_json(text: Column) -> Column:
     return F.get(F.from_json(enclosed, "array<string>", _STRICT), 1).eqNullSafe(checksum)
 
 
-def read_members(text: Column, *names: str) -> Column:
-    """The last copy of each named member of valid JSON, as text that can be read further.
+def with_exact_values(text: Column) -> Column:
+    """Valid JSON rewritten so that its values can be read as text and then read further.
 
     Numbers are quoted so that they keep every digit, and a string that looks like an object or a
     list is marked so that it cannot pass for one.
     """
     marked = F.regexp_replace(text, _START_OF_QUOTED_JSON, '"!')
-    exact = F.regexp_replace(marked, _NEXT_UNQUOTED_NUMBER, '$1"$2"')
-    return F.from_json(exact, text_fields(*names))
+    return F.regexp_replace(marked, _NEXT_UNQUOTED_NUMBER, '$1"$2"')
 
 
-def read_entries(member: Column, fields: str) -> Column:
-    """An object of objects as `(key, value)` entries in key order, with each key's last copy."""
+def read(text: Column, schema: str) -> Column:
+    """`from_json` without limits on the size of values."""
+    return F.from_json(text, schema, _UNLIMITED)
+
+
+def read_members(text: Column, *names: str) -> Column:
+    """The last copy of each named member of valid JSON, as text that can be read further."""
+    return read(with_exact_values(text), text_fields(*names))
+
+
+def read_pairs(member: Column) -> Column:
+    """An object as `(key, value)` texts in written order, repeated keys included."""
+    return F.map_entries(read(member, "map<string, string>"))
 
-    def numbered(entry: Column, position: Column) -> Column:
-        return F.struct(entry["key"].alias("key"), position, entry["value"].alias("text"))
 
-    def last_copies(ordered: Column) -> Column:
+def read_items(member: Column) -> Column:
+    """The elements of a list, as text."""
+    return read(member, "array<string>")
+
+
+def last_pair(pairs: Column, key: str | Column) -> Column:
+    """The last of `read_pairs` that has the key; null if none has."""
+    return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))
+
+
+def last_copies(member: Column) -> Column:
+    """An object as `(key, value)` texts in key order, with each key's last copy."""
+
+    def numbered(pair: Column, position: Column) -> Column:
+        return F.struct(pair["key"].alias("key"), position, pair.alias("pair"))
+
+    def last_ones(ordered: Column) -> Column:
         return F.filter(ordered, lambda e, i: ~e["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
 
-    def read(entry: Column) -> Column:
-        value = F.from_json(entry["text"], fields)
-        return F.struct(entry["key"].alias("key"), value.alias("value"))
+    return given(F.sort_array(F.transform(read_pairs(member), numbered)), last_ones)["pair"]
+
+
+def read_entries(member: Column, fields: str) -> Column:
+    """An object of objects as `(key, value)` entries in key order, with each key's last copy."""
+
+    def entry(pair: Column) -> Column:
+        return F.struct(pair["key"].alias("key"), read(pair["value"], fields).alias("value"))
 
-    entries = F.transform(F.map_entries(F.from_json(member, "map<string, string>")), numbered)
-    return F.transform(_given(F.sort_array(entries), last_copies), read)
+    return F.transform(last_copies(member), entry)
 
 
 def read_elements(member: Column, fields: str) -> Column:
     """A list of objects, where an element of another type has only null fields."""
-    return F.transform(F.from_json(member, "array<string>"), lambda item: F.from_json(item, fields))
+    return F.transform(read_items(member), lambda item: read(item, fields))
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, computing the value once however often it is used."""
     return F.transform(F.array(value), use)[0]

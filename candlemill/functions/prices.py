@@ -7,6 +7,7 @@ from candlemill.schemas import PRICE_TYPE
 
 TICKS_PER_UNIT = 1_000_000
 
+_BEYOND_ANY_PRICE = 1e13
 _PLAIN_DIGITS = r"^[-.0-9]*+\z"
 _DECIMAL = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 _INTEGER = r"^\s*+[+-]?\d++\s*+\z"
@@ -29,8 +30,9 @@ def is_finite(value: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """Round decimal text to a price, halves away from zero; null if it is no number or too big."""
-    # The decimal cast refuses 0e50 and fails the task on 1e-2000000000; both are zero.
-    number = F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    # The decimal cast refuses 0e50, and fails the whole task on an exponent near two billion.
+    size = F.abs(text.try_cast("double"))
+    number = F.when(size == 0, "0").when(size < _BEYOND_ANY_PRICE, text)
     return F.when(is_decimal_text(text), number.try_cast(PRICE_TYPE))
 
 
@@ -41,14 +43,24 @@ def parse_prices(texts: Column) -> Column:
     return F.when(is_plain, at_once).otherwise(F.transform(texts, parse_price))
 
 
+def parse_volumes(texts: Column) -> Column:
+    """An array of integer texts as volumes. The cast alone would also trim control characters."""
+    is_plain = F.array_join(texts, "").rlike(_PLAIN_DIGITS)
+    integers = F.transform(texts, lambda text: F.when(is_integer_text(text), text))
+    return F.when(is_plain, texts).otherwise(integers).try_cast("array<bigint>")
+
+
 def shortest_text(value: Column) -> Column:
     """The shortest decimal text that reads back as the same finite, non-null double.
 
     A cast prints 5e22 as 4.9999999999999996E22 before Java 19. Jackson, which ships with Spark,
-    has the corrected algorithm on every JVM.
+    has the corrected algorithm on every JVM. It is not needed up to 15 digits, since no two texts
+    that short give the same double.
     """
     formatter = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    return F.java_method(formatter, F.lit("toString"), value, F.lit(True))
+    printed = value.cast("string")
+    corrected = F.java_method(formatter, F.lit("toString"), value, F.lit(True))
+    return F.when(printed.rlike(r"^-?[.\d]{1,16}\z"), printed).otherwise(corrected)
 
 
 def ticks(price: Column) -> Column:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from candlemill.functions import json_text
 from candlemill.functions.dates import parse_iso_date
 from candlemill.functions.paths import is_payload_path, path_ticker
-from candlemill.functions.prices import is_decimal_text, is_integer_text, parse_prices
+from candlemill.functions.prices import (
+    is_decimal_text,
+    is_integer_text,
+    parse_prices,
+    parse_volumes,
+)
 from candlemill.operators.keys import greatest_per_key
 from candlemill.schemas import DAILY_SOURCE, HISTORY_SOURCE, KEY, MAX_TICKER_LENGTH, PRICES, VALUES
 
@@ -34,59 +39,60 @@ _LISTED_SHAPE = f"source string, last_refreshed string, bars array<struct<{_LIST
 _NOTICES = ", ".join(f"{name} variant" for name in RATE_LIMIT_NOTICES)
 
 
-def parse_documents(rows: DataFrame) -> DataFrame:
-    """Add what the bytes in `content` turn out to hold.
+def parse_documents(rows: DataFrame, only: Column | bool = True) -> DataFrame:
+    """Add what the bytes in `content` turn out to hold, parsing them `only` where that is true.
 
     The new columns are `is_json`, `source` (the detected shape), `has_notice`, `symbol`,
-    `last_refreshed`, `bars`, `well_formed` and `bad_bar`: the first bar that the bar table cannot
-    hold, as written.
+    `last_refreshed`, `bars`, `well_formed`, `fault` (the first faulty header field or bar) and
+    `bad_bar`: the first bar that the bar table cannot hold, as written.
     """
+    text = F.when(F.lit(only), F.try_validate_utf8(F.col("content").cast("string")))
     opened = (
-        rows.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
+        rows.withColumn("text", text)
         .withColumn("document", _document())
         .transform(_evaluate_once, _parts())
     )
     typed = opened.withColumns(_header() | _declared_values()).withColumn("bars", _typed_bars())
     judged = _evaluate_once(typed, _verdict())
     found = ["is_json", "source", "has_notice", "symbol", "last_refreshed", "bars"]
-    return judged.select(*rows.columns, *found, "well_formed", "bad_bar")
+    return judged.select(*rows.columns, *found, "well_formed", "fault", "bad_bar")
 
 
-def parse_payloads(files: DataFrame) -> DataFrame:
-    """Validate each `.json` file of the raw store.
-
-    One row per payload: `blob_path`, `ticker`, `source`, `outcome` and `bad_bar`, and for the
-    outcome `ok` also `symbol`, `last_refreshed` and `bars`.
-    """
+def judge_payloads(files: DataFrame) -> DataFrame:
+    """`parse_documents` of each `.json` file, with its `ticker` and `outcome`."""
     path = F.col("blob_path")
     ticker = path_ticker(path)
     ticker_fits = (F.length(ticker) <= MAX_TICKER_LENGTH) | (F.size("bars") == 0)
     outcome = (
-        F.when(~F.col("is_json"), "invalid_json")
+        F.when(F.isnull("content"), "unreadable")
+        .when(~F.col("is_json"), "invalid_json")
         .when(F.isnull("source"), "unknown_shape")
         .when(~F.col("well_formed"), "malformed")
         .when(F.isnotnull("bad_bar") | ~ticker_fits, "out_of_range")
         .otherwise("ok")
     )
-    contents = ("symbol", "last_refreshed", "bars")
-    return (
-        parse_documents(files.where(is_payload_path(path)).select(path, "content"))
-        .withColumn("outcome", outcome)
-        .select(
-            path,
-            ticker.alias("ticker"),
-            "source",
-            "outcome",
-            "bad_bar",
-            *(F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in contents),
-        )
+    documents = parse_documents(files.where(is_payload_path(path)).select(path, "content"))
+    return documents.withColumns({"ticker": ticker, "outcome": outcome})
+
+
+def parse_payloads(files: DataFrame) -> DataFrame:
+    """Validate each `.json` file of the raw store.
+
+    One row per payload: `blob_path`, `ticker`, `source`, `outcome`, `fault` and `bad_bar`, and for
+    the outcome `ok` also `symbol`, `last_refreshed` and `bars`.
+    """
+    contents = (
+        F.when(F.col("outcome") == "ok", F.col(name)).alias(name)
+        for name in ("symbol", "last_refreshed", "bars")
     )
+    verdict = ["blob_path", "ticker", "source", "outcome", "fault", "bad_bar"]
+    return judge_payloads(files).select(*verdict, *contents)
 
 
 def payload_outcomes(payloads: DataFrame) -> DataFrame:
     """Parsed payloads with the number of their bars in place of the bars."""
-    contents = F.array_size("bars").alias("n_bars"), "last_refreshed"
-    return payloads.select("blob_path", "ticker", "source", "outcome", *contents, "bad_bar")
+    contents = F.array_size("bars").alias("n_bars"), "last_refreshed", "fault", "bad_bar"
+    return payloads.select("blob_path", "ticker", "source", "outcome", *contents)
 
 
 def payload_bars(payloads: DataFrame) -> DataFrame:
@@ -120,21 +126,24 @@ def _holds(condition: Column) -> Column:
 # The expressions are cached, as building them anew would add a second to every streamed batch.
 @cache
 def _document() -> Column:
-    return json_text.read_object(F.col("text"), f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}")
+    fields = f"{_KEYED_SHAPE}, {_LISTED_SHAPE}, {_NOTICES}"
+    return json_text.read_object(F.col("text"), fields, exact=[*SERIES_FIELDS, *VALUES])
 
 
 @cache
 def _parts() -> Column:
     """The header and bars of both shapes as written; null if the text is not JSON."""
     text = F.col("text")
-    return F.coalesce(_regular_parts(F.col("document"), text), _parts_one_by_one(text))
+    irregular = json_text.given(json_text.with_short_keys(text), _parts_one_by_one)
+    return F.coalesce(_regular_parts(F.col("document"), text), irregular)
 
 
 def _regular_parts(document: Column, text: Column) -> Column:
     """The parts of a document read in one pass; null for a repeated date or a null series."""
     series = document[SERIES]
     has_distinct_dates = F.size(F.array_distinct(F.map_keys(series))) == F.size(series)
-    is_regular = F.when(series.isNull(), ~text.contains(SERIES)).otherwise(has_distinct_dates)
+    may_name_series = text.contains(SERIES) | text.contains("\\u00")
+    is_regular = F.when(series.isNull(), ~may_name_series).otherwise(has_distinct_dates)
     parts = _struct(
         is_json=F.lit(True),
         is_keyed=series.isNotNull(),
@@ -150,14 +159,14 @@ def _regular_parts(document: Column, text: Column) -> Column:
 
 def _parts_one_by_one(text: Column) -> Column:
     """The same parts of any other text, read so that one of the wrong type spoils no other."""
-    keys = F.json_object_keys(text)
+    keys = json_text.read_pairs(text)["key"]
     members = json_text.read_members(text, META, SERIES, "source", "last_refreshed", "bars")
-    meta_as_written = F.from_json(text, json_text.text_fields(META))[META]
+    meta_as_written = json_text.read(text, json_text.text_fields(META))[META]
     parts = _struct(
         is_json=F.lit(True),
         is_keyed=F.array_contains(keys, SERIES),
         has_notice=F.arrays_overlap(keys, F.lit(RATE_LIMIT_NOTICES)),
-        meta=F.when(members[META].startswith("{"), F.from_json(meta_as_written, _META_FIELDS)),
+        meta=F.when(members[META].startswith("{"), json_text.read(meta_as_written, _META_FIELDS)),
         keyed=json_text.read_entries(members[SERIES], _KEYED_BAR),
         source=members["source"],
         last_refreshed=members["last_refreshed"],
@@ -173,13 +182,21 @@ def _header() -> dict[str, Column]:
     last_refreshed = parse_iso_date(declared)
     is_listed = F.col("source") == HISTORY_SOURCE
     has_symbol = F.schema_of_variant(meta[SYMBOL]) == "STRING"
+    undated = last_refreshed.isNull()
+    keyed_fault = (
+        F.when(meta.isNull(), META)
+        .when(~_holds(has_symbol), SYMBOL)
+        .when(undated, LAST_REFRESHED)
+        .when(F.isnull("keyed"), SERIES)
+    )
+    listed_fault = F.when(undated, "last_refreshed").when(F.isnull("listed"), "bars")
     return {
         "is_json": _holds(F.col("is_json")),
         "has_notice": _holds(F.col("has_notice")),
         "source": F.when(is_keyed, DAILY_SOURCE).when(is_listed, HISTORY_SOURCE),
-        "symbol": meta[SYMBOL].try_cast("string"),
+        "symbol": F.when(has_symbol, meta[SYMBOL].try_cast("string")),
         "last_refreshed": last_refreshed,
-        "has_header": _holds(last_refreshed.isNotNull() & (~is_keyed | has_symbol)),
+        "header_fault": F.when(is_keyed, keyed_fault).when(is_listed, listed_fault),
     }
 
 
@@ -199,7 +216,7 @@ def _typed_bars() -> Column:
     return F.arrays_zip(
         F.transform("date", parse_iso_date).alias("bar_date"),
         *(parse_prices(F.col(name)).alias(name) for name in PRICES),
-        F.col("volume").try_cast("array<bigint>").alias("volume"),
+        parse_volumes(F.col("volume")).alias("volume"),
     )
 
 
@@ -208,8 +225,10 @@ def _verdict() -> Column:
     """Only a payload with a value that failed to convert is searched for the cause."""
     fits = _holds(F.forall("bars", _is_complete))
     first_unfit = F.array_position(F.transform("bars", _is_complete), False).cast("int") - 1
+    entry = F.coalesce(F.get("keyed.key", first_unfit), first_unfit.cast("string"))
     return _struct(
-        well_formed=F.col("has_header") & (fits | _is_well_written()),
+        well_formed=F.isnotnull("source") & F.isnull("header_fault") & (fits | _is_well_written()),
+        fault=F.coalesce("header_fault", F.when(~fits, F.concat(F.lit("bar "), entry))),
         bad_bar=F.when(~fits, F.to_json(F.get(F.arrays_zip("date", *VALUES), first_unfit))),
     )
 

@@ -23,7 +23,7 @@ def ingest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid daily answers and report on each run and ticker."""
     warehouse = Warehouse.scratch(spark)
     ingest.ingest_daily(warehouse, read_input(spark, data_dir, "daily_responses"))
-    return warehouse.ingest_log.read().drop("status", "bad_bar")
+    return warehouse.ingest_log.read().drop("status", "fault", "bad_bar")
 
 
 def raw_land_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def raw_land_history(spark: SparkSession, data_dir: str) -> DataFrame:
     _backfill(warehouse, data_dir)
     histories = warehouse.raw_store.read().where(path_area(F.col("blob_path")) == "historical")
     actions = landing_actions(histories, before).select("blob_path", "action")
-    outcomes = payload_outcomes(parse_payloads(spread(histories))).drop("bad_bar")
+    outcomes = payload_outcomes(parse_payloads(spread(histories))).drop("fault", "bad_bar")
     return actions.join(outcomes, "blob_path")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators import audits, payloads, quality, raw_store, staging
+from candlemill.operators import audits, faults, payloads, quality, raw_store, staging
 from candlemill.plans import load
 from candlemill.queries.inputs import read_silver
 from candlemill.schemas import DAILY_SOURCE, HISTORY_SOURCE, KEY, VALUES
@@ -15,7 +15,12 @@ from candlemill.streaming.ingest import load_arrivals
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's shape and outcome; the failed ones are quarantined."""
     files = read_input(spark, data_dir, "raw_payloads")
-    return load.check_payloads(Warehouse.scratch(spark), files).items.drop("bad_bar")
+    return load.check_payloads(Warehouse.scratch(spark), files).items.drop("fault", "bad_bar")
+
+
+def payload_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header field and bar value for which a payload is refused."""
+    return faults.payload_faults(spread(read_input(spark, data_dir, "raw_payloads")))
 
 
 def parse_keyed_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from candlemill.operators.faults import payload_faults
 from candlemill.operators.payloads import parse_payloads, payload_bars, winning_bars
 from tests.building import day, keyed_payload, listed_payload, payload_files, values
 
@@ -25,6 +26,10 @@ OUTCOMES = {
     "bad copy of a date first": (KEYED.replace(SERIES, SERIES + b'"2025-01-01": 1,'), "ok"),
     "bad copy of a field first": (b'{"bars": 7,' + LISTED[1:], "ok"),
     "negative values": (LISTED.replace(b'"11"', b"-11").replace(b"100", b"-100"), "ok"),
+    "huge extra number": (b'{"x": ' + b"7" * 1200 + b"," + KEYED[1:], "ok"),
+    "huge extra fraction": (b'{"x": 0.' + b"7" * 1200 + b"," + KEYED[1:], "ok"),
+    "huge extra key": (b'{"' + b"k\\n" * 30_000 + b'": 1,' + LISTED[1:], "ok"),
+    "huge broken key": (b'{"' + b"k" * 60_000 + b'\\x": 1,' + LISTED[1:], "invalid_json"),
     "empty": (b"", "invalid_json"),
     "html": (b"<html>Bad gateway</html>", "invalid_json"),
     "cut off": (KEYED[:-1], "invalid_json"),
@@ -40,6 +45,8 @@ OUTCOMES = {
     "list of payloads": (b"[" + LISTED + b"]", "unknown_shape"),
     "null": (b"null", "unknown_shape"),
     "null series": (b'{"Time Series (Daily)": null,' + LISTED[1:], "malformed"),
+    "escaped series key": (b'{"Time Series \\u0028Daily)": null}', "malformed"),
+    "control after a volume": (KEYED.replace(b'"100"', b'"5\\u0000"'), "malformed"),
     "series as text": (KEYED.split(SERIES)[0] + b'"Time Series (Daily)": "{}"}', "malformed"),
     "no symbol": (KEYED.replace(b"2. Symbol", b"Symbol"), "malformed"),
     "numeric symbol": (KEYED.replace(b'"INSIDE"', b"7.5"), "malformed"),
@@ -55,6 +62,8 @@ OUTCOMES = {
     "too big and malformed": (listed_payload((0, "1e12"), (1, "n/a")), "malformed"),
     "price too big": (listed_payload((0, "999999999999.9999995")), "out_of_range"),
     "price beyond any double": (LISTED.replace(b'"11"', b"1e400"), "out_of_range"),
+    "keyed price of endless size": (keyed_payload({0: "1e2147483647"}), "out_of_range"),
+    "listed price of endless size": (LISTED.replace(b'"11"', b"1e2147483647"), "out_of_range"),
     "volume too big": (LISTED.replace(b"100", b"9223372036854775808"), "out_of_range"),
 }
 
@@ -207,3 +216,48 @@ def test_a_very_large_irregular_payload_is_read_whole():
     content = b'{"note":' + note + b"," + listed_payload(*closes).replace(b'"X"', b"1.25")[1:]
     bars = payload_bars(parse_payloads(payload_files({"A.json": content})))
     assert values(bars.groupBy("close").count(), "close", "count") == [(1.25, 20_000)]
+
+
+def test_every_fault_of_a_refused_payload_is_named():
+    broken_bars = LISTED.replace(b'"open": "11", ', b"").replace(b'"12.5"', b"null", 1)
+    faults = {
+        b"": [("file", "", "", "invalid_json")],
+        b"7": [("file", "", "", "unknown_shape")],
+        b'{"Time Series (Daily)": "{}"}': [
+            ("header", "", "Meta Data", "missing"),
+            ("header", "", "Time Series (Daily)", "invalid"),
+        ],
+        KEYED.replace(b'"INSIDE"', b"7").replace(b"3. Last", b"Last"): [
+            ("header", "", "2. Symbol", "invalid"),
+            ("header", "", "3. Last Refreshed", "missing"),
+        ],
+        KEYED.replace(SERIES, SERIES + b'"2025-01-01": 1, " [x": "{}",'): [
+            ("bar", " [x", "", "invalid"),
+            ("bar", " [x", "date", "invalid"),
+        ],
+        broken_bars.replace(b"[", b"[null,").replace(b"100", b"9" * 30): [
+            ("bar", "0", "", "invalid"),
+            ("bar", "1", "open", "missing"),
+            ("bar", "2", "open", "invalid"),
+        ],
+        KEYED.replace(b'"11"', b"1e12", 1).replace(b'"100"', b"9" * 30, 1): [
+            ("bar", "2025-01-01", "1. open", "out_of_range"),
+            ("bar", "2025-01-02", "5. volume", "out_of_range"),
+            ("file", "", "ticker", "out_of_range"),
+        ],
+    }
+    files = {f"{n}/ELEVENCHARS.json": content for n, content in enumerate(faults)}
+    found = payload_faults(payload_files(files | {"A.json": KEYED}))
+    expected = [(path, *fault) for path, content in files.items() for fault in faults[content]]
+    assert values(found, *found.columns) == expected
+
+
+def test_exactly_the_refused_payloads_have_faults_and_the_quarantine_names_one():
+    chance = random.Random(8)
+    files = payload_files({f"{n}/A.json": _damaged(chance) for n in range(1500)})
+    named = {}
+    for path, scope, entry, field, _ in payload_faults(files).collect():
+        named.setdefault(path, set()).add(f"bar {entry}" if scope == "bar" else field or None)
+    refused = dict(values(parse_payloads(files).where("outcome != 'ok'"), "blob_path", "fault"))
+    assert named.keys() == refused.keys()
+    assert [(path, fault) for path, fault in refused.items() if fault not in named[path]] == []
