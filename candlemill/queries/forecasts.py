@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.ml import calibration, forecasts, metrics
+from candlemill.ml import backtest, calibration, forecasts, metrics
 from candlemill.ml.dataset import training_frame
 from candlemill.ml.folds import FoldPlan
 from candlemill.queries.inputs import read_gold, read_silver
@@ -51,6 +51,12 @@ def forecast_recalibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.isotonic_calibration(forecast_outcomes(spark, data_dir), ["model"])
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily return, growth, drawdown and turnover of trading each model's timely forecasts."""
+    logged = read_input(spark, data_dir, "outside_forecasts")
+    return backtest.backtest(backtest.timely_outcomes(logged, read_silver(spark, data_dir)))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's estimated ROC AUC per month."""
     month = F.trunc("bar_date", "month")

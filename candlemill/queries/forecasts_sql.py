@@ -3,6 +3,45 @@
 from candlemill.queries.bars_sql import SILVER_BARS
 from candlemill.queries.training_sql import TRAINING_FRAME
 
+BACKTEST = f"""
+with moves as (
+    select ticker, bar_date, close, lead(close) over series as next_close,
+        lead(bar_date) over series as next_date
+    from ({SILVER_BARS}) window series as (partition by ticker order by bar_date)
+),
+timely as (
+    select model, ticker, bar_date, p_up > 0.5 as held,
+        (next_close::decimal(19, 6) - close)::double / close::double as gain
+    from outside_forecasts join moves using (ticker, bar_date)
+    where isfinite(p_up) and p_up between 0 and 1 and scored_at::date < next_date
+        and close > 0 and next_close > 0
+    qualify row_number() over (
+        partition by model, ticker, bar_date order by scored_at desc, p_up desc) = 1
+),
+days as (
+    select model, bar_date, count(*) as n_scored, count(*) filter (held) as n_held,
+        coalesce(avg(gain) filter (held), 0) as strategy_return, avg(gain) as benchmark_return,
+        row_number() over (partition by model order by bar_date) as day_no
+    from timely group by model, bar_date
+),
+changes as (
+    select model, day_no + later as day_no, ticker, abs(sum((1 - 2 * later) / n_held)) as change
+    from timely join days using (model, bar_date), (values (0), (1)) as steps(later)
+    where held group by all
+),
+grown as (
+    select *, product(1 + strategy_return) over so_far as equity,
+        product(1 + benchmark_return) over so_far as benchmark_equity
+    from days window so_far as (partition by model order by bar_date)
+)
+select * exclude (day_no, traded),
+    1 - equity / greatest(1, max(equity) over (partition by model order by bar_date)) as drawdown,
+    coalesce(traded, 0) as turnover
+from grown
+left join (select model, day_no, sum(change) as traded from changes group by all)
+    using (model, day_no)
+"""
+
 FORECAST_OUTCOMES = f"""
 with latest as (
     select * from outside_forecasts
