@@ -81,12 +81,23 @@ class Commands:
         """Replay payloads, by default the whole raw store, into the bar table."""
         return load.load_payloads(self.warehouse, self._payloads()).success
 
+    def update(self) -> bool:
+        """Load what is new in the raw store or a folder, and refresh what that reaches."""
+        warehouse, folder = self.warehouse, self.options.folder
+        report = load.load_new_files(warehouse, folder) if folder else load.load_landed(warehouse)
+        build.catch_up(warehouse)
+        return report.success
+
+    def daily(self) -> bool:
+        """Run one incremental cycle: ingest, then update."""
+        reports = refresh.daily_cycle(self.warehouse, self._read("responses"))
+        return all(report.success for report in reports)
+
     def upsert(self) -> bool:
         """Apply staged batches to the bar table, each whole or not at all."""
         applied = load.apply_batches(self.warehouse, self._read("staged"))
         if self.options.refresh_gold:
-            self.warehouse.silver.upsert(applied.written)
-            build.refresh_gold(self.warehouse, self.warehouse.bars, applied.written)
+            build.catch_up(self.warehouse)
         return applied.success
 
     def build(self) -> bool:
@@ -116,7 +127,11 @@ class Commands:
     def stream(self) -> bool:
         """Keep tables current from arriving files. Without --every, catch up and end."""
         make_job, inputs = STREAMS[self.options.job]
-        make_job(self.warehouse, *map(self._follow, inputs)).run(self.options.every)
+        if folder := getattr(self.options, "folder", None):
+            job = ingest_streams.load_folder(self.warehouse, folder)
+        else:
+            job = make_job(self.warehouse, *map(self._follow, inputs))
+        job.run(self.options.every)
         return True
 
     def query(self) -> bool:
@@ -133,8 +148,6 @@ class Commands:
 
     def _follow(self, option: str) -> DataFrame:
         path, files_per_batch = getattr(self.options, option), self.options.files_per_batch
-        if path is None:
-            return raw_folder.stream_payload_files(self.spark, self.options.folder, files_per_batch)
         return stream_parquet(self.spark, path, INPUT_OPTIONS[option], files_per_batch)
 
     def _payloads(self) -> DataFrame:
@@ -162,6 +175,10 @@ def _parser() -> argparse.ArgumentParser:
         job = _add_job_options(command(run), "payloads", required=source_required)
         job.add_argument("--prefix", default="", help="only the paths that start with this text")
 
+    job = _add_job_options(command(Commands.update))
+    job.add_argument("--folder", help="root of a tree of .json payload files")
+    _add_job_options(command(Commands.daily), "responses")
+
     job = _add_job_options(command(Commands.upsert), "staged")
     job.add_argument("--refresh-gold", action="store_true", help="also update silver and gold")
 

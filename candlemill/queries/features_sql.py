@@ -1,8 +1,8 @@
 """DuckDB statements of the results in `features`."""
 
 from candlemill.queries.bars_sql import LATEST_LOAD_FIRST, SILVER_BARS
-from candlemill.queries.ingestion_sql import BACKFILL_DOCUMENTS, STORE_AFTER_INGEST
-from candlemill.queries.loading_sql import ACCEPTED_BARS, UPSERTED_BARS, replay_of
+from candlemill.queries.ingestion_sql import BACKFILL_DOCUMENTS, LANDED_EACH_DAY, STORE_AFTER_INGEST
+from candlemill.queries.loading_sql import ACCEPTED_BARS, UPSERTED_BARS, bars_in, replay_of
 from candlemill.schemas import FEATURES
 
 FEATURE_LIST = ", ".join(FEATURES)
@@ -94,6 +94,24 @@ select * from ({SILVER_BARS}) anti join replayed using (ticker, bar_date)
 
 FEATURES_AFTER_CYCLE = _features_of(_BARS_AFTER_CYCLE, "source")
 
+# Each landing is parsed under its own path, which begins with the ten characters of its date.
+_ALL_LANDINGS = f"""
+select run_date || '/' || blob_path as blob_path, content from ({LANDED_EACH_DAY})
+union all
+select '----------/' || blob_path, content from raw_payloads
+"""
+_BARS_AFTER_DAILY_CYCLES = f"""
+select * from (
+    select * replace (blob_path[12:] as blob_path), try_cast(blob_path[:10] as date) as loaded_on
+    from ({bars_in(_ALL_LANDINGS)})
+)
+qualify row_number() over (
+    partition by ticker, bar_date order by blob_path desc, loaded_on desc nulls last, bar_no desc
+) = 1
+"""
+
+FEATURES_AFTER_DAILY_CYCLES = _features_of(_BARS_AFTER_DAILY_CYCLES, "blob_path", "loaded_on")
+
 _MARKED_UPSERT = f"""
 select bars.*, batch_id
 from ({UPSERTED_BARS}) as bars left join ({ACCEPTED_BARS}) using (ticker, bar_date)

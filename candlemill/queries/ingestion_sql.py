@@ -55,6 +55,12 @@ select blob_path, response_id, coalesce(landed.content, stored.content) as conte
 from ({_landed(_DECIDED)}) as landed full join raw_payloads as stored using (blob_path)
 """
 
+LANDED_EACH_DAY = f"""
+select run_date, blob_path, content from ({_DECIDED})
+where outcome = 'ok'
+qualify row_number() over (partition by run_date, blob_path {_LAST_FETCHED_FIRST}) = 1
+"""
+
 STORE_CHANGES = f"""
 select blob_path, action, response_id, octet_length(content) as n_bytes, sha256(content) as sha256
 from ({STORE_AFTER_INGEST})

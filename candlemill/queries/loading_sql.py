@@ -81,7 +81,8 @@ from ({_payloads_in(store)})
 """
 
 
-def _bars_in(store: str) -> str:
+def bars_in(store: str) -> str:
+    """Every bar of the valid payloads of `store`."""
     return f"""
 select blob_path, ticker, source, symbol, last_refreshed,
     (generate_subscripts(bars, 1) - 1)::int as bar_no, unnest(bars, recursive := true)
@@ -94,7 +95,7 @@ def replay_of(store: str) -> str:
     """The bars left by loading every payload of `store` in path order."""
     return f"""
 select ticker, bar_date, {_VALUES}, source, blob_path
-from ({_bars_in(store)})
+from ({bars_in(store)})
 qualify row_number() over (partition by ticker, bar_date order by blob_path desc, bar_no desc) = 1
 """
 
@@ -117,13 +118,13 @@ group by area, outcome
 
 KEYED_PAYLOAD_BARS = f"""
 select blob_path, bar_date, ticker, symbol, last_refreshed, {_VALUES}
-from ({_bars_in(_STORE)})
+from ({bars_in(_STORE)})
 where source = 'alpha_vantage'
 """
 
 ARRAY_PAYLOAD_BARS = f"""
 select blob_path, bar_no, ticker, last_refreshed, bar_date, {_VALUES}
-from ({_bars_in(_STORE)})
+from ({bars_in(_STORE)})
 where source = 'yahoo_finance'
 """
 

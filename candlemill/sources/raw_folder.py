@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.paths import PAYLOAD_SUFFIX
 from candlemill.session import materialize, small_frame
-from candlemill.sources.inputs import file_stream
-from candlemill.sources.storage import Folder
 
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
 OPEN_COST_BYTES = 64 << 10
 
-_ENTRIES = "blob_path string, is_folder boolean, n_bytes bigint"
+_ENTRIES = "blob_path string, is_folder boolean, n_bytes bigint, modified_ns bigint"
+_FILES = pa.schema({"blob_path": pa.string(), "content": pa.binary()})
 
 
 def resolve(root: str) -> tuple[fs.FileSystem, str]:
@@ -36,7 +35,10 @@ def resolve(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_payload_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """List the `.json` files whose path below `root` starts with `prefix`, with their sizes."""
+    """List the `.json` files whose path below `root` starts with `prefix`.
+
+    Each comes with `n_bytes` and `modified_ns`, which tell whether it was written again.
+    """
     file_system, base = resolve(root)
 
     def wanted(path: str, is_folder: bool) -> bool:
@@ -47,17 +49,18 @@ def list_payload_files(spark: SparkSession, root: str, prefix: str = "") -> Data
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (path for batch in batches for path in batch["blob_path"].to_pylist()):
             entries = []
-            for info in file_system.get_file_info(fs.FileSelector(f"{base}/{folder}")):
+            children = fs.FileSelector(f"{base}/{folder}", allow_not_found=bool(folder))
+            for info in file_system.get_file_info(children):
                 is_folder = info.type == fs.FileType.Directory
                 path = folder + info.base_name + ("/" if is_folder else "")
                 if wanted(path, is_folder):
-                    size = info.size or 0
-                    entries.append({"blob_path": path, "is_folder": is_folder, "n_bytes": size})
+                    state = {"n_bytes": info.size or 0, "modified_ns": info.mtime_ns or 0}
+                    entries.append({"blob_path": path, "is_folder": is_folder, **state})
             if entries:
                 yield pa.RecordBatch.from_pylist(entries)
 
     cores = spark.sparkContext.defaultParallelism
-    found = folders = small_frame(spark, [("", True, 0)], _ENTRIES)
+    found = folders = small_frame(spark, [("", True, 0, 0)], _ENTRIES)
     while n_folders := folders.count():
         tasks = folders.repartition(min(n_folders, cores))
         level = materialize(tasks.mapInArrow(list_children, _ENTRIES))
@@ -66,40 +69,34 @@ def list_payload_files(spark: SparkSession, root: str, prefix: str = "") -> Data
 
 
 def read_payload_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Read each listed file whole, as `(blob_path, content)`."""
+    """List the payload files and read each one whole, as `(blob_path, content)`."""
+    return read_listed_files(list_payload_files(spark, root, prefix), root)
+
+
+def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
+    """Read the files of a listing. One that vanished or cannot be read has null `content`."""
     file_system, base = resolve(root)
 
+    def read(path: str) -> bytes | None:
+        try:
+            with file_system.open_input_file(f"{base}/{path}") as stream:
+                return stream.read()
+        except OSError:
+            return None
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, size = [], 0
         for path in (path for batch in batches for path in batch["blob_path"].to_pylist()):
-            with file_system.open_input_file(f"{base}/{path}") as stream:
-                files.append({"blob_path": path, "content": stream.read()})
-            size += len(files[-1]["content"]) + OPEN_COST_BYTES
+            files.append({"blob_path": path, "content": read(path)})
+            size += len(files[-1]["content"] or b"") + OPEN_COST_BYTES
             if size >= BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(files)
+                yield pa.RecordBatch.from_pylist(files, _FILES)
                 files, size = [], 0
         if files:
-            yield pa.RecordBatch.from_pylist(files)
+            yield pa.RecordBatch.from_pylist(files, _FILES)
 
-    listing = list_payload_files(spark, root, prefix)
     cost = listing.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, cost // BYTES_PER_TASK)
+    n_tasks = max(listing.sparkSession.sparkContext.defaultParallelism, cost // BYTES_PER_TASK)
     return listing.repartition(n_tasks, "blob_path").mapInArrow(
         read_files, "blob_path string, content binary"
     )
-
-
-def stream_payload_files(
-    spark: SparkSession, root: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow the `.json` files that appear below `root`, as `(blob_path, content)`.
-
-    This is the `binaryFile` source, which also reads each path only once. A replay picks up the
-    files that it passes over and those rewritten in place.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = file_stream(spark, schema, files_per_batch).load(
-        root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{PAYLOAD_SUFFIX}"
-    )
-    below_root = F.substr("path", F.lit(len(Folder(spark, root).uri().rstrip("/")) + 2))
-    return files.select(below_root.alias("blob_path"), "content")

@@ -23,10 +23,6 @@ class Folder:
         """Whether a plain file stands at this path."""
         return self._fs.isFile(self._path)
 
-    def uri(self) -> str:
-        """The absolute form of the path, as Spark's file sources report it."""
-        return self._fs.makeQualified(self._path).toString()
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

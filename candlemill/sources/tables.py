@@ -1,11 +1,10 @@
-"""Replace and upsert for Parquet tables, all-or-nothing.
+"""Replace and upsert for partitioned Parquet tables, all-or-nothing.
 
 Plain Parquet has no MERGE, and overwriting in place loses rows if a job stops between removing
 the old files and moving the new ones. So every write goes to a new folder, and a numbered note
-then lists the paths that make up the table. Nothing is ever deleted.
+then says in which folder each partition lies. Nothing is ever deleted.
 """
 
-import posixpath
 import uuid
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -18,130 +17,156 @@ from pyspark.sql.types import StructType
 from candlemill.session import small_frame
 from candlemill.sources.storage import Folder, VersionLog
 
-# Once a table is spread over this many writes, an upsert also gathers up its small files.
-MAX_WRITES = 16
-SMALL_FILE_BYTES = 8 << 20
+# Every stored row carries the version that wrote it. As the last column of a precedence, it lets
+# an incoming row win a tie.
+WRITTEN_IN = "written_in"
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    Written rows are matched to the schema by column name; columns that they lack become null.
+    `partition` derives a plain name, such as a date, from the key columns. A change reads and
+    rewrites only the partitions of its own keys. Written rows are matched to the schema by column
+    name; columns that they lack become null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit("rest")).alias("part")
+        self._stored_schema = f"{schema}, {WRITTEN_IN} int"
         self._log = VersionLog(spark, path)
 
+    def version(self) -> int:
+        """A number that rises with every change; 0 for an absent table."""
+        return self._log.latest()
+
     def ensure(self) -> None:
         """Create the table if it is absent, keeping any rows it has."""
-        if self._log.latest() == 0:
+        if self.version() == 0:
             self.clear()
 
     def clear(self) -> None:
         """Publish a version without rows."""
-        self._publish(self._log.latest() + 1, [])
+        self._publish(self.version() + 1, {})
+
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have rows, in order."""
+        return sorted(self._folders(self.version()))
+
+    def partitions_of(self, keys: DataFrame) -> set[str]:
+        """The names of the partitions that rows with these keys belong in."""
+        return {name for (name,) in keys.select(self._partition).distinct().collect()}
 
-    def read(self) -> DataFrame:
-        """The current rows; later writes do not change the result. An absent table has none."""
-        return self._scan(self._parts(self._log.latest()))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions; later writes do not change the result."""
+        return self._scan(self._folders(self.version()), partitions).drop(WRITTEN_IN)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, which has some of the key columns."""
-        nearby = self.read().where(_in_range_of(wanted))
+    def lookup(self, wanted: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of `read` that match a row of `wanted`, which has some of the key columns."""
+        nearby = self.read(partitions).where(_in_range_of(wanted))
         return nearby.join(wanted.distinct(), wanted.columns, "left_semi")
 
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were written after `version`, from the partitions that changed."""
+        before, now = self._folders(version), self._folders(self.version())
+        changed = self._scan(dict(now.items() - before.items()))
+        return changed.where(F.col(WRITTEN_IN) > version).drop(WRITTEN_IN)
+
     def live_paths(self) -> list[str]:
-        """The Parquet folders and files of the current version; retention may expire the rest."""
-        return self._locate(self._parts(self._log.latest()))
+        """The Parquet folders of the current version; retention may expire the rest."""
+        return self._locate(self._folders(self.version()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._publish(self._log.latest() + 1, [self._write(rows)])
+        version = self.version() + 1
+        self._publish(version, self._write(self._conformed(rows, version)))
 
     def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """Merge rows with distinct keys into the table, creating it if needed.
 
         An incoming row replaces the stored row of its key. With `precedence` it has to be greater
-        in those columns to do so, which makes the order of upserts irrelevant. Only the files that
-        lose a row are rewritten, so new keys cost no more than an append.
+        in those columns to do so, which makes the order of upserts irrelevant.
 
         Returns the incoming rows as read from storage, for later steps to use without recomputing.
         """
-        version = self._log.latest()
-        parts = self._parts(version)
-        added = self._write(rows)
-        arrived = self._scan([added])
-        if parts:
-            nearby = _in_range_of(arrived.select(*self.key))
-            if precedence:
-                stored = self._scan(parts).where(nearby)
-                added = self._write(self._outranking(arrived, stored, precedence))
-            parts = self._exchange(parts, self._scan([added]), nearby, added)
-        self._publish(version + 1, parts or [added])
-        return arrived
+        version = self.version()
+        folders, incoming = self._folders(version), self._conformed(rows, version + 1)
+        if not folders:
+            folders = self._write(incoming)
+            self._publish(version + 1, folders)
+            return self._scan(folders).drop(WRITTEN_IN)
+
+        arrived = winners = self._staged(incoming)
+        if precedence:
+            stored = self._scan(folders, self.partitions_of(arrived))
+            winners = self._staged(self._outranking(arrived, stored, precedence))
+        self._exchange(version, winners, winners)
+        return arrived.drop(WRITTEN_IN)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows of the distinct `keys` and add `rows`, whose keys must be among them."""
-        version = self._log.latest()
-        parts, added = self._parts(version), self._write(rows)
-        if parts:
-            parts = self._exchange(parts, keys, _in_range_of(keys.select(*self.key)), added)
-        self._publish(version + 1, parts or [added])
+        version = self.version()
+        if self._folders(version):
+            self._exchange(version, keys, self._conformed(rows, version + 1))
+        else:
+            self.replace(rows)
 
     def _outranking(
         self, arrived: DataFrame, stored: DataFrame, precedence: Sequence[str]
     ) -> DataFrame:
         rank, to_beat = F.struct(*precedence), F.col("to_beat")
         rivals = arrived.join(stored.select(*self.key, rank.alias("to_beat")), self.key, "left")
-        return rivals.where(to_beat.isNull() | (rank > to_beat))
-
-    def _exchange(self, parts: list[str], keys: DataFrame, nearby: Column, added: str) -> list[str]:
-        """The parts after adding one, and rewriting the files that hold `keys` without them."""
-        retired = self._files_to_rewrite(parts, keys, nearby)
-        written = [added]
-        if retired:
-            written.append(self._write(self._scan(retired).join(keys, self.key, "left_anti")))
-        broken_up = set(parts) & set(map(posixpath.dirname, retired))
-        kept = set(parts).union(*map(self._files, broken_up)) - broken_up - retired
-        return sorted(kept) + [part for part in written if not self._scan([part]).isEmpty()]
-
-    def _files_to_rewrite(self, parts: list[str], keys: DataFrame, nearby: Column) -> set[str]:
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        stored = self._scan(parts).select(*self.key, file, "_metadata.file_size")
-        found = stored.where(nearby).join(keys, self.key, "left_semi")
-        if len({part.partition("/")[0] for part in parts}) >= MAX_WRITES:
-            found = found.unionByName(stored.where(F.col("file_size") < SMALL_FILE_BYTES))
-        # Only names are collected, and no more of them than Spark holds to plan any scan.
-        return {row.file for row in found.select("file").distinct().collect()}
-
-    def _parts(self, version: int) -> list[str]:
-        """Each part is a whole written folder or one of its files, relative to `data/`."""
-        return self._log.read(version)["parts"] if version else []
-
-    def _publish(self, version: int, parts: list[str]) -> None:
-        self._log.publish(version, {"parts": parts})
-
-    def _locate(self, parts: Collection[str]) -> list[str]:
-        return [f"{self.path}/data/{part}" for part in sorted(parts)]
-
-    def _files(self, folder: str) -> list[str]:
-        names = Folder(self.spark, *self._locate([folder])).names("*.parquet")
-        return [f"{folder}/{name}" for name in names]
-
-    def _scan(self, parts: Collection[str]) -> DataFrame:
-        if not parts:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*self._locate(parts))
-
-    def _write(self, rows: DataFrame) -> str:
+        return rivals.where(to_beat.isNull() | (rank > to_beat)).drop("to_beat")
+
+    def _exchange(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
+        """Write the partitions of `keys` anew, with `rows` in place of those keys."""
+        folders = self._folders(version)
+        if touched := self.partitions_of(keys):
+            staying = self._scan(folders, touched).join(keys, self.key, "left_anti")
+            untouched = {name: folders[name] for name in folders.keys() - touched}
+            self._publish(version + 1, untouched | self._write(staying.unionByName(rows)))
+
+    def _folders(self, version: int) -> dict[str, str]:
+        return self._log.read(version)["partitions"] if version else {}
+
+    def _publish(self, version: int, folders: dict[str, str]) -> None:
+        self._log.publish(version, {"partitions": dict(sorted(folders.items()))})
+
+    def _locate(self, folders: dict[str, str]) -> list[str]:
+        return [f"{self.path}/data/{folders[name]}/part={name}" for name in sorted(folders)]
+
+    def _scan(self, folders: dict[str, str], only: Collection[str] | None = None) -> DataFrame:
+        chosen = {name: folders[name] for name in folders if only is None or name in only}
+        if not chosen:
+            return small_frame(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*self._locate(chosen))
+
+    def _conformed(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema)).withColumn(WRITTEN_IN, F.lit(version))
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        path = f"{self.path}/data/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(self._stored_schema).parquet(path)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
         folder = uuid.uuid4().hex
-        conformed = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.key)
-        conformed.write.parquet(*self._locate([folder]))
-        return folder
+        path = f"{self.path}/data/{folder}"
+        dealt = rows.select("*", self._partition).hint("rebalance", "part")
+        dealt.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(path)
+        names = Folder(self.spark, path).names("part=*")
+        return {name.removeprefix("part="): folder for name in names}
 
 
 def _in_range_of(values: DataFrame) -> Column:

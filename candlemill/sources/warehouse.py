@@ -1,11 +1,21 @@
 """The stored tables of one deployment, all under one root folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlemill.functions.paths import path_area, path_date
 from candlemill.schemas import BARS, FORECASTS, GOLD, KEY, PRICE_TYPE, TRACED_BARS
 from candlemill.session import scratch_folder
+from candlemill.sources.storage import VersionLog
 from candlemill.sources.tables import KeyedTable
 
+# Logs are partitioned by stretches of their rising ids, which wrap around to bound their number.
+IDS_PER_STRETCH = 1_000_000
+MAX_STRETCHES = 256
+
 
 class Warehouse:
     """Gives every job the same table names, schemas and keys."""
@@ -19,6 +29,19 @@ class Warehouse:
         """A new, empty warehouse inside the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @contextmanager
+    def unread(self, table: KeyedTable, reader: str) -> Iterator[DataFrame]:
+        """The rows written to `table` since the job called `reader` last got through this block.
+
+        A job that stops inside the block is given the same rows again, with any newer ones.
+        """
+        progress = VersionLog(self.spark, f"{table.path}/readers/{reader}")
+        n_notes, current = progress.latest(), table.version()
+        done = progress.read(n_notes)["version"] if n_notes else 0
+        yield table.written_since(done)
+        if current != done:
+            progress.publish(n_notes + 1, {"version": current})
+
     @property
     def raw_store(self) -> KeyedTable:
         """Payloads byte for byte. The columns after `content` are null where they are unknown."""
@@ -26,16 +49,26 @@ class Warehouse:
             "blob_path string, content binary, ticker string, last_refreshed date, "
             "stale boolean, fetched_at timestamp, response_id bigint"
         )
-        return self._table("raw_store", schema, ["blob_path"])
+        return self._table("raw_store", schema, ["blob_path"], _area_and_date())
+
+    @property
+    def file_ledger(self) -> KeyedTable:
+        """Every file that a pass over a folder took, with its size and time of writing."""
+        schema = (
+            "pass_no int, blob_path string, ticker string, rewritten boolean, outcome string, "
+            "n_bars int, n_written bigint, n_bytes bigint, modified_ns bigint"
+        )
+        return self._table("file_ledger", schema, ["blob_path", "pass_no"], _area_and_date())
 
     @property
     def ingest_log(self) -> KeyedTable:
         """How each ticker fared in each ingestion run."""
         schema = (
             "run_id bigint, ticker string, run_date date, attempts bigint, outcome string, "
-            "last_refreshed date, blob_path string, stale boolean, status int, bad_bar string"
+            "last_refreshed date, blob_path string, stale boolean, status int, "
+            "fault string, bad_bar string"
         )
-        return self._table("ingest_log", schema, ["run_id", "ticker"])
+        return self._table("ingest_log", schema, ["run_id", "ticker"], _stretch_of("run_id"))
 
     @property
     def backfill_log(self) -> KeyedTable:
@@ -50,9 +83,9 @@ class Warehouse:
         """Streamed responses that did not land."""
         schema = (
             "response_id bigint, run_id bigint, ticker string, fetched_at timestamp, "
-            "status int, outcome string, bad_bar string"
+            "status int, outcome string, fault string, bad_bar string"
         )
-        return self._table("failed_responses", schema, ["response_id"])
+        return self._table("failed_responses", schema, ["response_id"], _stretch_of("response_id"))
 
     @property
     def fetch_health(self) -> KeyedTable:
@@ -65,8 +98,11 @@ class Warehouse:
 
     @property
     def quarantine(self) -> KeyedTable:
-        """Payloads that could not be loaded, with the reason and the first unfit bar, if any."""
-        schema = "blob_path string, ticker string, source string, reason string, bad_bar string"
+        """Payloads that could not be loaded, with the reason, the first fault and unfit bar."""
+        schema = (
+            "blob_path string, ticker string, source string, reason string, "
+            "fault string, bad_bar string"
+        )
         return self._table("quarantine", schema, ["blob_path"])
 
     @property
@@ -78,17 +114,17 @@ class Warehouse:
     @property
     def bars(self) -> KeyedTable:
         """The table that loaders write. `blob_path` is null for a bar that came from no payload."""
-        return self._table("bars", TRACED_BARS, KEY)
+        return self._table("bars", TRACED_BARS, KEY, _quarter())
 
     @property
     def silver(self) -> KeyedTable:
         """The latest load of every bar."""
-        return self._table("silver", BARS, KEY)
+        return self._table("silver", BARS, KEY, _quarter())
 
     @property
     def gold(self) -> KeyedTable:
         """The features of every bar."""
-        return self._table("gold", GOLD, KEY)
+        return self._table("gold", GOLD, KEY, _quarter())
 
     @property
     def latest_features(self) -> KeyedTable:
@@ -108,13 +144,13 @@ class Warehouse:
     @property
     def forecasts(self) -> KeyedTable:
         """The current forecast of each model for each bar, resolved or not."""
-        return self._table("forecasts", FORECASTS, [*KEY, "model"])
+        return self._table("forecasts", FORECASTS, [*KEY, "model"], _quarter())
 
     @property
     def forecast_outcomes(self) -> KeyedTable:
         """The forecasts whose next bar has arrived."""
         schema = "model string, ticker string, bar_date date, prediction int, target int"
-        return self._table("forecast_outcomes", schema, [*KEY, "model"])
+        return self._table("forecast_outcomes", schema, [*KEY, "model"], _quarter())
 
     @property
     def forecast_accuracy(self) -> KeyedTable:
@@ -130,7 +166,8 @@ class Warehouse:
         """Each attempt to replace the published model, and how it ended."""
         schema = (
             "trial int, n_labelled bigint, trained_before date, n_compared bigint, "
-            "current_loss double, challenger_loss double, published boolean, version int"
+            "current_loss double, challenger_loss double, published boolean, version int, "
+            "gold_version int"
         )
         return self._table("model_trials", schema, ["trial"])
 
@@ -139,5 +176,20 @@ class Warehouse:
         schema = "ticker string, bar_date date, test string, subject string, row string"
         return self._table(f"test_failures/{layer}", schema, [*KEY, "test", "subject"])
 
-    def _table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+    def _table(
+        self, name: str, schema: str, key: list[str], partition: Column | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, partition)
+
+
+def _quarter() -> Column:
+    return F.trunc("bar_date", "quarter")
+
+
+def _area_and_date() -> Column:
+    path = F.col("blob_path")
+    return F.concat_ws("-", path_area(path), path_date(path).cast("string"))
+
+
+def _stretch_of(rising_id: str) -> Column:
+    return F.pmod(F.expr(f"{rising_id} div {IDS_PER_STRETCH}"), F.lit(MAX_STRETCHES))

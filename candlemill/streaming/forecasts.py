@@ -9,7 +9,8 @@ from candlemill.functions.indicators import ticker_series
 from candlemill.ml import forecasts
 from candlemill.operators.bars import mark_keys
 from candlemill.schemas import KEY
-from candlemill.session import side_by_side
+from candlemill.session import materialize, side_by_side
+from candlemill.sources.histories import bars_around
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.bars import merge_loads
 from candlemill.streaming.runner import StreamJob
@@ -41,12 +42,14 @@ def _update_accuracy(warehouse: Warehouse, batch: DataFrame) -> None:
     # A bar decides its own outcome and that of the bar before it. Neither bars nor forecasts are
     # ever removed, so an outcome can change but not disappear.
     is_reached = F.col("marked") | F.lead("marked").over(ticker_series())
-    histories = mark_keys(warehouse.silver.lookup(changed.select("ticker")), changed)
+    histories = mark_keys(bars_around(warehouse.silver, changed, reach=1), changed)
     moves = forecasts.next_moves(histories.withColumn("reached", is_reached)).where("reached")
-    outcomes = forecasts.resolve(warehouse.forecasts.read(), moves)
-    resolved = warehouse.forecast_outcomes.upsert(outcomes)
+    moves = materialize(moves)
+    quarters = warehouse.forecasts.partitions_of(moves)
+    outcomes = warehouse.forecast_outcomes
+    resolved = outcomes.upsert(forecasts.resolve(warehouse.forecasts.read(quarters), moves))
     # One day can hold a large share of the outcomes, so the days, which the calendar bounds, are
     # sent to the outcomes instead.
     days = F.broadcast(resolved.select("bar_date").distinct())
-    on_those_days = warehouse.forecast_outcomes.read().join(days, "bar_date", "left_semi")
+    on_those_days = outcomes.read(quarters).join(days, "bar_date", "left_semi")
     warehouse.forecast_accuracy.upsert(forecasts.daily_accuracy(on_those_days))

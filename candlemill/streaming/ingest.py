@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators import responses
-from candlemill.plans.load import load_payloads
+from candlemill.plans.load import load_new_files, load_payloads
 from candlemill.session import materialize
 from candlemill.sources.inputs import spread
 from candlemill.sources.warehouse import Warehouse
@@ -36,3 +36,13 @@ def load_arrivals(warehouse: Warehouse, arriving: DataFrame) -> StreamJob:
     """Load payloads in any order, ending with the bars that replaying all of them would give."""
     handle = partial(load_payloads, warehouse, keep_greater_paths=True)
     return StreamJob(warehouse, "load_arrivals", arriving, handle)
+
+
+def load_folder(warehouse: Warehouse, root: str) -> StreamJob:
+    """Load the files that are added to or rewritten in a folder tree, in one pass per batch.
+
+    Spark's file source reads a path only once, and passes over empty files and names that start
+    with `_` or `.`. So the stream only sets the pace, and each pass finds its own files.
+    """
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return StreamJob(warehouse, "load_folder", ticks, lambda _: load_new_files(warehouse, root))

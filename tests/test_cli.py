@@ -48,6 +48,13 @@ def test_the_exit_status_tells_whether_any_item_failed(run, warehouse):
     assert run("build", loads=("bronze_bars", [bar("A", 0, 1, volume=None)])) == 1
 
 
+def test_a_daily_cycle_fails_on_a_ticker_or_on_a_payload(run, warehouse):
+    bodies = [keyed_payload({0: 1}), None, keyed_payload({1: "1e12"})]
+    days = ([response(n, "A", body, run=n)] for n, body in enumerate(bodies))
+    assert [run("daily", responses=("daily_responses", answers)) for answers in days] == [0, 1, 1]
+    assert values(warehouse.gold.read(), "close") == [1]
+
+
 def test_a_folder_of_files_can_be_loaded_adopted_or_followed(run, warehouse, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
@@ -55,6 +62,10 @@ def test_a_folder_of_files_can_be_loaded_adopted_or_followed(run, warehouse, tmp
     (folder / "EMPTY.json").touch()
     assert run("stream", "load", "--folder", str(folder)) == 0
     assert values(warehouse.bars.read(), "ticker") == ["A"]
+    assert values(warehouse.quarantine.read(), "ticker") == ["EMPTY"]
+    assert run("update", "--folder", str(folder)) == 0
+    (folder / "EMPTY.json").write_bytes(b" ")
+    assert run("update", "--folder", str(folder)) == 1
     assert run("load", "--folder", str(folder)) == 1
     assert run("adopt", "--folder", str(folder), "--prefix", "A") == 0
     fetched = "responses", "requests", "history"

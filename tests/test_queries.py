@@ -91,6 +91,7 @@ STATEMENTS = {
     forecasts.forecast_threshold_curve: forecasts_sql.THRESHOLD_CURVE,
     forecasts.forecast_deciles: forecasts_sql.SCORE_DECILES,
     forecasts.forecast_head_to_head: forecasts_sql.HEAD_TO_HEAD,
+    forecasts.forecast_backtest: forecasts_sql.BACKTEST,
     forecasts.stream_forecast_accuracy: forecasts_sql.DAILY_ACCURACY,
 }
 OTHER_QUERIES = [query for query in all_queries().values() if query not in STATEMENTS]
@@ -121,6 +122,13 @@ def results(request, spark: SparkSession, folders) -> Iterator[dict[tuple, Futur
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["odd"])
+@pytest.mark.parametrize("query", [features.daily_cycle_incremental])
+def test_daily_cycles_end_like_loading_every_landing_in_order(results, folders, query, data):
+    expected = run_sql(folders[data], features_sql.FEATURES_AFTER_DAILY_CYCLES)
+    assert_same_rows(results[query, data].result(), expected)
+
+
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_a_query_matches_its_statement(results, folders, query, data):

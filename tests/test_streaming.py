@@ -14,7 +14,6 @@ from candlemill.operators.features import gold_features, latest_features
 from candlemill.plans.retrain import RetrainPolicy
 from candlemill.plans.train import publish_final_model
 from candlemill.sources.inputs import read_parquet, stream_parquet
-from candlemill.sources.raw_folder import stream_payload_files
 from candlemill.streaming import bars, ingest
 from candlemill.streaming.forecasts import accuracy
 from tests.building import (
@@ -69,7 +68,7 @@ def test_silver_and_gold_follow_late_and_repeated_loads(warehouse, tmp_path):
         assert_same_rows(warehouse.gold.read(), gold_features(deduplicate(inbox.so_far())))
 
 
-def test_a_late_file_fills_only_the_keys_that_no_greater_path_holds(spark, warehouse, tmp_path):
+def test_a_late_file_fills_only_the_keys_that_no_greater_path_holds(warehouse, tmp_path):
     root = tmp_path / "raw files"
 
     def land(path: str, content: bytes) -> None:
@@ -79,7 +78,7 @@ def test_a_late_file_fills_only_the_keys_that_no_greater_path_holds(spark, wareh
     land("historical/^A.json", listed_payload((0, 3)))
     land("historical/B.json", b"made-up text that is not JSON")
     land("2025/01/02/^A.json", keyed_payload({0: 1, 1: 1}))
-    job = ingest.load_arrivals(warehouse, stream_payload_files(spark, str(root)))
+    job = ingest.load_folder(warehouse, str(root))
     job.run()
     land("2025/01/03/^A.json", keyed_payload({0: 2, 1: 2, 2: 2}))
     land("2025/01/03/B.json", b"{}")
@@ -164,3 +163,18 @@ def test_a_new_model_is_published_only_when_it_does_better(warehouse, tmp_path):
     trials = values(warehouse.model_trials.read(), "trial", "published", "version")
     assert trials == [(1, True, 1), (2, True, 2), (3, False, 2)]
     assert ModelRegistry(warehouse).current_version() == 2
+
+
+def test_a_few_new_labels_or_one_correction_cause_a_trial_and_a_reload_none(warehouse, tmp_path):
+    inbox, registry = Inbox(tmp_path, "bronze_bars"), ModelRegistry(warehouse)
+    job = bars.model_refresh(warehouse, inbox.stream(), RetrainPolicy(5, params=SMALL_TREES))
+    falling = series("A", range(1000, 900, -1))
+    inbox.deliver(*falling)
+    inbox.deliver(*series("A", (901 + n / 64 for n in range(1, 61)), first_day=100))
+    inbox.deliver(bar("A", 0, 1000, loaded=1))
+    inbox.deliver(bar("A", 0, 999.5, loaded=2))
+    job.run()
+    trials = values(warehouse.model_trials.read(), "trial", "trained_before", "published")
+    assert trials[:2] == [(1, day(95), True), (2, day(155), True)] and len(trials) == 3
+    newest = latest_features(warehouse.silver.read())
+    assert [registry.load(n).score(newest).first().prediction for n in (1, 2)] == [0, 1]

@@ -3,10 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from candlemill.sources import tables
 from candlemill.sources.storage import ConcurrentWriteError, VersionLog
-from candlemill.sources.tables import KeyedTable
+from candlemill.sources.tables import WRITTEN_IN, KeyedTable
 from tests.building import frame, values
 from tests.stopping import stopping_before
 
@@ -15,7 +15,8 @@ SCHEMA = "k string, stamp int, v int"
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "a table"), SCHEMA, ["k"])
+    half = F.when(F.col("k") < "n", "early")
+    return KeyedTable(spark, str(tmp_path / "a table"), SCHEMA, ["k"], half)
 
 
 def rows(stamp: int | None = 0, **by_key: int):
@@ -64,29 +65,28 @@ def test_with_precedence_the_greater_row_stays(table):
     assert arrived.count() == 4
 
 
-def test_only_files_that_lose_a_row_are_rewritten(table):
-    table.replace(rows(a=1, b=1, y=1, z=1).repartitionByRange(2, "k"))
-    first, second = sorted(table.read().inputFiles())
-    table.upsert(rows(m=2))
-    assert {first, second} < set(table.read().inputFiles())
-    table.upsert(rows(z=3))
-    assert {first, second} & set(table.read().inputFiles()) == {first}
-    table.upsert(rows(a=4))
-    assert stored(table) == {"a": 4, "b": 1, "m": 2, "y": 1, "z": 3}
-    assert table.spark.read.parquet(*table.live_paths()).count() == 5
+def test_a_tie_goes_to_the_stored_row_unless_the_time_of_writing_counts(table):
+    table.replace(rows(a=1))
+    table.upsert(rows(a=2), ["stamp"])
+    assert (stored(table), table.version()) == ({"a": 1}, 1)
+    table.upsert(rows(a=2), ["stamp", WRITTEN_IN])
+    assert (stored(table), table.version()) == ({"a": 2}, 2)
 
 
-def test_small_files_do_not_pile_up(table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 3)
-    for n, key in enumerate("abcdef"):
-        table.upsert(rows(**{key: n}))
-        assert len(table.live_paths()) <= 3
-    assert stored(table) == {key: n for n, key in enumerate("abcdef")}
+def test_only_the_partitions_of_a_change_are_rewritten(table):
+    table.replace(rows(a=1, b=1, y=1, z=1))
+    early, rest = table.live_paths()
+    table.upsert(rows(x=2, z=2))
+    assert {early, rest} & set(table.live_paths()) == {early}
+    table.upsert(rows(a=3))
+    assert stored(table) == {"a": 3, "b": 1, "x": 2, "y": 1, "z": 2}
+    assert len(table.read().inputFiles()) == 2
+    assert [values(table.written_since(n), "k") for n in (1, 2, 3)] == [["a", "x", "z"], ["a"], []]
 
 
 def test_replacing_keys_removes_those_without_a_new_row(table):
-    table.replace(rows(a=1, b=1, c=1).coalesce(1))
-    table.replace_keys(rows(a=0, b=0).select("k"), rows(b=2))
+    table.replace(rows(a=1, b=1, c=1, z=1))
+    table.replace_keys(rows(a=0, b=0, z=0).select("k"), rows(b=2))
     assert stored(table) == {"b": 2, "c": 1}
 
 
