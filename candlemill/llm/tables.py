@@ -23,7 +23,9 @@ def store(rows: DataFrame) -> DataFrame:
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        # Of several threads that store at once, only the one that found it off turns it off again.
+        if before != "true":
+            spark.conf.set(RELEASE_SHUFFLES, before)
     written = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
