@@ -1,22 +1,21 @@
 """Compare Spark results with expected rows, whatever their order."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlemill.schemas import INPUTS
-from candlemill.sources.inputs import input_path
-
 TOLERANCE = {"rtol": 1e-9, "atol": 1e-12}
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB that sees the inputs of a data folder as views."""
+    """Run a statement in an in-process DuckDB that sees the tables of a data folder as views."""
     with duckdb.connect() as connection:
         connection.execute("set timezone = 'UTC'")
-        for name in INPUTS:
-            connection.read_parquet(input_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
