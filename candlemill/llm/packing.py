@@ -127,7 +127,7 @@ def _pools(
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     """The ids and tokens of consecutive documents, about `pool_tokens` at a time."""
     encoder, doc_ids, tokens, size = None, [], [], 0
-    for rows, texts in portions(batches, portion_bytes=3 * pool_tokens):
+    for rows, texts in portions(batches, portion_bytes=pool_tokens):
         encoder = encoder or Encoder(vocabulary)
         encoded = encoder.encode(texts)
         ended = np.insert(encoded.values, encoded.bounds[1:], end_id)

@@ -4,19 +4,19 @@ import codecs
 import json
 import os
 import re
-from array import array
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from candlemill.llm.words import Sequences, bounds_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MAX_REMEMBERED_BYTES = 128 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
 
-_BYTES_PER_ENTRY = 150
 # The kinds of bytes. The last is the first byte of a two-byte character that is no white space.
 _OTHER, _SPACE, _LINE_FEED, _STOP, _SIGN, _LETTER, _LEAD = range(7)
 _STOPS = ".,;:!?#$%&*"
@@ -28,9 +28,12 @@ _KINDS[0xC3:0xE0] = _LEAD
 
 # Latin letters, after at most a space, are one word to the tokenizer. Its model spells each byte
 # as a visible character: Latin-1 where that is one, and otherwise the next from 256 on.
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_ONE_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x80-\xBF])+$"
 _INVISIBLE = [*range(33), *range(127, 161), 173]
 _SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+# No UTF-8 text has this byte, so nothing merges with it, and it can part many words in one call.
+_DIVIDER = b"\xff"
+_WORDS_PER_CALL = 64
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -50,10 +53,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge_word = self._tokenizer.model.tokenize
+        self._merger = Tokenizer(self._tokenizer.model)
         self._may_cut = _splits_at_words(json.loads(vocabulary))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> Sequences:
         """The ids of the texts, as unsigned 32-bit numbers."""
@@ -61,40 +63,63 @@ class Encoder:
         is_cut = _word_borders(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = pa.Array.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        ).dictionary_encode()
-        distinct = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(fragments.indices).buffers()
+        fragments = _stretches(data, cuts).dictionary_encode()
+        _, offsets, ids = self._ids_of(fragments.dictionary).take(fragments.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // 4
         return Sequences(np.frombuffer(ids or b"", "<u4", bounds[-1]), bounds)
 
-    def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known.get
-        return [known(fragment) or self._learn(fragment) for fragment in fragments]
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, as the bytes of 32-bit numbers."""
+        if self._known.nbytes + self._known_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = self._known_ids = self._known[:0]
+        numbered = pa.concat_arrays([self._known, fragments]).dictionary_encode()
+        new, places = numbered.dictionary[len(self._known) :], numbered.indices[len(self._known) :]
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._learn(new)])
+        return self._known_ids.take(places)
 
-    def _learn(self, fragment: bytes) -> bytes:
-        text = fragment.decode(errors="replace")
-        if self._may_cut and _ONE_WORD.fullmatch(text):
-            spelled, _ = codecs.charmap_decode(fragment, "strict", _SPELLING)
-            ids = [token.id for token in self._merge_word(spelled)]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = self._known[fragment] = array("I", ids).tobytes()
-        self._known_bytes += len(fragment) + len(packed) + _BYTES_PER_ENTRY
-        return packed
+    def _learn(self, fragments: pa.Array) -> pa.Array:
+        is_word = np.asarray(pc.match_substring_regex(fragments, _ONE_WORD)) & self._may_cut
+        plain = np.asarray(fragments)
+        ids = [self._encode_whole(plain[~is_word]), self._merge_words(plain[is_word])]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_whole(self, fragments: np.ndarray) -> pa.Array:
+        texts = (fragment.decode(errors="replace") for fragment in fragments)
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(own, "<u4").tobytes() for own in ids], pa.large_binary())
+
+    def _merge_words(self, words: np.ndarray) -> pa.Array:
+        def merge(start: int) -> list[int]:
+            joined = _DIVIDER.join([*words[start : start + _WORDS_PER_CALL], b""])
+            return self._merger.encode_batch_fast([_spelled(joined)])[0].ids
+
+        merged = map(merge, range(0, len(words), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(merged), "<u4")
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_spelled(_DIVIDER)))
+        return _stretches(np.delete(ids, ends), 4 * bounds_of(np.diff(ends, prepend=-1) - 1))
+
+
+def _spelled(data: bytes) -> str:
+    return codecs.charmap_decode(data, "strict", _SPELLING)[0]
+
+
+def _stretches(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _splits_at_words(settings: dict) -> bool:
-    """Whether the tokenizer splits at least wherever `_word_borders` does."""
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether the tokenizer is a plain byte-level one, which splits at all `_word_borders`."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    divider = _spelled(_DIVIDER)
     return (
         settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
+        and not (splitter.get("add_prefix_space") or any(map(model.get, variants)))
+        and [token for token in model["vocab"] if divider in token] == [divider]
         and all(
             re.fullmatch(rf"<[^\s{_STOPS}]*>", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
