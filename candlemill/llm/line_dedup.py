@@ -12,12 +12,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.cuckoo import CuckooFilter
 from candlemill.llm.tables import attach, row_key, store
-from candlemill.llm.words import as_bytes, as_strings, portions
+from candlemill.llm.words import as_strings, portions
 from candlemill.session import small_frame
 
 # Filters up to this size in total go to the lines; beyond it the lines go to the filters.
@@ -32,6 +33,7 @@ _TABLES = {
     "filters": "shard long, content binary",
 }
 _SETTINGS = "min_chars int, min_docs int, n_shards int"
+_EMPTY_FILTER = CuckooFilter.holding([]).to_bytes()
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ class LineIndex:
         Adds `n_lines` (before) and `dropped_lines` (their numbers, from 0). A null or empty text
         is one empty line and stays as it is. Every input row gives one row, repeated ones too.
         """
-        suspects = self._recognized(_lines(docs, self.min_chars), max_broadcast_bytes)
+        suspects = self._recognized(docs, max_broadcast_bytes)
         dropped = (
             suspects.join(self._common(self.counts), _KEY)
             .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
@@ -129,13 +131,15 @@ class LineIndex:
         filters = store(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
         return replace(self, references=references, counts=counts, filters=filters)
 
-    def _recognized(self, lines: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    def _recognized(self, docs: DataFrame, max_broadcast_bytes: int) -> DataFrame:
         """The lines that their shard's filter may hold."""
         (size,) = self.filters.agg(F.sum(F.length("content"))).first()
         if (size or 0) <= max_broadcast_bytes:
-            return _probe_in_place(lines, dict(self.filters.collect()), self.n_shards)
+            contents = dict(self.filters.collect())
+            filters = [contents.get(shard, _EMPTY_FILTER) for shard in range(self.n_shards)]
+            return _lines(docs, self.min_chars, docs.sparkSession.sparkContext.broadcast(filters))
         # Each distinct line asks once, so a very common one does not swamp its shard.
-        lines = store(lines)
+        lines = store(_lines(docs, self.min_chars))
         asking = lines.select(*_KEY).distinct().withColumn("shard", self._shard())
         by_shard = asking.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         return lines.join(store(by_shard.applyInArrow(_probe_shard, "high long, low long")), _KEY)
@@ -146,8 +150,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     return LineIndex.empty(docs.sparkSession, min_chars, min_docs).insert(docs).clean(docs)
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The place and digest of every line that is long enough to count."""
+def _lines(docs: DataFrame, min_chars: int, filters: Broadcast | None = None) -> DataFrame:
+    """The place and digest of every line that is long enough and that any `filters` may hold."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in portions(batches):
@@ -164,8 +168,17 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
                 columns = [*places.columns, pa.array(line_nos, pa.int32()), high, low]
                 yield pa.record_batch(columns, ["row_key", "doc_id", "line_no", *_KEY])
 
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuckoos = [CuckooFilter(content) for content in filters.value]
+        for lines in digest(batches):
+            shards, low = lines["high"].to_numpy() % len(cuckoos), lines["low"].to_numpy()
+            known = np.zeros(len(lines), bool)
+            for shard in np.unique(shards):
+                known[shards == shard] = cuckoos[shard].contains(low[shards == shard])
+            yield lines.filter(known)
+
     keyed = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long"), "text")
-    return keyed.mapInArrow(digest, _LINES)
+    return keyed.mapInArrow(probe if filters else digest, _LINES)
 
 
 def _counted_once(references: DataFrame) -> DataFrame:
@@ -181,41 +194,25 @@ def _total(counts: DataFrame) -> DataFrame:
 def _update_filter(shard: tuple, keys: pa.Table, stored: pa.Table) -> pa.Table:
     """Apply a shard's changes to its filter; if that overflows, rebuild it from the exact keys."""
     low, was, now = (keys[name].to_numpy() for name in ("low", "was", "now"))
-    cuckoo = CuckooFilter(stored["content"][0].as_py()) if stored else CuckooFilter.holding([])
+    cuckoo = CuckooFilter(stored["content"][0].as_py() if stored else _EMPTY_FILTER)
     cuckoo.remove_all(sorted(low[was & ~now].tolist()))
     if not cuckoo.add_all(sorted(low[now & ~was].tolist())):
         cuckoo = CuckooFilter.holding(sorted(low[now].tolist()))
     return pa.table({"shard": [shard[0].as_py()], "content": [cuckoo.to_bytes()]})
 
 
-def _probe_in_place(lines: DataFrame, contents: dict[int, bytes], n_shards: int) -> DataFrame:
-    shared = lines.sparkSession.sparkContext.broadcast(contents)
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {shard: CuckooFilter(content) for shard, content in shared.value.items()}
-        for batch in batches:
-            shards, low = batch["high"].to_numpy() % n_shards, batch["low"].to_numpy()
-            known = np.zeros(len(batch), bool)
-            for shard in filters.keys() & set(shards.tolist()):
-                asking = shards == shard
-                known[asking] = filters[shard].contains(low[asking])
-            yield batch.filter(known)
-
-    return lines.mapInArrow(probe, _LINES)
-
-
 def _probe_shard(keys: pa.Table, stored: pa.Table) -> pa.Table:
-    cuckoo = CuckooFilter(stored["content"][0].as_py()) if stored else CuckooFilter.holding([])
+    cuckoo = CuckooFilter(stored["content"][0].as_py() if stored else _EMPTY_FILTER)
     return keys.select(_KEY).filter(cuckoo.contains(keys["low"].to_numpy()))
 
 
 def _without_lines(texts: pa.Array, line_nos: pa.Array) -> pa.Array:
     dropped = [sorted(numbers or ()) for numbers in line_nos.to_pylist()]
     kept, n_lines = [], []
-    for text, present, numbers in zip(as_bytes(texts), texts.is_valid(), dropped, strict=True):
-        lines, gone = text.split(b"\n"), set(numbers)
+    for text, numbers in zip(texts.cast(pa.large_binary()), dropped, strict=True):
+        lines, gone = (text.as_py() or b"").split(b"\n"), set(numbers)
         rest = b"\n".join(line for number, line in enumerate(lines) if number not in gone)
-        kept.append(rest if present.as_py() else None)
+        kept.append(rest if text.is_valid else None)
         n_lines.append(len(lines))
     fields = [as_strings(kept), pa.array(n_lines), pa.array(dropped, pa.list_(pa.int32()))]
     return pa.StructArray.from_arrays(fields, ["text", "n_lines", "dropped_lines"])
