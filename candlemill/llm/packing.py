@@ -23,6 +23,7 @@ from candlemill.llm.tokenizing import Encoder, read_vocabulary
 from candlemill.llm.words import portions
 from candlemill.operators.ordering import running_totals
 
+_SEQUENCES_PER_BATCH = 256
 _PIECES = """doc_id long, row_id long, start long, length long, doc_tokens long,
     sequence_id long, offset long, tier long, ids binary"""
 
@@ -66,7 +67,7 @@ def pack_documents(
     end_id: int = 0,
     max_padding: int = 8,
     step_tokens: int = 1 << 16,
-    pool_tokens: int = 1 << 22,
+    pool_tokens: int = 1 << 20,
 ) -> Packing:
     """Tokenize whole documents, end each with `end_id`, and put every token in exactly one piece.
 
@@ -83,7 +84,9 @@ def pack_documents(
         next_row = next_sequence = TaskContext.get().partitionId() << 33
         for doc_ids, tokens in _pools(batches, vocabulary.value, end_id, pool_tokens):
             sequences = plan_sequences(list(map(len, tokens)), tiers, max_padding)
-            yield _piece_rows(sequences, doc_ids, tokens, next_row, next_sequence)
+            for done in range(0, len(sequences), _SEQUENCES_PER_BATCH):
+                some = sequences[done : done + _SEQUENCES_PER_BATCH]
+                yield _piece_rows(some, doc_ids, tokens, next_row, next_sequence + done)
             next_row, next_sequence = next_row + len(tokens), next_sequence + len(sequences)
 
     pieces = store(docs.select("doc_id", "text").mapInArrow(pack, _PIECES))
@@ -127,13 +130,15 @@ def _pools(
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     """The ids and tokens of consecutive documents, about `pool_tokens` at a time."""
     encoder, doc_ids, tokens, size = None, [], [], 0
-    for rows, texts in portions(batches, portion_bytes=pool_tokens):
+    for rows, texts in portions(batches, portion_bytes=4 * pool_tokens):
         encoder = encoder or Encoder(vocabulary)
-        encoded = encoder.encode(texts)
-        ended = np.insert(encoded.values, encoded.bounds[1:], end_id)
+        ids, bounds = encoder.encode(texts)
+        ids = np.insert(ids, bounds[1:], end_id)
+        # Workers outlive their tasks, and Arrow would keep the encoder's hash tables for them.
+        pa.default_memory_pool().release_unused()
         doc_ids += rows["doc_id"].to_pylist()
-        tokens += np.split(ended, np.cumsum(encoded.sizes + 1)[:-1])
-        size += len(ended)
+        tokens += np.split(ids, np.cumsum(np.diff(bounds) + 1)[:-1])
+        size += len(ids)
         if size >= pool_tokens:
             yield doc_ids, tokens
             doc_ids, tokens, size = [], [], 0

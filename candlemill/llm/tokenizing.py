@@ -25,10 +25,13 @@ _KINDS[33:127] = [_LETTER if chr(byte).isalpha() else _SIGN for byte in range(33
 _KINDS[list(_STOPS.encode())] = _STOP
 _KINDS[list(b" \n")] = _SPACE, _LINE_FEED
 _KINDS[0xC3:0xE0] = _LEAD
+# The letters of Latin-1, in UTF-8.
+_ACCENTED = r"\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]"
+_ACCENTED_BEFORE_STOP = re.compile(f"{_ACCENTED}(?=[{_STOPS}])".encode())
 
 # Latin letters, after at most a space, are one word to the tokenizer. Its model spells each byte
 # as a visible character: Latin-1 where that is one, and otherwise the next from 256 on.
-_ONE_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x80-\xBF])+$"
+_ONE_WORD = rf"^ ?(?:[A-Za-z]|{_ACCENTED}|[\xC4-\xC8][\x80-\xBF])+$"
 _INVISIBLE = [*range(33), *range(127, 161), 173]
 _SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 # No UTF-8 text has this byte, so nothing merges with it, and it can part many words in one call.
@@ -50,11 +53,11 @@ class Encoder:
 
     def __init__(self, vocabulary: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._may_cut = _splits_at_words(json.loads(vocabulary))
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merger = Tokenizer(self._tokenizer.model)
-        self._may_cut = _splits_at_words(json.loads(vocabulary))
         self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> Sequences:
@@ -134,4 +137,6 @@ def _word_borders(data: bytes) -> np.ndarray:
     second_before, before, here, after = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
     at_space = (here == _SPACE) & ((before >= _STOP) | (after >= _LETTER))
     at_line = (second_before >= _STOP) & (before == _LINE_FEED) & (here >= _LETTER)
-    return at_space | at_line | ((here == _STOP) & (before == _LETTER))
+    is_border = at_space | at_line | ((here == _STOP) & (before == _LETTER))
+    is_border[[letter.end() for letter in _ACCENTED_BEFORE_STOP.finditer(data)]] = True
+    return is_border
