@@ -11,7 +11,7 @@ from candlemill.ml.folds import BY_DATE, BY_TICKER, FoldPlan
 from candlemill.ml.registry import ModelRegistry
 from candlemill.plans import build, ingest, load, refresh, train
 from candlemill.queries.catalog import all_queries
-from candlemill.session import build_session
+from candlemill.session import build_session, materialize
 from candlemill.sources import raw_folder
 from candlemill.sources.inputs import read_parquet, stream_parquet
 from candlemill.sources.warehouse import Warehouse
@@ -73,9 +73,10 @@ class Commands:
         return ingest.backfill(self.warehouse, requests, history).success
 
     def adopt(self) -> bool:
-        """Copy existing payloads into the raw store as they are."""
-        ingest.import_payloads(self.warehouse, self._payloads())
-        return True
+        """Copy existing payloads into the raw store as they are; quarantine unreadable ones."""
+        files = materialize(self._payloads())
+        ingest.import_payloads(self.warehouse, files)
+        return load.check_payloads(self.warehouse, files.where("content is null")).success
 
     def load(self) -> bool:
         """Replay payloads, by default the whole raw store, into the bar table."""
