@@ -79,6 +79,7 @@ def _with_components(nodes: DataFrame, docs: DataFrame, likeness: Likeness) -> D
     texts = store(docs.join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text"))
 
     linked = connected_components(confirm_pairs(pairs, texts, likeness))
-    members = texts.join(store(undecided(crowded, linked)), "node")
-    merged = connected_components(remaining_links(members, likeness))
+    if crowded.isEmpty() or (members := store(undecided(crowded, linked))).isEmpty():
+        return component_of(nodes, linked)
+    merged = connected_components(remaining_links(texts.join(members, "node"), likeness))
     return component_of(component_of(nodes, linked), merged, "component")
