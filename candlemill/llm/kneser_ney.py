@@ -55,17 +55,21 @@ def estimate(words: Counts, bigrams: Counts) -> BigramModels:
     counts of both classes together.
     """
     n_words = len(words.keys)
-    class_share = (words.uses.sum(axis=0) + 1) / (words.uses.sum() + 2)
-    uses = _share_unproven(words, class_share)
     previous, word = np.divmod(bigrams.keys, n_words)
-    paired = _share_unproven(bigrams, class_share)
+    class_share = _normalized(words.uses.sum(axis=0) + 1)
+    word_shares = _class_shares(words, class_share, np.ones(2))
+    lift = word_shares / class_share
+    pooled = bigrams.uses.sum(axis=1, keepdims=True)
+    paired = pooled * _class_shares(bigrams, class_share, lift[previous] * lift[word])
 
     # The classes split one discount per bigram, lest the smaller one lose more of a shared count.
-    kept = paired * (1 - DISCOUNT / paired.sum(axis=1, keepdims=True))
-    context_rest, continuation = (
-        np.maximum(uses - _sum_by(side, kept, n_words), _sum_by(side, paired - kept, n_words))
-        for side in (previous, word)
-    )
+    kept = paired * (1 - DISCOUNT / pooled)
+
+    def backing_off(side: np.ndarray) -> np.ndarray:
+        unlisted = words.uses.sum(axis=1, keepdims=True) - _sum_by(side, pooled, n_words)
+        return unlisted * word_shares + _sum_by(side, paired - kept, n_words)
+
+    context_rest, continuation = backing_off(previous), backing_off(word)
     context_rest += DISCOUNT * class_share
     context_total = context_rest + _sum_by(previous, kept, n_words)
 
@@ -81,21 +85,26 @@ def estimate(words: Counts, bigrams: Counts) -> BigramModels:
     )
 
 
-def _share_unproven(counts: Counts, class_share: np.ndarray) -> np.ndarray:
-    """Deal out an expression's uses by class size, as far as nothing shows that the classes differ.
+def _class_shares(counts: Counts, class_share: np.ndarray, lift: np.ndarray) -> np.ndarray:
+    """How to deal out each expression's uses: as counted, as far as that is more than chance.
 
     By chance alone a rare expression leans to one class, and thousands of those would drown the
-    few that matter. The weight of the own counts is the posterior probability of a real difference.
-    It rests on numbers of texts, so one text that repeats a word proves nothing.
+    few that matter. So by default its uses go by class size, times the `lift` that its parts lead
+    one to expect. Its own counts weigh as much as a real difference from that is probable. This
+    rests on numbers of texts, so one text that repeats a word proves nothing.
     """
     log_factorial = np.vectorize(lambda n: math.lgamma(n + 1), otypes=[float])
-    text_share = (counts.texts.sum(axis=0) + 1) / (counts.texts.sum() + 2)
-    if_alike = counts.texts @ np.log(text_share)
-    if_different = log_factorial(counts.texts).sum(axis=1) - log_factorial(counts.texts.sum(1) + 1)
-    log_odds = if_different - if_alike + math.log(PRIOR_ODDS_OF_DIFFERENCE)
+    texts, lift = counts.texts, np.maximum(lift, 1e-12)
+    if_expected = (texts * np.log(_normalized((texts.sum(axis=0) + 1) * lift))).sum(axis=1)
+    if_different = log_factorial(texts).sum(axis=1) - log_factorial(texts.sum(axis=1) + 1)
+    log_odds = if_different - if_expected + math.log(PRIOR_ODDS_OF_DIFFERENCE)
     proven = (0.5 + 0.5 * np.tanh(log_odds / 2))[:, None]
-    shared = counts.uses.sum(axis=1, keepdims=True) * class_share
-    return proven * counts.uses + (1 - proven) * shared
+    expected = _normalized(class_share * lift)
+    return proven * _normalized(counts.uses + DISCOUNT * expected) + (1 - proven) * expected
+
+
+def _normalized(amounts: np.ndarray) -> np.ndarray:
+    return amounts / amounts.sum(axis=-1, keepdims=True)
 
 
 def _sum_by(index: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.kneser_ney import BigramModels, Counts, estimate, positions_in
+from candlemill.llm.shingles import Likeness
 from candlemill.llm.tables import store, with_fields
 from candlemill.llm.words import Sequences, hash_words, over_texts, portions
 
@@ -42,10 +43,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, with `toxic` 0 or 1.
 
-    If more than `max_examples` are labelled, a hash of the id picks that many. The models keep the
-    `max_words` words and `max_bigrams` bigrams found in the most texts, `min_texts` at least; other
-    words count as one unknown word, and other bigrams back off. Null ids and labels teach nothing,
-    and of contradicting labels toxic wins. Without examples every text scores one third.
+    If more than `max_examples` are labelled, a hash of the id picks that many, and copies among
+    them count once. The models keep the `max_words` words and `max_bigrams` bigrams found in the
+    most texts, `min_texts` at least; other words count as one unknown word, and other bigrams back
+    off. Null ids and labels teach nothing, and of contradicting labels toxic wins. Without
+    examples every text scores one third.
     """
     marks = store(
         labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -54,7 +56,9 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").drop("doc_id")
+    docs = docs.select("doc_id", "text")
+    marks = store(_without_copies(docs.join(F.broadcast(marks), "doc_id")).distinct())
+    examples = docs.join(F.broadcast(marks), "doc_id").drop("doc_id")
     vocabulary = _count(examples, _word_hashes, min_texts, max_words).keys
     n_words = len(vocabulary) + 2
 
@@ -94,6 +98,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One `doc_id` for each class and least shingle, which exact and most near copies share.
+
+    Otherwise a much-copied text would make all of its wording look typical of its class.
+    """
+
+    def least_shingles(texts: list[bytes]) -> pa.Array:
+        return pa.array([shingles[:1].tobytes() for shingles in Likeness().sets(texts)])
+
+    marked = examples.withColumn("least", over_texts(least_shingles, "binary"))
+    return marked.groupBy("toxic", "least").agg(F.min("doc_id").alias("doc_id")).drop("least")
+
+
 def _word_hashes(texts: list[bytes]) -> Sequences:
     words = hash_words([text.decode(errors="replace").lower().encode() for text in texts], _LETTERS)
     return Sequences(words.values.view(np.int64), words.bounds)

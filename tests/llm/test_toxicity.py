@@ -23,8 +23,9 @@ def text(doc_id: int) -> str:
 
 @pytest.fixture(scope="module")
 def model() -> ToxicityModel:
-    rows = [(n, text(n)) for n in range(600)] + odd_documents()
-    labels = [(n, int(n % 4 == 0)) for n in range(600)]
+    copies = [(n, f"{text(5001)} gribble gribble copy{n}") for n in range(5000, 5300)]
+    rows = [(n, text(n)) for n in range(600)] + copies + odd_documents()
+    labels = [(n, int(n % 4 == 0)) for n in range(600)] + [(n, 1) for n, _ in copies]
     odd_labels = [(0, 0), (1, None), (None, 1), (901, 1), (902, 0), (907, 0), (12345, 1)]
     return fit_toxicity(documents(rows), frame(labels + odd_labels, LABELS))
 
@@ -35,6 +36,10 @@ def test_held_out_texts_are_told_apart_by_words_and_by_word_pairs(model):
     assert len(wrong) <= 4
 
 
+def test_a_much_copied_example_does_not_make_its_harmless_wording_toxic(model):
+    assert score_toxicity(documents([(1, text(5001))]), model).first().score < 0.5
+
+
 def test_both_models_are_probability_distributions_after_any_word(model):
     words = np.arange(len(model.vocabulary) + 2)
     for previous in [*words[::40], *words[-2:]]:
