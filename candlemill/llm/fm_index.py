@@ -6,32 +6,40 @@ from candlemill.llm.words import Sequences, bounds_of
 
 
 class BitVector:
-    """Packed bits that can count their ones before any position."""
+    """Packed bits that can count their ones before any position.
+
+    A block has 32 bits in its lower half and the number of ones before them in its upper half.
+    """
 
     def __init__(self, bits: np.ndarray) -> None:
-        packed = np.packbits(bits, bitorder="little")
-        self._words = np.pad(packed, (0, 8 * (len(bits) // 64 + 1) - len(packed))).view("<u8")
-        self._before = bounds_of(np.bitwise_count(self._words)).astype(np.int32)
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        words = np.frombuffer(packed.ljust(4 * (len(bits) // 32 + 1), b"\0"), "<u4")
+        self._blocks = bounds_of(np.bitwise_count(words))[:-1] << 32 | words
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
-        """The number of ones before each position."""
-        word = positions >> 6
-        below = (np.uint64(1) << (positions & 63).astype(np.uint64)) - np.uint64(1)
-        return self._before[word] + np.bitwise_count(self._words[word] & below)
+        """The number of ones before each position. This is the inner loop, so it works in place."""
+        blocks = self._blocks.take(positions >> 5, mode="clip")
+        below = blocks.astype(np.uint32)
+        below <<= 32 - (positions & 31)
+        blocks >>= 32
+        ones = blocks.astype(np.uint32)
+        ones += np.bitwise_count(below)
+        return ones
 
 
 class WaveletTree:
     """A sequence in one bit per symbol and level, with the nodes of a level side by side.
 
     Every level moves its zeros to the left of its ones, so no pointers between nodes are needed.
+    Symbols and positions are unsigned 32-bit numbers.
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
         self._levels = []
-        alphabet = np.arange(symbols.max() + 1)
+        alphabet = np.arange(symbols.max() + 1, dtype=np.uint32)
         for shift in reversed(range(int(alphabet[-1]).bit_length())):
             bits = (symbols >> shift & 1).astype(bool)
-            self._levels.append((shift, BitVector(bits), len(bits) - np.count_nonzero(bits)))
+            self._levels.append((shift, BitVector(bits), len(bits) - int(bits.sum())))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
         self._leaf_starts = self._descend(alphabet, np.zeros_like(alphabet))
 
@@ -41,8 +49,9 @@ class WaveletTree:
 
     def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         for shift, bits, n_zeros in self._levels:
-            ones = bits.rank(positions)
-            positions = np.where(symbols >> shift & 1, n_zeros + ones, positions - ones)
+            ones, is_one = bits.rank(positions), symbols >> shift & 1
+            positions = positions - ones
+            positions += is_one * (ones + n_zeros - positions)
         return positions
 
 
@@ -53,10 +62,10 @@ class FMIndex:
     """
 
     def __init__(self, texts: Sequences, doubled: np.ndarray) -> None:
-        joined = np.insert(texts.values, texts.bounds[1:], 0)
+        joined = np.insert(texts.values, texts.bounds[1:], 0).astype(np.uint32)
         order = _sorted_rotations(joined, int(texts.sizes.max()) + 1)
         self._size = len(joined)
-        self._smaller = bounds_of(np.bincount(joined))
+        self._smaller = bounds_of(np.bincount(joined)).astype(np.uint32)
         self._preceding = WaveletTree(joined[order - 1])
         self._doubled = BitVector(np.repeat(doubled, texts.sizes + 1)[order])
 
@@ -68,8 +77,8 @@ class FMIndex:
         Backward search extends all stretches by a symbol at a time, up to their positive `limits`.
         """
         lengths, active = np.zeros(len(ends), np.int64), np.arange(len(ends))
-        rows = np.repeat([[0], [self._size]], len(ends), axis=1)
-        symbols = np.where(symbols < len(self._smaller) - 1, symbols, 0)
+        rows = np.array([[0], [self._size]], np.uint32).repeat(len(ends), axis=1)
+        symbols = np.where(symbols < len(self._smaller) - 1, symbols, 0).astype(np.uint32)
         length = 0
         while len(active):
             length += 1
@@ -85,10 +94,19 @@ class FMIndex:
 
 def _sorted_rotations(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The rotations in order of their first `depth` symbols, by prefix doubling."""
-    keys, sorted_by = symbols.astype(np.int64), 1
-    while sorted_by < depth:
-        if keys.max() >= 1 << 31:
-            _, keys = np.unique(keys, return_inverse=True)
-        keys = keys * (keys.max() + 1) + np.roll(keys, -sorted_by)
-        sorted_by *= 2
-    return np.argsort(keys)
+    ranks, known = symbols.astype(np.int64), 1
+    while True:
+        order, keys = _sort(ranks * (ranks.max() + 1) + np.roll(ranks, -known))
+        known *= 2
+        if known >= depth:
+            return order
+        ranks[order] = bounds_of(keys[1:] != keys[:-1])
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order and the sorted keys. Sorting values with their places attached beats `argsort`."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + place_bits > 63:
+        return np.argsort(keys), np.sort(keys)
+    packed = np.sort(keys << place_bits | np.arange(len(keys)))
+    return packed & (1 << place_bits) - 1, packed >> place_bits

@@ -28,7 +28,7 @@ from candlemill.llm.words import (
     ranges,
 )
 
-SHARD_PASSAGES = 8192
+SHARD_PASSAGES = 4096
 # The windows of an anchor with more different passages are routed one by one instead.
 MAX_PASSAGES_PER_ANCHOR = 1000
 
