@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini, 2000) of one shard, searched for many patterns at once."""
+"""A shard's compressed FM-index (Ferragina and Manzini, 2000), for many patterns at once."""
 
 import numpy as np
 
@@ -15,6 +15,7 @@ class BitVector:
         packed = np.packbits(bits, bitorder="little").tobytes()
         words = np.frombuffer(packed.ljust(4 * (len(bits) // 32 + 1), b"\0"), "<u4")
         self._blocks = bounds_of(np.bitwise_count(words))[:-1] << 32 | words
+        self.nbytes = self._blocks.nbytes
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position. This is the inner loop, so it works in place."""
@@ -28,31 +29,46 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence in one bit per symbol and level, with the nodes of a level side by side.
+    """A sequence compressed to within a bit per symbol of its entropy, which can still be ranked.
 
-    Every level moves its zeros to the left of its ones, so no pointers between nodes are needed.
-    Symbols and positions are unsigned 32-bit numbers.
+    Each symbol's path is its Shannon code, so common symbols end after a few levels. Every level
+    moves its zeros to the left of its ones, so no pointers between nodes are needed. Symbols and
+    positions are unsigned 32-bit numbers.
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        self._levels = []
-        alphabet = np.arange(symbols.max() + 1, dtype=np.uint32)
-        for shift in reversed(range(int(alphabet[-1]).bit_length())):
-            bits = (symbols >> shift & 1).astype(bool)
-            self._levels.append((shift, BitVector(bits), len(bits) - int(bits.sum())))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+        self._codes, self._depths = _shannon_codes(np.bincount(symbols, minlength=2).clip(1))
+        self._levels, codes = [], self._codes[symbols]
+        for level, size in enumerate(_level_sizes(self._depths[symbols])):
+            codes = codes[:size]
+            bits = (codes >> level & 1).astype(bool)
+            self._levels.append((BitVector(bits), size - int(bits.sum())))
+            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+        alphabet = np.arange(len(self._codes), dtype=np.uint32)
         self._leaf_starts = self._descend(alphabet, np.zeros_like(alphabet))
 
+    @property
+    def nbytes(self) -> int:
+        """The size of the levels, with their counts for ranking."""
+        return sum(bits.nbytes for bits, _ in self._levels)
+
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often each symbol stands before its position, or before each row of positions."""
         return self._descend(symbols, positions) - self._leaf_starts[symbols]
 
     def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for shift, bits, n_zeros in self._levels:
-            ones, is_one = bits.rank(positions), symbols >> shift & 1
-            positions = positions - ones
-            positions += is_one * (ones + n_zeros - positions)
-        return positions
+        """With the deepest symbols first, those still under way are a prefix at every level."""
+        depths = self._depths.take(symbols)
+        order = np.argsort(~depths, kind="stable")
+        codes, positions = self._codes.take(symbols.take(order)), positions.take(order, axis=-1)
+        for level, ((bits, n_zeros), size) in enumerate(zip(self._levels, _level_sizes(depths))):
+            moving = positions[..., :size]
+            ones, is_one = bits.rank(moving), codes[:size] >> level & 1
+            moving -= ones
+            moving += is_one * (ones + n_zeros - moving)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return positions.take(places, axis=-1)
 
 
 class FMIndex:
@@ -92,6 +108,26 @@ class FMIndex:
         return lengths
 
 
+def _shannon_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's prefix code, to be read from the lowest bit, and the length of that code.
+
+    The codes that end at a level are its greatest, so their symbols drop off its right end and
+    leave the positions of the others as they are.
+    """
+    depths = np.ceil(np.log2(counts.sum() / counts)).astype(np.uint8)
+    codes, nodes = np.zeros(len(counts), np.uint32), np.zeros(1, np.uint32)
+    for level in range(depths.max()):
+        nodes = np.concatenate([nodes, nodes | 1 << level])
+        ending = np.flatnonzero(depths == level + 1)
+        nodes, codes[ending] = np.split(nodes, [len(nodes) - len(ending)])
+    return codes, depths
+
+
+def _level_sizes(depths: np.ndarray) -> list[int]:
+    """How many codes of these lengths pass through each level."""
+    return (len(depths) - np.bincount(depths).cumsum()[:-1]).tolist()
+
+
 def _sorted_rotations(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The rotations in order of their first `depth` symbols, by prefix doubling."""
     ranks, known = symbols.astype(np.int64), 1

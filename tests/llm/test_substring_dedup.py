@@ -45,13 +45,30 @@ def plainly_cleaned(rows: list[tuple], window: int) -> Counter:
     return cleaned
 
 
-def test_a_wavelet_tree_counts_any_symbol_before_any_position():
-    symbols = np.random.default_rng(1).integers(0, 37, 256)
+@pytest.mark.parametrize(
+    "symbols",
+    [
+        np.random.default_rng(1).integers(0, 37, 256),
+        np.random.default_rng(1).geometric(0.4, 256),
+        np.full(256, 5),
+        np.zeros(256, int),
+    ],
+    ids=["even", "skewed", "unused symbols", "one symbol"],
+)
+def test_a_wavelet_tree_counts_any_symbol_before_any_position(symbols):
     asked, positions = np.mgrid[: symbols.max() + 1, :257].reshape(2, -1).astype(np.uint32)
     expected = [np.count_nonzero(symbols[:end] == x) for x, end in zip(asked, positions)]
     assert WaveletTree(symbols).rank(asked, positions).tolist() == expected
 
 
+def test_a_wavelet_tree_is_sized_by_entropy_and_not_by_its_alphabet():
+    symbols = np.random.default_rng(1).zipf(2, 50_000) % 4096
+    shares = np.unique(symbols, return_counts=True)[1] / len(symbols)
+    # Half of every block is its count for ranking.
+    bits_per_symbol = 4 * WaveletTree(symbols).nbytes / len(symbols)
+    assert bits_per_symbol < 1 - shares @ np.log2(shares) < 4
+
+
 @pytest.mark.parametrize("min_count", [1, 2])
 def test_matching_statistics_of_an_unseen_text(min_count):
     chance = random.Random(2)
