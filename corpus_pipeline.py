@@ -5,6 +5,9 @@ works on all that the stage before it kept. All but the last return `COLUMNS`; a
 column is ignored, whatever its name. A table without rows passes through all stages.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,9 @@ from candlemill.llm.near_dedup import drop_near_duplicates
 from candlemill.llm.packing import pack_documents
 from candlemill.llm.queries import production_mix, read_table
 from candlemill.llm.shingles import Likeness
+from candlemill.llm.stages import run_stages
 from candlemill.llm.tables import store
+from candlemill.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -79,3 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the stages into a folder, or go on where an earlier run into it stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="shared folder for the result of every stage")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("candlemill").setLevel(logging.INFO)
+    with build_session() as spark:
+        print(run_stages(spark, STAGES, args.corpus, args.output)["packing"])
+
+
+if __name__ == "__main__":
+    main()
