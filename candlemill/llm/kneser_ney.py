@@ -1,111 +1,173 @@
 """A pair of interpolated Kneser-Ney bigram models, one per class, that share sparse counts.
 
-Every array of counts or probabilities has a column for class 0 and one for class 1.
+Counts and models are tables of any size. An amount that differs by class has a column ending in
+`_0` and one ending in `_1`. Words are positive numbers below `WORD_RANGE` and are their own `key`;
+the key of a bigram is `previous * WORD_RANGE + word`.
 """
 
 import math
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from candlemill.llm.tables import store
+
+WORD_RANGE = 1 << 31
+CLASSES = (0, 1)
+# How often each class uses an expression, and in how many texts.
+COUNTS = ["uses_0", "uses_1", "texts_0", "texts_1"]
 
 DISCOUNT = 0.75
 # The odds, before seeing its counts, that an expression is used differently by the two classes.
 PRIOR_ODDS_OF_DIFFERENCE = 1e-3
 
 
-class Counts(NamedTuple):
-    """Expressions in rising order of `keys`: how often each class uses them, in how many texts."""
+class BigramModels(NamedTuple):
+    """P(word | previous) = backoff(previous) * unigram(word) * exp(weight(previous, word)).
 
-    keys: np.ndarray
-    uses: np.ndarray
-    texts: np.ndarray
+    `words` has each known word's `backoff` and `unigram`. All others are one word, with a backoff
+    of 1 and the probability `unknown`. A text's log-likelihood is that of as many unknown words,
+    plus the `weight` that `weights` lists under the `key` of each of its words and bigrams.
+    """
 
+    words: DataFrame
+    weights: DataFrame
+    unknown: list[float]
 
-class BigramModels(NamedTuple):
-    """P(word | previous) = seen(previous, word) + backoff(previous) * unigram(word), per class.
 
-    Words are numbered from 0, and a bigram's key is `previous * n_words + word`.
+def estimate(counts: DataFrame, min_texts: int) -> BigramModels:
+    """Build the models from the `COUNTS` of every word and bigram, by `key`.
+
+    Expressions that stand in `min_texts` texts are listed, and the uses of the rest go to the
+    backoff. Texts are taken to begin and end with a boundary word, so each word is a context as
+    often as it is used.
     """
+    is_word, listed = F.col("key") < WORD_RANGE, F.col("texts") >= min_texts
+    pooled = counts.selectExpr("*", "uses_0 + uses_1 as uses", "texts_0 + texts_1 as texts")
+    pooled = store(pooled.where(is_word | listed))
+    totals = _sums(pooled.where(is_word), [*COUNTS, f"if(texts < {min_texts}, uses, 0) as rare"])
+    odds = (totals.uses_1 + 1) / (totals.uses_0 + 1)
+    class_shares = [1 / (1 + odds), odds / (1 + odds)]
 
-    bigram_keys: np.ndarray
-    seen: np.ndarray
-    backoff: np.ndarray
-    unigram: np.ndarray
+    words = store(_with_shares(pooled.where(is_word & listed), totals, odds, F.lit(1.0)))
+    bigrams = pooled.where(~is_word)
+    lifts = words.select("key", (F.col("share_1") / F.col("share_0") / odds).alias("lift"))
+    lift = F.col("previous.lift") * F.col("word.lift")
+    shared = _with_shares(_with_words(bigrams, lifts), _sums(bigrams, COUNTS), odds, lift)
+    bigrams = store(shared)
 
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability of each word after the given one."""
-        rows = positions_in(self.bigram_keys, previous * len(self.unigram) + words)
-        return self.seen[rows] + self.backoff[previous] * self.unigram[words]
+    backing_off = store(_backoff_counts(words, bigrams, class_shares))
+    words, unknown = _with_unigrams(backing_off, totals.rare, class_shares)
+    return BigramModels(words, store(_weights(words, bigrams, unknown)), unknown)
 
 
-def positions_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands in `sorted_keys`; one past the end if it is missing."""
-    if len(sorted_keys) == 0:
-        return np.zeros(len(keys), np.int64)
-    found = np.searchsorted(sorted_keys, keys)
-    return np.where(sorted_keys.take(found, mode="clip") == keys, found, len(sorted_keys))
+def _per_class(*expressions: str) -> list[str]:
+    return [expression.format(c=c) for expression in expressions for c in CLASSES]
 
 
-def estimate(words: Counts, bigrams: Counts) -> BigramModels:
-    """Build the models from the counts of all words and of the frequent bigrams.
+def _sums(rows: DataFrame, expressions: list[str]) -> Row:
+    amounts = rows.selectExpr(*expressions)
+    return amounts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts.columns)).first()
 
-    Texts are taken to begin and end with a boundary word, so each word is a context as often as it
-    is used. What the discount takes from a listed bigram, and all uses of unlisted ones, become the
-    word's continuation count. Those counts are discounted in turn, in favour of the continuation
-    counts of both classes together.
-    """
-    n_words = len(words.keys)
-    previous, word = np.divmod(bigrams.keys, n_words)
-    class_share = _normalized(words.uses.sum(axis=0) + 1)
-    word_shares = _class_shares(words, class_share, np.ones(2))
-    lift = word_shares / class_share
-    pooled = bigrams.uses.sum(axis=1, keepdims=True)
-    paired = pooled * _class_shares(bigrams, class_share, lift[previous] * lift[word])
-
-    # The classes split one discount per bigram, lest the smaller one lose more of a shared count.
-    kept = paired * (1 - DISCOUNT / pooled)
-
-    def backing_off(side: np.ndarray) -> np.ndarray:
-        unlisted = words.uses.sum(axis=1, keepdims=True) - _sum_by(side, pooled, n_words)
-        return unlisted * word_shares + _sum_by(side, paired - kept, n_words)
-
-    context_rest, continuation = backing_off(previous), backing_off(word)
-    context_rest += DISCOUNT * class_share
-    context_total = context_rest + _sum_by(previous, kept, n_words)
-
-    together = continuation.sum(axis=1, keepdims=True)
-    own = continuation * (1 - DISCOUNT / np.maximum(together, DISCOUNT))
-    freed = (continuation - own).sum(axis=0) + DISCOUNT * class_share
-    unigram = own + freed * (together + 1) / (together + 1).sum()
-    return BigramModels(
-        bigrams.keys,
-        np.vstack([kept / context_total[previous], [0, 0]]),
-        context_rest / context_total,
-        unigram / unigram.sum(axis=0),
-    )
+
+def _words_of_bigram() -> dict[str, Column]:
+    return {"previous": F.expr(f"key div {WORD_RANGE}"), "word": F.col("key") % WORD_RANGE}
 
 
-def _class_shares(counts: Counts, class_share: np.ndarray, lift: np.ndarray) -> np.ndarray:
-    """How to deal out each expression's uses: as counted, as far as that is more than chance.
+def _with_words(bigrams: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the structs `previous` and `word`, with what `words` says of a bigram's two words."""
+    facts = F.struct(*words.drop("key").columns)
+    for side, number in _words_of_bigram().items():
+        described = words.select(F.col("key").alias("number"), facts.alias(side))
+        bigrams = bigrams.withColumn("number", number).join(described, "number").drop("number")
+    return bigrams
+
+
+def _with_shares(counts: DataFrame, totals: Row, odds: float, lift: Column) -> DataFrame:
+    """Each class's `share` of an expression's uses: as counted, as far as that is beyond chance.
 
     By chance alone a rare expression leans to one class, and thousands of those would drown the
-    few that matter. So by default its uses go by class size, times the `lift` that its parts lead
-    one to expect. Its own counts weigh as much as a real difference from that is probable. This
-    rests on numbers of texts, so one text that repeats a word proves nothing.
+    few that matter. So by default its uses go by the `odds` of class 1, times the `lift` that its
+    parts lead one to expect. Its own counts weigh as much as a real difference from that is
+    probable. This rests on numbers of texts, so one text that repeats a word proves nothing.
     """
-    log_factorial = np.vectorize(lambda n: math.lgamma(n + 1), otypes=[float])
-    texts, lift = counts.texts, np.maximum(lift, 1e-12)
-    if_expected = (texts * np.log(_normalized((texts.sum(axis=0) + 1) * lift))).sum(axis=1)
-    if_different = log_factorial(texts).sum(axis=1) - log_factorial(texts.sum(axis=1) + 1)
+    texts, texts_0, texts_1 = map(F.col, ("texts", "texts_0", "texts_1"))
+    text_odds = lift * (totals.texts_1 + 1) / (totals.texts_0 + 1)
+    if_expected = texts_1 * F.log(text_odds) - texts * F.log1p(text_odds)
+    if_different = _log_factorial(texts_0) + _log_factorial(texts_1) - _log_factorial(texts + 1)
     log_odds = if_different - if_expected + math.log(PRIOR_ODDS_OF_DIFFERENCE)
-    proven = (0.5 + 0.5 * np.tanh(log_odds / 2))[:, None]
-    expected = _normalized(class_share * lift)
-    return proven * _normalized(counts.uses + DISCOUNT * expected) + (1 - proven) * expected
+    proven = 0.5 + 0.5 * F.tanh(log_odds / 2)
+
+    def share(c: int) -> Column:
+        expected = (odds * lift if c else 1) / (1 + odds * lift)
+        counted = (F.col(f"uses_{c}") + DISCOUNT * expected) / (F.col("uses") + DISCOUNT)
+        return (proven * counted + (1 - proven) * expected).alias(f"share_{c}")
+
+    return counts.select("key", "uses", "texts", *map(share, CLASSES))
+
 
+def _log_factorial(n: Column) -> Column:
+    """Stirling's series, which is off by less than 0.003."""
+    return (n + 0.5) * F.log1p(n) - (n + 1) + math.log(2 * math.pi) / 2 + 1 / (12 * (n + 1))
 
-def _normalized(amounts: np.ndarray) -> np.ndarray:
-    return amounts / amounts.sum(axis=-1, keepdims=True)
 
+def _backoff_counts(words: DataFrame, bigrams: DataFrame, class_shares: list[float]) -> DataFrame:
+    """Each word's `rest` and `backoff` as a context, and its `continuation` count.
 
-def _sum_by(index: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(index, column, size) for column in amounts.T])
+    Both counts are what the discount takes from listed bigrams, and all uses of unlisted ones. The
+    classes split one discount per bigram, lest the smaller one lose more of a shared count.
+    """
+    sums = _per_class(
+        f"sum({DISCOUNT} * share_{{c}}) as taken_{{c}}",
+        f"sum((double(uses) - {DISCOUNT}) * share_{{c}}) as kept_{{c}}",
+    )
+    for side, number in _words_of_bigram().items():
+        summed = F.struct(F.sum("uses").alias("uses"), *map(F.expr, sums)).alias(side)
+        words = words.join(bigrams.groupBy(number.alias("key")).agg(summed), "key", "left")
+
+    def backing_off(side: str, c: int) -> Column:
+        unlisted = F.col("uses") - F.zeroifnull(f"{side}.uses")
+        return unlisted * F.col(f"share_{c}") + F.zeroifnull(f"{side}.taken_{c}")
+
+    columns = {}
+    for c in CLASSES:
+        rest = columns[f"rest_{c}"] = backing_off("previous", c) + DISCOUNT * class_shares[c]
+        columns[f"backoff_{c}"] = rest / (rest + F.zeroifnull(f"previous.kept_{c}"))
+        columns[f"continuation_{c}"] = backing_off("word", c)
+    return words.withColumns(columns).select("key", "texts", *columns)
+
+
+def _with_unigrams(
+    words: DataFrame, unknown_uses: int, class_shares: list[float]
+) -> tuple[DataFrame, list[float]]:
+    """Discount each class's continuation counts in favour of those of both classes together."""
+    words = words.selectExpr("*", "continuation_0 + continuation_1 as together").selectExpr(
+        "*", *_per_class(f"continuation_{{c}} * (1 - {DISCOUNT} / together) as own_{{c}}")
+    )
+    totals = _sums(words, ["together", *_per_class("continuation_{c}", "own_{c}")])
+    all_together, unknown = totals.together + unknown_uses + 1, []
+    for c, class_share in enumerate(class_shares):
+        freed = totals[f"continuation_{c}"] - totals[f"own_{c}"] + DISCOUNT * class_share
+        whole = totals[f"own_{c}"] + unknown_uses * class_share + freed
+        count = F.col(f"own_{c}") + freed * F.col("together") / all_together
+        words = words.withColumn(f"unigram_{c}", count / whole)
+        unknown_count = unknown_uses * class_share + freed * (unknown_uses + 1) / all_together
+        unknown.append(unknown_count / whole)
+    return words, unknown
+
+
+def _weights(words: DataFrame, bigrams: DataFrame, unknown: list[float]) -> DataFrame:
+    def of_word(c: int) -> Column:
+        return F.log(F.col(f"backoff_{c}") * F.col(f"unigram_{c}") / unknown[c])
+
+    def of_bigram(c: int) -> Column:
+        kept = (F.col("uses") - DISCOUNT) * F.col(f"share_{c}")
+        return F.log1p(kept / (F.col(f"previous.rest_{c}") * F.col(f"word.unigram_{c}")))
+
+    bigrams = _with_words(bigrams, words.select("key", *_per_class("rest_{c}", "unigram_{c}")))
+    of_words, of_bigrams = (
+        rows.select("key", "texts", *(of(c).cast("float").alias(f"weight_{c}") for c in CLASSES))
+        for rows, of in ((words, of_word), (bigrams, of_bigram))
+    )
+    return of_words.unionByName(of_bigrams)

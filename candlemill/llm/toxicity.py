@@ -1,53 +1,70 @@
 """Toxicity scores from two Kneser-Ney language models, of toxic and of ordinary text.
 
-Spark counts the words and bigrams of labelled texts. The tables that the models keep have a fixed
-greatest size, so they travel to the documents and scoring needs no shuffle.
+Spark counts the words and bigrams of labelled texts in one pass, and the models grow with them.
+Their commonest entries travel to the documents. If that is not all of them, the documents' other
+expressions are joined to the rest, so a score does not depend on how much could be broadcast.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.kneser_ney import BigramModels, Counts, estimate, positions_in
+from candlemill.llm.kneser_ney import CLASSES, COUNTS, WORD_RANGE, BigramModels, estimate
 from candlemill.llm.shingles import Likeness
-from candlemill.llm.tables import store, with_fields
-from candlemill.llm.words import Sequences, hash_words, over_texts, portions
+from candlemill.llm.tables import attach, row_key, store, with_fields
+from candlemill.llm.words import Sequences, bounds_of, hash_words, over_texts, portions
 
 # A score is the posterior for a text of this many words with the same likelihood per word.
 STANDARD_LENGTH = 200
+# A broadcast entry takes 16 bytes, so this is 128 MB.
+MAX_BROADCAST_ENTRIES = 1 << 23
 
 _LETTERS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+_BOUNDARY = 1
+_LOGLIKS = ["ordinary_loglik", "toxic_loglik"]
+_COUNTING_BYTES = 4 << 20
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the known words, the language models and the log odds of toxic text."""
+    """The language models and the log odds of toxic text."""
 
-    vocabulary: np.ndarray
     bigrams: BigramModels
     prior: float
 
 
+class _Entries(NamedTuple):
+    """Sorted keys and a row of weights per class. The last key, with weights 0, is all others'."""
+
+    keys: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, weights: DataFrame) -> "_Entries":
+        keys, *sides = weights.drop("texts").toArrow().sort_by("key").columns
+        return cls(np.append(keys, WORD_RANGE**2), np.pad(np.stack(sides), [(0, 0), (0, 1)]))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands; -1 if it is missing. Searching in order spares the cache."""
+        distinct, numbers = np.unique(keys, return_inverse=True)
+        places = np.searchsorted(self.keys, distinct)
+        return np.where(self.keys[places] == distinct, places, -1)[numbers]
+
+
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples: int = 200_000,
-    max_words: int = 200_000,
-    max_bigrams: int = 300_000,
-    min_texts: int = 3,
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 200_000, min_texts: int = 3
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, with `toxic` 0 or 1.
 
     If more than `max_examples` are labelled, a hash of the id picks that many, and copies among
-    them count once. The models keep the `max_words` words and `max_bigrams` bigrams found in the
-    most texts, `min_texts` at least; other words count as one unknown word, and other bigrams back
-    off. Null ids and labels teach nothing, and of contradicting labels toxic wins. Without
-    examples every text scores one third.
+    them count once. The models list every word and bigram found in `min_texts` texts; other words
+    count as one unknown word, and other bigrams back off. Null ids and labels teach nothing, and
+    of contradicting labels toxic wins. Without examples every text scores one third.
     """
     marks = store(
         labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -58,42 +75,41 @@ def fit_toxicity(
     )
     docs = docs.select("doc_id", "text")
     marks = store(_without_copies(docs.join(F.broadcast(marks), "doc_id")).distinct())
-    examples = docs.join(F.broadcast(marks), "doc_id").drop("doc_id")
-    vocabulary = _count(examples, _word_hashes, min_texts, max_words).keys
-    n_words = len(vocabulary) + 2
-
-    def words(texts: list[bytes]) -> Sequences:
-        return _transitions(texts, vocabulary)[1]
-
-    def bigrams(texts: list[bytes]) -> Sequences:
-        previous, following = _transitions(texts, vocabulary)
-        return Sequences(previous * n_words + following.values, following.bounds)
-
-    models = estimate(
-        _for_every_word(_count(examples, words, 1, n_words), n_words),
-        _count(examples, bigrams, min_texts, max_bigrams),
-    )
+    models = estimate(_count(docs.join(F.broadcast(marks), "doc_id")), min_texts)
     n_toxic, n_marks = marks.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    return ToxicityModel(vocabulary, models, math.log((n_toxic + 1) / (n_marks - n_toxic + 2)))
+    return ToxicityModel(models, math.log((n_toxic + 1) / (n_marks - n_toxic + 2)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
+) -> DataFrame:
     """Add `ordinary_loglik` and `toxic_loglik`, per word of the whole text, and `score`.
 
     The score lies between 0 and 1, and from 0.5 on toxic is likelier. It depends on the text
     alone, so repeated rows agree. Null and wordless texts have log-likelihoods of 0 and score the
     share of toxic examples.
     """
+    weights, if_unknown = model.bigrams.weights, np.log(model.bigrams.unknown)
+    too_rare = _too_rare_to_broadcast(weights, max_broadcast_entries)
+    is_common = F.col("texts") > too_rare
+    common = docs.sparkSession.sparkContext.broadcast(_Entries.of(weights.where(is_common)))
 
     def log_likelihoods(texts: list[bytes]) -> pa.Array:
-        previous, words = _transitions(texts, model.vocabulary)
-        logs = np.log(model.bigrams.probabilities(previous, words.values))
-        means = [np.where(words.sizes > 1, words.sums(side) / words.sizes, 0) for side in logs.T]
-        return pa.StructArray.from_arrays(means, ["ordinary_loglik", "toxic_loglik"])
-
-    judged = with_fields(
-        docs, over_texts(log_likelihoods, "ordinary_loglik double, toxic_loglik double")
-    )
+        words, bigrams = _expressions(texts)
+        sums = np.outer(if_unknown, words.sizes)
+        for keys in (words, bigrams):
+            places = common.value.find(keys.values)
+            sums += [keys.sums(side[places].astype(float)) for side in common.value.weights]
+        return pa.StructArray.from_arrays(list(sums / np.maximum(words.sizes, 1)), _LOGLIKS)
+
+    def with_rare(rare: Column) -> Column:
+        return F.struct(*((found[x] + F.zeroifnull(rare[x])).alias(x) for x in _LOGLIKS))
+
+    found = over_texts(log_likelihoods, ", ".join(f"{name} double" for name in _LOGLIKS))
+    if too_rare:
+        judged = attach(docs, _rare_parts(docs, weights.where(~is_common), common), with_rare)
+    else:
+        judged = with_fields(docs, found)
     log_odds = STANDARD_LENGTH * (F.col("toxic_loglik") - F.col("ordinary_loglik")) + model.prior
     return judged.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
@@ -111,62 +127,62 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return marked.groupBy("toxic", "least").agg(F.min("doc_id").alias("doc_id")).drop("least")
 
 
-def _word_hashes(texts: list[bytes]) -> Sequences:
-    words = hash_words([text.decode(errors="replace").lower().encode() for text in texts], _LETTERS)
-    return Sequences(words.values.view(np.int64), words.bounds)
+def _expressions(texts: list[bytes]) -> tuple[Sequences, Sequences]:
+    """The keys of the words and of the bigrams. A boundary word closes each text that has words."""
+    hashes = hash_words([x.decode(errors="replace").lower().encode() for x in texts], _LETTERS)
+    numbers = np.maximum(hashes.values % WORD_RANGE, _BOUNDARY + 1).view(np.int64)
+    has_words = hashes.sizes > 0
+    words = np.insert(numbers, hashes.bounds[1:][has_words], _BOUNDARY)
+    bounds = bounds_of(hashes.sizes + has_words)
+    return Sequences(words, bounds), Sequences(np.roll(words, 1) * WORD_RANGE + words, bounds)
 
 
-def _transitions(texts: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, Sequences]:
-    """The number of each word's predecessor and its own. A boundary word closes every text."""
-    hashes, boundary = _word_hashes(texts), len(vocabulary) + 1
-    numbers = np.insert(positions_in(vocabulary, hashes.values), hashes.bounds[1:], boundary)
-    return np.roll(numbers, 1), Sequences(numbers, hashes.bounds + np.arange(len(texts) + 1))
+def _count(examples: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in portions(batches, _COUNTING_BYTES):
+            for keys in _expressions(texts):
+                yield pa.record_batch(_tally(keys, rows["toxic"].to_numpy()), ["key", *COUNTS])
 
+    parts = examples.mapInArrow(count, ", ".join(["key long", *(f"{x} int" for x in COUNTS)]))
+    return parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
-def _count(
-    examples: DataFrame, keys_of: Callable[[list[bytes]], Sequences], min_texts: int, limit: int
-) -> Counts:
-    """The counts of the `limit` expressions that stand in the most texts."""
-    names = ["uses_0", "uses_1", "texts_0", "texts_1"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [
-                pa.table(_tally(keys_of(texts), rows["toxic"].to_numpy()), ["key", *names])
-                for rows, texts in portions([batch])
-            ]
-            grouped = pa.concat_tables(parts).group_by("key", use_threads=False)
-            summed = grouped.aggregate([(name, "sum") for name in names])
-            yield from summed.rename_columns(["key", *names]).to_batches()
-
-    n_texts = F.col("texts_0") + F.col("texts_1")
-    table = (
-        examples.mapInArrow(count, ", ".join(f"{name} long" for name in ["key", *names]))
-        .groupBy("key")
-        .agg(*(F.sum(name).alias(name) for name in names))
-        .where(n_texts >= min_texts)
-        .orderBy(n_texts.desc(), "key")
-        .limit(limit)
-        .toArrow()
-        .sort_by("key")
-    )
-    amounts = np.column_stack([table[name].to_numpy() for name in names]).astype(float)
-    return Counts(table["key"].to_numpy(), amounts[:, :2], amounts[:, 2:])
+def _per_text(keys: Sequences) -> tuple[np.ndarray, ...]:
+    """The distinct keys; and for each key in each text, its number, the text and its uses there."""
+    distinct, numbers = np.unique(keys.values, return_inverse=True)
+    pairs, uses = np.unique(numbers * len(keys.sizes) + keys.owners, return_counts=True)
+    return distinct, *np.divmod(pairs, len(keys.sizes)), uses
 
 
 def _tally(keys: Sequences, classes: np.ndarray) -> list[np.ndarray]:
     """The distinct keys, their uses in either class, and their texts in either class."""
-    distinct, numbers = np.unique(keys.values, return_inverse=True)
-    once_per_text = np.divmod(np.unique(numbers * len(classes) + keys.owners), len(classes))
-    amounts = [
-        np.bincount(number[classes[owner] == side], minlength=len(distinct))
-        for number, owner in ((numbers, keys.owners), once_per_text)
-        for side in (0, 1)
-    ]
-    return [distinct, *amounts]
-
-
-def _for_every_word(counts: Counts, n_words: int) -> Counts:
-    complete = Counts(np.arange(n_words), np.zeros((n_words, 2)), np.zeros((n_words, 2)))
-    complete.uses[counts.keys], complete.texts[counts.keys] = counts.uses, counts.texts
-    return complete
+    distinct, numbers, owners, uses = _per_text(keys)
+    cells = classes[owners] * len(distinct) + numbers
+    sums = (np.bincount(cells, x, 2 * len(distinct)).astype(np.int32) for x in (uses, None))
+    return [distinct, *(side for both in sums for side in np.split(both, 2))]
+
+
+def _too_rare_to_broadcast(weights: DataFrame, max_entries: int) -> int:
+    """The least number of texts that at most `max_entries` entries exceed; 0 if all of them fit."""
+    n_entries = 0
+    for texts, count in sorted(weights.groupBy("texts").count().collect(), reverse=True):
+        if (n_entries := n_entries + count) > max_entries:
+            return texts
+    return 0
+
+
+def _rare_parts(docs: DataFrame, rare: DataFrame, common: Broadcast) -> DataFrame:
+    """By `row_key`, what the entries that are not broadcast add to the log-likelihoods per word."""
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in portions(batches):
+            for keys in _expressions(texts):
+                distinct, numbers, owners, uses = _per_text(keys)
+                places = {"row_key": rows["row_key"].take(owners), "key": distinct[numbers]}
+                held = pa.record_batch(places | {"frequency": uses / keys.sizes[owners]})
+                yield held.filter(common.value.find(distinct)[numbers] < 0)
+
+    keyed = docs.select(row_key().alias("row_key"), "text").dropDuplicates(["row_key"])
+    asking = keyed.mapInArrow(others, "row_key binary, key long, frequency double")
+    parts = (F.expr(f"sum(frequency * weight_{c})").alias(_LOGLIKS[c]) for c in CLASSES)
+    return asking.join(rare, "key").groupBy("row_key").agg(*parts)

@@ -1,12 +1,15 @@
 """Toxicity scores. The insults here are nonsense words made up for the tests."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pytest import approx
 
+from candlemill.llm.kneser_ney import WORD_RANGE
 from candlemill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from candlemill.llm.words import hash_words
 from tests.building import frame
 from tests.llm.corpus import documents, odd_documents, prose, tally
 
@@ -40,13 +43,47 @@ def test_a_much_copied_example_does_not_make_its_harmless_wording_toxic(model):
     assert score_toxicity(documents([(1, text(5001))]), model).first().score < 0.5
 
 
-def test_both_models_are_probability_distributions_after_any_word(model):
-    words = np.arange(len(model.vocabulary) + 2)
-    for previous in [*words[::40], *words[-2:]]:
-        chances = model.bigrams.probabilities(np.full(len(words), previous), words)
+@pytest.fixture(scope="module")
+def chances_after(model):
+    """Both classes' probabilities of every word after a given one; 0 is the unknown word."""
+    words = model.bigrams.words.collect()
+    unigram = {0: model.bigrams.unknown} | {x.key: [x.unigram_0, x.unigram_1] for x in words}
+    backoff = {0: [1, 1]} | {x.key: [x.backoff_0, x.backoff_1] for x in words}
+    weights = {x.key: [x.weight_0, x.weight_1] for x in model.bigrams.weights.collect()}
+
+    def chance(previous: int, word: int) -> np.ndarray:
+        weight = weights.get(previous * WORD_RANGE + word, 0) if previous else 0
+        return np.multiply(backoff[previous], unigram[word]) * np.exp(weight)
+
+    return lambda previous: {word: chance(previous, word) for word in unigram}
+
+
+def test_both_models_are_probability_distributions_after_any_word(chances_after):
+    words = sorted(chances_after(0))
+    for previous in [*words[:2], *words[::40]]:
+        chances = np.array([*chances_after(previous).values()])
         assert chances.min() > 0 and chances.sum(axis=0) == approx([1, 1])
 
 
+def test_log_likelihoods_follow_the_chain_rule(model, chances_after):
+    sample, known, boundary = "w1 w2 soggy turnip unheard w1 w1 gribble", chances_after(0), 1
+    numbers = (hash_words([sample.encode()]).values % WORD_RANGE).tolist()
+    words = [boundary, *(word if word in known else 0 for word in numbers), boundary]
+    expected = np.log([chances_after(a)[b] for a, b in pairwise(words)]).mean(axis=0)
+    found = score_toxicity(documents([(1, sample)]), model).first()
+    assert [found.ordinary_loglik, found.toxic_loglik] == approx(expected)
+
+
+@pytest.mark.parametrize("n_entries", [0, 500])
+def test_scores_do_not_depend_on_how_much_is_broadcast(model, n_entries):
+    docs = documents([*odd_documents(), *((n, text(n)) for n in range(1000, 1020))])
+    whole, split = (
+        np.array(sorted(scored.select("ordinary_loglik", "toxic_loglik", "score").collect()))
+        for scored in (score_toxicity(docs, model), score_toxicity(docs, model, n_entries))
+    )
+    assert model.bigrams.weights.count() > n_entries and split == approx(whole)
+
+
 def test_a_score_depends_on_the_whole_text_and_nothing_else(model):
     late = prose(1, 20_000) + " gribble w1" * 1000
     rows = [*odd_documents(), (1, late), (2, text(0)), (3, text(0)), (4, text(0) * 50)]
