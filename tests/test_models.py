@@ -9,8 +9,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlemill.ml import logistic, walk_forward
-from candlemill.ml.boosting import BoostingParams, best_round
+from candlemill.ml import binned, logistic, walk_forward
+from candlemill.ml.boosting import BoostingParams, Examples, best_round, fit_boosted
 from candlemill.ml.dataset import training_frame
 from candlemill.ml.folds import Folds
 from candlemill.ml.metrics import classification_metrics
@@ -81,6 +81,49 @@ def test_each_tree_is_grown_once_and_none_beyond_the_patience(folds, monkeypatch
     assert len(grown) == bold.best_round + QUICK.patience < QUICK.max_trees
 
 
+def test_a_round_takes_one_pass_per_level_and_leaves_nothing_cached(spark, folds, fit):
+    context, examples = spark.sparkContext, Examples.of(folds.frame, fit.split)
+    cached = set(context._jsc.getPersistentRDDs())
+
+    def n_jobs(n_trees: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"{n_trees} trees")
+        try:
+            fit_boosted(examples, replace(QUICK, max_trees=n_trees, patience=n_trees))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{n_trees} trees"))
+
+    assert n_jobs(6) - n_jobs(1) == 5 * 2
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_each_tree_is_the_one_that_spark_ml_fits_to_the_newton_steps(spark, folds, fit):
+    examples, params = Examples.of(folds.frame, fit.split), replace(QUICK, max_leaves=16)
+    model = fit_boosted(examples, replace(params, max_trees=3)).model
+    rows = model.score(folds.frame.where(fit.split.role == "fit")).toPandas()
+    bins = rows.assign(**{f: np.searchsorted(x, rows[f]) for f, x in zip(FEATURES, examples.edges)})
+    learner = DecisionTreeRegressor(
+        weightCol="weight", maxDepth=4, maxBins=255, minInstancesPerNode=params.min_leaf_rows
+    )
+    log_odds = np.zeros(len(rows))
+    for _ in range(3):
+        p = 1 / (1 + np.exp(-log_odds))
+        steps = bins[FEATURES].assign(label=(rows.target - p) / (p * (1 - p)), weight=p * (1 - p))
+        vectors = feature_assembler().transform(spark.createDataFrame(steps))
+        fitted = learner.fit(vectors).transform(vectors).select("prediction").collect()
+        log_odds += params.learning_rate * np.ravel(fitted)
+    assert rows.p_up.to_numpy() == approx(1 / (1 + np.exp(-log_odds)), abs=1e-9)
+
+
+def test_the_fit_does_not_depend_on_how_the_work_is_divided(folds, fit, monkeypatch):
+    monkeypatch.setattr(binned, "MIN_ROWS_PER_PARTITION", 1)
+    monkeypatch.setattr(binned, "MAX_ROWS_PER_PARTITION", 150)
+    monkeypatch.setattr(binned, "MAX_COLLECTED_SUMS", 2)
+    monkeypatch.setattr(binned, "MAX_CHAINED_UPDATES", 2)
+    (divided,) = walk_forward.fit_years(folds, [2024], replace(QUICK, max_trees=8))
+    assert divided.losses == approx(fit.losses[:8], abs=1e-12)
+
+
 def test_even_the_first_tree_is_shrunk_by_the_learning_rate(folds):
     def log_odds(rate: float) -> np.ndarray:
         one_tree = replace(QUICK, learning_rate=rate, max_trees=1)
