@@ -1,10 +1,13 @@
 """Replacing and upserting stored tables."""
 
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.sources import tables
+from candlemill.sources.inputs import spread
 from candlemill.sources.storage import ConcurrentWriteError, VersionLog
 from candlemill.sources.tables import WRITTEN_IN, KeyedTable
 from tests.building import frame, values
@@ -99,6 +102,47 @@ def test_a_stopped_upsert_leaves_the_table_as_it_was(table):
     assert stored(table) == {"a": 1, "b": 2}
 
 
+def test_a_small_change_to_a_large_partition_writes_only_its_own_rows(spark, table):
+    table.replace(spark.range(50_000).select(F.sha1(F.col("id").cast("string")).alias("k")))
+    (large,) = table.live_paths()
+    key = table.read().first().k
+    table.upsert(rows(**{key: 1, "a": 2}))
+    kept, added = table.live_paths()
+    assert (kept, spark.read.parquet(added).count()) == (large, 2)
+    assert table.read().count() == 50_001
+    assert values(table.lookup(frame([(key,)], "k string")), "v") == [1]
+
+
+def test_layers_read_like_one_table_and_are_merged_in_time(table, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(tables, "MIN_LAYERED_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_VALUES", 2)
+    chance, expected, n_folders = random.Random(3), {}, []
+    for number in range(7):
+        batch = [(key, chance.randrange(number + 1), number) for key in chance.sample("abcxyz", 4)]
+        winners = [row for row in batch if row[1] >= expected.get(row[0], row)[1]]
+        expected |= {row[0]: row for row in winners}
+        version = table.version()
+        table.upsert(frame(batch, SCHEMA), ["stamp", WRITTEN_IN])
+        assert sorted(table.read().collect()) == sorted(expected.values())
+        assert sorted(table.written_since(version).collect()) == sorted(winners)
+        n_folders.append(len(table.live_paths()))
+    assert 2 < max(n_folders) <= 6 and n_folders != sorted(n_folders)
+    table.replace_keys(table.read().select("k"), rows(b=9))
+    assert stored(table) == {"b": 9}
+
+
+def test_a_row_group_that_spans_many_splits_is_spread_over_the_cores(spark, tmp_path):
+    path, split_size = str(tmp_path / "rows"), "spark.sql.files.maxPartitionBytes"
+    spark.range(0, 10_000, numPartitions=1).write.parquet(path)
+    spark.conf.set(split_size, "2k")
+    try:
+        shares = spread(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count()
+        assert len(shares.collect()) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset(split_size)
+
+
 def test_a_version_can_be_published_only_once(spark, tmp_path):
     log = VersionLog(spark, str(tmp_path))
     for version in range(1, 13):
