@@ -84,10 +84,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like `materialize`, as Parquet partitioned by `column`, so that later reads can prune."""
+    """Like `materialize`, as Parquet clustered by `column`, so that statistics let reads skip.
+
+    Folders per value would make each task sort its rows first. Tasks are sized by compressed bytes,
+    so rows that compress well would then fill a task's memory by the million.
+    """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.hint("rebalance", column).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

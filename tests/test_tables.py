@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.session import store_by
 from candlemill.sources import tables
 from candlemill.sources.inputs import spread
 from candlemill.sources.storage import ConcurrentWriteError, VersionLog
@@ -143,6 +144,13 @@ def test_a_row_group_that_spans_many_splits_is_spread_over_the_cores(spark, tmp_
         spark.conf.unset(split_size)
 
 
+def test_rows_are_stored_by_a_column_without_being_sorted(spark):
+    years = spark.range(0, 400, numPartitions=1).withColumn("year", -F.col("id"))
+    in_file_order = store_by(years, "year").collect()
+    assert sorted(in_file_order) == years.collect()
+    assert in_file_order[0].id < in_file_order[1].id
+
+
 def test_a_version_can_be_published_only_once(spark, tmp_path):
     log = VersionLog(spark, str(tmp_path))
     for version in range(1, 13):
