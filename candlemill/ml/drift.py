@@ -2,7 +2,8 @@
 
 The exact Kolmogorov-Smirnov distance needs the values in order, but only near the point where the
 two distributions are furthest apart. Counts per band of values show which bands can hold that
-point, and only the values in those are shuffled and sorted.
+point. Those are counted again in narrow strips, and only the values in the strips that can still
+hold it are shuffled and sorted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,23 +15,28 @@ from candlemill.operators.ordering import running_totals, short_running_totals
 from candlemill.schemas import FEATURES
 from candlemill.session import materialize
 
+# The contending bands are cut into so many strips in all, unless there are more bands than that.
+MAX_STRIPS = 100_000
+MAX_STRIPS_PER_BAND = 4096
+
+_BANDS_PER_DOUBLING = 256
 _COMPARISON = ["test_year", "feature_no"]
 _SIDES = ["train", "test"]
 
 
 def feature_drift(folds: Folds) -> DataFrame:
     """Sizes, means and the exact Kolmogorov-Smirnov distance per fold and feature."""
-    values, band = _banded_values(folds), ["feature_no", "band"]
+    values = _banded_values(folds)
     # The range of a feature allows some 50,000 bands, however many rows there are.
-    bands = materialize(_mark_contenders(_count_sides(folds, values, band)))
-    contenders = F.broadcast(bands.where("contender").select("test_year", *band))
-    close_up = values.join(contenders, band, "left_semi")
-    points = _count_sides(folds, close_up, [*band, "point"]).join(contenders, contenders.columns)
-    steps = points.unionByName(bands.where("not contender"), allowMissingColumns=True).select(
-        "test_year", *band, "point", *_SIDES
-    )
+    bands = _mark_contenders(_count_sides(folds, values, ["feature_no", "band"]), ["band"])
+    per_band = MAX_STRIPS // max(1, bands.where("contender").count())
+    per_doubling = _BANDS_PER_DOUBLING * max(1, min(per_band, MAX_STRIPS_PER_BAND))
+    values = values.withColumn("strip", magnitude_band(F.col("point"), per_doubling))
+    place = ["band", "strip", "point"]
+    strips = _mark_contenders(_divide_contenders(folds, values, bands, place[:2]), place[:2])
+    steps = _divide_contenders(folds, values, strips, place)
     distances = (
-        running_totals(steps, _COMPARISON, ["band", "point"], _SIDES)
+        running_totals(steps, _COMPARISON, place, _SIDES)
         .groupBy(*_COMPARISON)
         .agg(F.max(_gap()).alias("ks_distance"))
     )
@@ -49,7 +55,7 @@ def _banded_values(folds: Folds) -> DataFrame:
         folds.frame.where(F.col("year") >= folds.plan.train_start_year)
         .select(year, F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
         .withColumn("point", comparable(F.col("value")))
-        .withColumn("band", magnitude_band(F.col("point")))
+        .withColumn("band", magnitude_band(F.col("point"), _BANDS_PER_DOUBLING))
     )
 
 
@@ -74,14 +80,26 @@ def _count_sides(folds: Folds, values: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _mark_contenders(bands: DataFrame) -> DataFrame:
-    """Add `contender`: whether the gap inside a band could exceed the widest at any band's end."""
+def _divide_contenders(
+    folds: Folds, values: DataFrame, parts: DataFrame, place: list[str]
+) -> DataFrame:
+    """The counts of `parts`, with each contender's divided by the last column of `place`."""
+    finer = ["feature_no", *place]
+    contenders = F.broadcast(parts.where("contender").select("test_year", *finer[:-1]))
+    close_up = values.join(contenders, finer[:-1], "left_semi")
+    divided = _count_sides(folds, close_up, finer).join(contenders, contenders.columns)
+    whole = parts.where("not contender")
+    return divided.unionByName(whole, allowMissingColumns=True).select("test_year", *finer, *_SIDES)
+
+
+def _mark_contenders(parts: DataFrame, place: list[str]) -> DataFrame:
+    """Store with `contender`: whether the gap inside a part could exceed the widest at any end."""
     widest_possible = F.greatest(
         _share("train") - _share_before("test"), _share("test") - _share_before("train")
     )
     widest_known = F.max(_gap()).over(Window.partitionBy(*_COMPARISON))
-    totalled = short_running_totals(bands, _COMPARISON, ["band"], _SIDES)
-    return totalled.withColumn("contender", widest_possible > widest_known)
+    totalled = short_running_totals(parts, _COMPARISON, place, _SIDES)
+    return materialize(totalled.withColumn("contender", widest_possible > widest_known))
 
 
 def _share(side: str) -> Column:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from candlemill.ml import dataset
+from candlemill.ml import dataset, drift
 from candlemill.ml.drift import feature_drift
 from candlemill.ml.folds import BY_DATE, BY_TICKER, FoldPlan, Folds
 from candlemill.operators.features import gold_features
@@ -82,3 +82,20 @@ def test_drift_is_exact_for_crowded_tied_and_far_spread_values(like_a_cluster):
     for name, column in zip(FEATURES, features.round(9).T):
         gaps = [abs(np.mean(column[:600] <= x) - np.mean(column[600:] <= x)) for x in column]
         assert found[name] == approx(max(gaps)), name
+
+
+def test_drift_sorts_few_values_also_when_the_sides_are_alike(monkeypatch):
+    features = 100 + np.random.default_rng(2).normal(size=(2000, len(FEATURES))) / 10
+    n_sorted, add_up = [], drift.running_totals
+
+    def counted(steps, *arguments):
+        n_sorted.append(steps.where("point is not null").count())
+        return add_up(steps, *arguments)
+
+    monkeypatch.setattr(drift, "running_totals", counted)
+    rows = labelled_rows(features, [0] * 2000, [2023] * 1000 + [2024] * 1000)
+    found = dict(values(feature_drift(Folds(rows)), "feature", "ks_distance"))
+    assert n_sorted[0] < features.size / 50
+    for name, column in zip(FEATURES, features.round(9).T):
+        gaps = [abs(np.mean(column[:1000] <= x) - np.mean(column[1000:] <= x)) for x in column]
+        assert found[name] == approx(max(gaps)), name
