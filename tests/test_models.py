@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -97,6 +98,15 @@ def test_a_round_takes_one_pass_per_level_and_leaves_nothing_cached(spark, folds
     assert set(context._jsc.getPersistentRDDs()) <= cached
 
 
+def test_the_rows_are_not_cached_anew_for_every_tree(folds, fit, monkeypatch):
+    examples, copies, persist = Examples.of(folds.frame, fit.split), [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda *args: copies.append(args) or persist(*args))
+    again = fit_boosted(examples, replace(QUICK, max_trees=9, patience=9))
+    # The fit rows at the start and after 4 and 8 trees; the validation rows at the start and end.
+    assert len(copies) == 3 + 2
+    assert again.losses == approx(fit.losses[:9], abs=1e-12)
+
+
 def test_each_tree_is_the_one_that_spark_ml_fits_to_the_newton_steps(spark, folds, fit):
     examples, params = Examples.of(folds.frame, fit.split), replace(QUICK, max_leaves=16)
     model = fit_boosted(examples, replace(params, max_trees=3)).model
