@@ -10,7 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlemill.ml import binned, logistic, walk_forward
+from candlemill.ml import binned, logistic, trees, walk_forward
 from candlemill.ml.boosting import BoostingParams, Examples, best_round, fit_boosted
 from candlemill.ml.dataset import training_frame
 from candlemill.ml.folds import Folds
@@ -107,6 +107,23 @@ def test_the_rows_are_not_cached_anew_for_every_tree(folds, fit, monkeypatch):
     assert again.losses == approx(fit.losses[:9], abs=1e-12)
 
 
+def test_a_foretold_root_saves_a_pass_and_a_wrong_guess_changes_nothing(folds, fit, monkeypatch):
+    examples, histograms = Examples.of(folds.frame, fit.split), binned.ScoredRows.histograms
+
+    def passes_and_losses() -> tuple[int, list[float]]:
+        passes = []
+        monkeypatch.setattr(
+            binned.ScoredRows, "histograms", lambda *args: passes.append(args) or histograms(*args)
+        )
+        losses = fit_boosted(examples, BoostingParams(max_leaves=8, max_trees=5)).losses
+        return len(passes), losses
+
+    n_passes, losses = passes_and_losses()
+    assert n_passes == 3 + 4 * 2
+    monkeypatch.setattr(trees, "_likely_cuts", lambda *_: [(3, 10), (4, 200)])
+    assert passes_and_losses() == (5 * 3, approx(losses, abs=1e-12))
+
+
 def test_each_tree_is_the_one_that_spark_ml_fits_to_the_newton_steps(spark, folds, fit):
     examples, params = Examples.of(folds.frame, fit.split), replace(QUICK, max_leaves=16)
     model = fit_boosted(examples, replace(params, max_trees=3)).model
