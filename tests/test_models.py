@@ -19,7 +19,7 @@ from candlemill.ml.model import feature_assembler
 from candlemill.ml.registry import ModelRegistry
 from candlemill.plans.train import train_and_register
 from candlemill.queries.inputs import read_gold
-from candlemill.schemas import FEATURES
+from candlemill.schemas import FEATURES, KEY
 from tests.building import labelled_rows, values
 from tests.comparing import assert_same_rows
 
@@ -151,6 +151,24 @@ def test_the_fit_does_not_depend_on_how_the_work_is_divided(folds, fit, monkeypa
     assert divided.losses == approx(fit.losses[:8], abs=1e-12)
 
 
+def test_rows_are_shuffled_in_bundles_and_stored_in_a_fixed_order(spark, folds, monkeypatch):
+    rows = folds.frame.unionByName(folds.frame.withColumn("target", 1 - F.col("target")))
+    edges, pack = binned.bin_edges(rows, 3000), binned._pack
+    shuffled = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        yield from pack(shuffled.add(len(batch)) or batch for batch in batches)
+
+    monkeypatch.setattr(binned, "_pack", counted)
+    stored = binned.store_binned(rows.repartition(3), 3000, edges).collect()
+    expected = sorted(
+        (rank, *map(np.searchsorted, edges, features), target)
+        for rank, *features, target in rows.select(F.xxhash64(*KEY), *FEATURES, "target").collect()
+    )
+    assert [row.cells for row in stored] == [b"".join(bytes(row[1:]) for row in expected)]
+    assert shuffled.value == 3
+
+
 def test_even_the_first_tree_is_shrunk_by_the_learning_rate(folds):
     def log_odds(rate: float) -> np.ndarray:
         one_tree = replace(QUICK, learning_rate=rate, max_trees=1)
