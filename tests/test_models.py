@@ -194,6 +194,19 @@ def test_the_search_chooses_the_first_candidate_with_the_least_loss(folds):
     assert values(found, "candidate", "chosen") == [(1, False), (2, True), (3, False)]
 
 
+def test_the_candidates_of_a_search_share_the_cores(spark, folds, monkeypatch):
+    n_tasks, cores = [], spark.sparkContext.defaultParallelism
+
+    def counted(examples, params):
+        n_tasks.append(examples.fit_rows.rdd.getNumPartitions())
+        return fit_boosted(examples, params)
+
+    monkeypatch.setattr(binned, "MIN_ROWS_PER_PARTITION", 800 // cores)
+    monkeypatch.setattr(walk_forward, "fit_boosted", counted)
+    walk_forward.search_parameters(folds, [replace(QUICK, max_trees=1)] * 2)
+    assert n_tasks == [cores // 2] * 2
+
+
 def test_versions_reload_and_score_as_fitted(warehouse, folds, fit):
     registry = ModelRegistry(warehouse)
     with pytest.raises(LookupError):
