@@ -11,6 +11,7 @@ from candlemill.ml.registry import ModelRegistry
 from candlemill.operators import responses
 from candlemill.operators.bars import deduplicate
 from candlemill.operators.features import gold_features, latest_features
+from candlemill.plans import retrain
 from candlemill.plans.retrain import RetrainPolicy
 from candlemill.plans.train import publish_final_model
 from candlemill.sources.inputs import read_parquet, stream_parquet
@@ -165,6 +166,25 @@ def test_a_new_model_is_published_only_when_it_does_better(warehouse, tmp_path):
     assert ModelRegistry(warehouse).current_version() == 2
 
 
+def test_a_trial_learns_and_compares_on_one_copy_of_its_rows(warehouse, monkeypatch):
+    files, fit_final, log_loss = [], retrain.fit_final, retrain._log_loss
+
+    def fitted(folds, params):
+        files.append(set(folds.frame.inputFiles()))
+        return fit_final(folds, params)
+
+    def compared(model, rows):
+        files.append(set(rows.inputFiles()))
+        return log_loss(model, rows)
+
+    monkeypatch.setattr(retrain, "fit_final", fitted)
+    monkeypatch.setattr(retrain, "_log_loss", compared)
+    warehouse.gold.replace(gold_features(loads(*series("A", random_walk(1, 200, 0.9)))))
+    retrain.challenge_current_model(warehouse, RetrainPolicy(params=SMALL_TREES))
+    assert files[0] == files[1] != set()
+    assert values(warehouse.model_trials.read(), "n_compared", "published") == [(20, True)]
+
+
 def test_a_few_new_labels_or_one_correction_cause_a_trial_and_a_reload_none(warehouse, tmp_path):
     inbox, registry = Inbox(tmp_path, "bronze_bars"), ModelRegistry(warehouse)
     job = bars.model_refresh(warehouse, inbox.stream(), RetrainPolicy(5, params=SMALL_TREES))
