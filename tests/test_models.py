@@ -124,6 +124,24 @@ def test_a_foretold_root_saves_a_pass_and_a_wrong_guess_changes_nothing(folds, f
     assert passes_and_losses() == (5 * 3, approx(losses, abs=1e-12))
 
 
+def test_the_sides_of_a_recurring_cut_are_counted_once(folds, fit, monkeypatch):
+    examples, histograms = Examples.of(folds.frame, fit.split), binned.ScoredRows.histograms
+    params, n_counted = BoostingParams(max_leaves=8, max_trees=4), []
+
+    def recorded(rows, cuts, leaves, *options):
+        found = histograms(rows, cuts, leaves, *options)
+        if len(leaves) > len(cuts):
+            n_counted.append(found[:, 0, :, 0].sum())
+        return found
+
+    monkeypatch.setattr(trees, "_likely_cuts", lambda *_: [])
+    losses = fit_boosted(examples, params).losses
+    monkeypatch.setattr(trees, "_likely_cuts", lambda *_: [(0, 120), (1, 30)])
+    monkeypatch.setattr(binned.ScoredRows, "histograms", recorded)
+    assert fit_boosted(examples, params).losses == approx(losses, abs=1e-12)
+    assert n_counted == [800, 800, 0, 0]
+
+
 def test_each_tree_is_the_one_that_spark_ml_fits_to_the_newton_steps(spark, folds, fit):
     examples, params = Examples.of(folds.frame, fit.split), replace(QUICK, max_leaves=16)
     model = fit_boosted(examples, replace(params, max_trees=3)).model
