@@ -237,6 +237,20 @@ def test_versions_reload_and_score_as_fitted(warehouse, folds, fit):
     assert set(values(registry.load().score(folds.frame), "p_up")) == {0.5}
 
 
+def test_rows_are_scored_by_the_batch_and_as_spark_ml_scores_them(spark, folds, fit):
+    edges = binned.bin_edges(folds.frame.where(fit.split.role == "fit"), fit.split.n_fit)
+    on_edges = np.column_stack([np.resize([*x, np.nan, np.inf, -np.inf], 300) for x in edges])
+    rows = folds.frame.unionByName(labelled_rows(on_edges, [0] * 300, [2025] * 300))
+    scored = fit.model.score(rows)
+    vectors = feature_assembler().transform(scored.drop("prediction"))
+    both = fit.model.trees.transform(vectors).collect()
+    assert [row.p_up for row in both] == approx([row.probability[1] for row in both], abs=1e-14)
+    plan = fit.model.score(folds.frame)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    unknown = fit.model.score(rows.withColumn(FEATURES[0], F.lit(None).cast("double")))
+    assert unknown.select("p_up", "prediction").distinct().collect() == [(None, None)]
+
+
 def _spark_ml_scores(rows) -> list[tuple]:
     """The same objective minimized by another solver, as `(target, p_up)` of the test rows."""
     learner = LogisticRegression(labelCol="target", regParam=2 * logistic.PENALTY, tol=1e-12)
