@@ -1,6 +1,7 @@
 """The fitted models: what they learn, what they never see, and how they are stored."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlemill.ml import binned, logistic, trees, walk_forward
+from candlemill.ml import binned, boosting, logistic, trees, walk_forward
 from candlemill.ml.boosting import BoostingParams, Examples, best_round, fit_boosted
 from candlemill.ml.dataset import training_frame
 from candlemill.ml.folds import Folds
@@ -187,6 +188,18 @@ def test_rows_are_shuffled_in_bundles_and_stored_in_a_fixed_order(spark, folds,
     assert shuffled.value == 3
 
 
+def test_fit_and_validation_rows_are_stored_at_the_same_time(folds, fit, monkeypatch):
+    both_begun, store = Barrier(2, timeout=30), boosting.store_binned
+
+    def waiting(*args):
+        both_begun.wait()
+        return store(*args)
+
+    monkeypatch.setattr(boosting, "store_binned", waiting)
+    again = fit_boosted(Examples.of(folds.frame, fit.split), replace(QUICK, max_trees=2))
+    assert again.losses == approx(fit.losses[:2], abs=1e-12)
+
+
 def test_even_the_first_tree_is_shrunk_by_the_learning_rate(folds):
     def log_odds(rate: float) -> np.ndarray:
         one_tree = replace(QUICK, learning_rate=rate, max_trees=1)
